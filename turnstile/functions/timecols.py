@@ -89,22 +89,21 @@ def gym_clock(gyms: DataFrame, as_of) -> DataFrame:
     """One row per tenant with its zone and calendar anchors at ``as_of``.
 
     Columns: ``gym_id``, ``tz``, ``local_now`` (timestamp_ntz), ``today``,
-    ``month_start``, ``year_start`` (dates), ``month_start_utc`` and
-    ``year_start_utc`` (instants at local midnight of those dates).
+    ``tomorrow``, ``month_start``, ``year_start``, ``prev_month_start`` (dates)
+    and, for each date, ``<name>_utc``: the instant of its local midnight.
     """
-    tz = zone("timezone")
-    local_now = to_local(lit_instant(as_of), tz)
     out = gyms.select(
         F.col("id").alias("gym_id"),
-        tz.alias("tz"),
+        zone("timezone").alias("tz"),
     ).withColumn("local_now", to_local(lit_instant(as_of), F.col("tz")))
     out = out.withColumn("today", F.to_date("local_now"))
     out = out.withColumn("month_start", F.trunc("today", "MM")).withColumn(
-        "year_start", F.trunc("today", "YEAR"))
-    for name in ("today", "month_start", "year_start"):
+        "year_start", F.trunc("today", "YEAR")).withColumn(
+        "prev_month_start", F.add_months(F.trunc("today", "MM"), -1)).withColumn(
+        "tomorrow", F.date_add("today", 1))
+    for name in ("today", "tomorrow", "month_start", "year_start", "prev_month_start"):
         out = out.withColumn(
             f"{name}_utc", to_utc(F.col(name).cast("timestamp_ntz"), F.col("tz")))
-    del local_now
     return out
 
 
@@ -131,10 +130,19 @@ def month_start_utc(as_of) -> dt.date:
     return dt.date(d.year, d.month, 1)
 
 
-def year_start_utc(as_of) -> dt.date:
-    return dt.date(utc_date(as_of).year, 1, 1)
-
+def earliest_local_anchor(as_of, anchor: str) -> dt.date:
+    """Earliest date any zone's ``anchor`` can be at ``as_of``.
 
-def previous_month_start_utc(as_of) -> dt.date:
-    m = month_start_utc(as_of)
-    return (dt.datetime(m.year, m.month, 1) - dt.timedelta(days=1)).date().replace(day=1)
+    Zone offsets lie within a day of UTC, so every tenant's today is on or
+    after the UTC date minus one; its month, year and previous month follow.
+    """
+    d = utc_date(as_of) - dt.timedelta(days=1)
+    if anchor == "today":
+        return d
+    if anchor == "month_start":
+        return d.replace(day=1)
+    if anchor == "year_start":
+        return d.replace(month=1, day=1)
+    if anchor == "prev_month_start":
+        return (d.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+    raise ValueError(anchor)
