@@ -185,13 +185,14 @@ def admit_bookings(t: Tables, requests: DataFrame, as_of, current: DataFrame | N
     person's existing booking row for the class or adds one.
     """
     current = t.bookings if current is None else current
-    live = c.live_memberships(t, as_of).select("gym_id", "user_id").distinct().withColumn("_live", F.lit(True))
-    classes = t.class_instances.select(F.col("id").alias("class_instance_id"),
+    live = c.live_memberships(t, as_of).select(F.col("gym_id").alias("_class_gym"), "user_id").distinct(
+    ).withColumn("_live", F.lit(True))
+    classes = t.class_instances.select(F.col("id").alias("class_instance_id"), F.col("gym_id").alias("_class_gym"),
                                        F.col("status").alias("_class_status"), "max_capacity")
     held = current.filter(F.col("status") == "confirmed")
     taken = held.groupBy("class_instance_id").agg(F.count(F.lit(1)).alias("_taken"))
     holders = held.select("class_instance_id", "user_id").distinct().withColumn("_holder", F.lit(True))
-    r = (requests.join(live, ["gym_id", "user_id"], "left").join(classes, "class_instance_id", "left")
+    r = (requests.join(classes, "class_instance_id", "left").join(live, ["_class_gym", "user_id"], "left")
          .join(taken, "class_instance_id", "left").join(holders, ["class_instance_id", "user_id"], "left"))
     seats = F.col("max_capacity") - F.coalesce("_taken", F.lit(0))
     class_ok = F.col("_class_status").isNotNull() & (F.col("_class_status") != "cancelled")
@@ -210,7 +211,7 @@ def admit_bookings(t: Tables, requests: DataFrame, as_of, current: DataFrame | N
                 .when(before >= seats, F.lit("full"))
                 .otherwise(F.lit("duplicate")))
     decisions = r.select("request_id", "user_id", "class_instance_id", decision.alias("decision"),
-                         "gym_id", "requested_at")
+                         F.coalesce("_class_gym", "gym_id").alias("gym_id"), "requested_at")
     admitted = decisions.filter(F.col("decision") == "admitted")
     stamp = tc.lit_instant(as_of)
     existing = current.join(admitted.select("user_id", "class_instance_id", F.lit(True).alias("_again")),

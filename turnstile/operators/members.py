@@ -204,8 +204,9 @@ def membership_terms(t: Tables) -> DataFrame:
 
 def lookup_profiles(t: Tables, keys: DataFrame) -> DataFrame:
     """Non-secret profile columns for (gym_id, user_id) keys where the person holds a role there."""
-    held = t.user_gym_roles.select("gym_id", "user_id").distinct()
-    k = keys.select("gym_id", "user_id").distinct().join(held, ["gym_id", "user_id"], "left_semi")
+    held = t.user_gym_roles.select(F.col("gym_id").alias("_g"), F.col("user_id").alias("_u")).distinct()
+    k = keys.select("gym_id", "user_id").distinct()
+    k = k.join(held, k["gym_id"].eqNullSafe(held["_g"]) & (k["user_id"] == held["_u"]), "left_semi")
     users = t.users.select(F.col("id").alias("user_id"), "cedula", "name", "email", "phone",
                            "birth_date", "qr_code")
     return k.join(users, "user_id", "inner").select(

@@ -13,7 +13,10 @@ from turnstile.operators import common as c
 from turnstile.sources.tables import Tables
 
 MONEY_SUM = "decimal(20,2)"
-ZERO = F.lit(Decimal("0.00")).cast(MONEY_SUM)
+
+
+def zero_money() -> Column:
+    return F.lit(Decimal("0.00")).cast(MONEY_SUM)
 
 
 def paid_since(t: Tables, as_of, anchor: str = "month_start", until: str | None = None) -> DataFrame:
@@ -36,7 +39,7 @@ def paid_since(t: Tables, as_of, anchor: str = "month_start", until: str | None
 
 
 def _money(col: Column) -> Column:
-    return F.coalesce(col, ZERO).cast(MONEY_SUM)
+    return F.coalesce(col, zero_money()).cast(MONEY_SUM)
 
 
 def _gym_ids(t: Tables) -> DataFrame:

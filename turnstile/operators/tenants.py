@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions import timecols as tc
 from turnstile.operators import common as c
-from turnstile.operators.revenue import ZERO, MONEY_SUM, exact_div_half_up, paid_since
+from turnstile.operators.revenue import MONEY_SUM, zero_money, exact_div_half_up, paid_since
 from turnstile.sources.tables import Tables
 
 
@@ -45,7 +45,7 @@ def front_desk_kpis(t: Tables, as_of) -> DataFrame:
     return out.select("gym_id", _count0("clients").alias("clients"),
                       _count0("checkins_today").alias("checkins_today"),
                       _count0("classes_today").alias("classes_today"),
-                      F.coalesce("paid_today", ZERO).cast(MONEY_SUM).alias("paid_today"))
+                      F.coalesce("paid_today", zero_money()).cast(MONEY_SUM).alias("paid_today"))
 
 
 def _utc_month_revenue(t: Tables, as_of) -> DataFrame:
@@ -77,7 +77,7 @@ def platform_kpis(t: Tables, as_of) -> DataFrame:
     folded = stacked.agg(*[F.max(k).alias(k) for k in ("active_gyms", "members", "live_memberships", "month_revenue")])
     return folded.select(_count0("active_gyms").alias("active_gyms"), _count0("members").alias("members"),
                          _count0("live_memberships").alias("live_memberships"),
-                         F.coalesce("month_revenue", ZERO).cast(MONEY_SUM).alias("month_revenue"))
+                         F.coalesce("month_revenue", zero_money()).cast(MONEY_SUM).alias("month_revenue"))
 
 
 def tenant_overview(t: Tables, as_of) -> DataFrame:
@@ -105,7 +105,7 @@ def tenant_performance(t: Tables, as_of) -> DataFrame:
     return out.select("gym_id", _count0("members").alias("members"),
                       _count0("live_memberships").alias("live_memberships"),
                       _count0("checkins_30d").alias("checkins_30d"),
-                      F.coalesce("month_revenue", ZERO).cast(MONEY_SUM).alias("month_revenue"))
+                      F.coalesce("month_revenue", zero_money()).cast(MONEY_SUM).alias("month_revenue"))
 
 
 def tenant_subscriptions(t: Tables, as_of) -> DataFrame:
