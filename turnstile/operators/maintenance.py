@@ -231,37 +231,54 @@ def admit_bookings(t: Tables, requests: DataFrame, as_of, current: DataFrame | N
 # ---------------------------------------------------------------- door entry
 
 def person_codes(t: Tables) -> DataFrame:
-    """(gym_id, code, user_id) for every person with an active role: their QR code and cedula."""
+    """(gym_id, code) -> user_id for people with an active role: their QR code and cedula.
+
+    When one code names several people in a gym, the lowest id wins.
+    """
     roles = t.user_gym_roles.filter(c.is_true("is_active")).select("gym_id", "user_id").distinct()
     users = t.users.select(F.col("id").alias("user_id"), "qr_code", "cedula")
     codes = roles.join(users, "user_id", "inner").select(
         "gym_id", "user_id", F.explode(F.array("qr_code", "cedula")).alias("code"))
-    return codes.filter(F.col("code").isNotNull()).distinct()
+    codes = codes.filter(F.col("code").isNotNull())
+    return codes.groupBy("gym_id", "code").agg(F.min("user_id").alias("user_id"))
+
+
+def latest_active_terms(t: Tables) -> DataFrame:
+    """Per (gym, person) the active membership ending last (ties: lowest id).
+
+    A scan is valid on a date exactly when this term has not ended by then, so
+    scans only need an equi-join with it.
+    """
+    m = t.memberships.filter(F.col("status") == "active")
+    return c.pick_one(m, ["gym_id", "user_id"], [F.col("end_date"), -F.col("id")], ["id", "end_date"]).select(
+        "gym_id", "user_id", F.col("id").alias("membership_id"), F.col("end_date").alias("_term_end"))
+
+
+def decide_entries(scans: DataFrame, codes: DataFrame, terms: DataFrame, zones: DataFrame) -> DataFrame:
+    """Door decisions from equi-joins with static lookups only (usable on a stream).
+
+    ``zones``: gym_id, tz.  Scans of gyms missing from it use the default zone.
+    """
+    matched = scans.join(codes, ["gym_id", "code"], "left").join(zones, "gym_id", "left")
+    day = F.to_date(tc.to_local("requested_at", F.coalesce("tz", F.lit(tc.DEFAULT_ZONE))))
+    out = matched.withColumn("_day", day).join(terms, ["gym_id", "user_id"], "left")
+    ok = F.col("_term_end").isNotNull() & (F.col("_term_end") >= F.col("_day"))
+    result = (F.when(F.col("user_id").isNull(), F.lit("unknown"))
+              .when(ok, F.lit("valid")).otherwise(F.lit("no_membership")))
+    return out.select("scan_id", "gym_id", "user_id", result.alias("result"),
+                      F.when(ok, F.col("membership_id")).alias("membership_id"), "requested_at")
 
 
 def validate_entries(t: Tables, scans: DataFrame) -> DataFrame:
     """Decide door scans: unknown, no_membership or valid with the live membership.
 
     ``scans``: scan_id, gym_id, code, requested_at.  The code matches a QR code
-    or cedula exactly (one person per scan: the lowest id if several).  The
+    or cedula exactly, among people with an active role in the gym.  The
     membership must be active and not ended on the scan's local date; the one
     ending last wins, ties to the lowest id.
     """
-    codes = person_codes(t)
-    matched = scans.join(codes, ["gym_id", "code"], "left")
-    matched = c.pick_one(matched, ["scan_id"], [F.col("user_id").isNotNull(), -F.coalesce("user_id", F.lit(0))],
-                         ["gym_id", "user_id", "requested_at"])
-    matched = c.with_clock(matched, t, "1970-01-01", cols=("tz",))
-    matched = matched.withColumn("_day", F.to_date(tc.to_local("requested_at", F.col("tz"))))
-    m = t.memberships.filter(F.col("status") == "active").select(
-        "gym_id", "user_id", F.col("id").alias("membership_id"), "end_date")
-    terms = matched.join(m, ["gym_id", "user_id"], "inner").filter(F.col("end_date") >= F.col("_day"))
-    best = c.pick_one(terms, ["scan_id"], [F.col("end_date"), -F.col("membership_id")], ["membership_id"])
-    out = matched.join(best, "scan_id", "left")
-    result = (F.when(F.col("user_id").isNull(), F.lit("unknown"))
-              .when(F.col("membership_id").isNull(), F.lit("no_membership"))
-              .otherwise(F.lit("valid")))
-    return out.select("scan_id", "gym_id", "user_id", result.alias("result"), "membership_id", "requested_at")
+    zones = t.gyms.select(F.col("id").alias("gym_id"), tc.zone("timezone").alias("tz"))
+    return decide_entries(scans, person_codes(t), latest_active_terms(t), zones)
 
 
 def entry_attendance_rows(decisions: DataFrame) -> DataFrame:
