@@ -43,7 +43,7 @@ def _money(col: Column) -> Column:
 
 
 def _gym_ids(t: Tables) -> DataFrame:
-    return t.gyms.select(F.col("id").alias("gym_id")).distinct()
+    return t.gyms.select(F.col("id").alias("gym_id"))
 
 
 def revenue_by_method(t: Tables, as_of, period: str = "month") -> DataFrame:
