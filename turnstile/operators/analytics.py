@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions import timecols as tc
 from turnstile.operators import common as c
+from turnstile.session import pin
 from turnstile.sources.tables import Tables
 
 TERM_STATES = ["active", "expired"]
@@ -136,7 +137,7 @@ def churn_risk_scores(t: Tables, as_of, seed: int = 7) -> tuple[DataFrame, dict]
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = term_features(t).checkpoint(eager=True)
+    feats = pin(term_features(t))
     labelled = feats.join(renewal_labels(t, as_of), "id", "inner")
     train, held_out = labelled.randomSplit([0.8, 0.2], seed=seed)
     pipeline = Pipeline(stages=[

@@ -15,6 +15,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+
+from turnstile.session import pin
 from pyspark.sql import types as T
 
 
@@ -59,7 +61,7 @@ def positions_within(df: DataFrame, group: str, order: list[Column], keep: list[
     numbered = ordered.mapInPandas(_local_positions(group), schema)
     # The range bounds come from a sample, so the numbered rows are written once
     # (to the shared checkpoint folder) and both uses below read the same split.
-    numbered = numbered.checkpoint(eager=True)
+    numbered = pin(numbered)
     counts = numbered.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
     w_before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     w_all = Window.partitionBy(group)

@@ -58,3 +58,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def pin(df):
+    """Materialise ``df`` once as a parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan only once
+    (an RDD checkpoint recomputes it to write) and stores it columnar, so every
+    later use reads only the columns it needs.  A lost executor cannot lose it.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/turnstile-pinned/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

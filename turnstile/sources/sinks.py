@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.session import path_exists
+from turnstile.session import path_exists, pin
 
 
 def committed(spark: SparkSession, path: str) -> bool:
@@ -49,6 +49,6 @@ def append_new(df: DataFrame, path: str, key: list[str], schema: str | None = No
     # The new rows are pinned in the shared checkpoint folder before they are
     # written, so the returned frame does not re-run the anti join against the
     # table it has just been appended to.
-    fresh = fresh.checkpoint(eager=True)
+    fresh = pin(fresh)
     fresh.write.mode("append").parquet(path)
     return fresh
