@@ -81,3 +81,25 @@ def approx_daily_visitors(t: Tables, lg_k: int = 12) -> DataFrame:
     a = c.local_checkins(t, dedupe=False)
     agg = a.groupBy("gym_id", "local_date").agg(F.hll_sketch_agg("user_id", lg_k).alias("_s"))
     return agg.select("gym_id", "local_date", F.hll_sketch_estimate("_s").cast("long").alias("visitors_est"))
+
+
+def member_visit_frequency(t: Tables, as_of) -> DataFrame:
+    """Per member with a live term, check-ins per week since the term started.
+
+    The term is the live one ending last; visits count local check-in dates from
+    its start up to today (or its end, if earlier).  Weeks are elapsed days / 7,
+    at least one day.
+    """
+    from turnstile.operators.members import active_membership
+
+    live = active_membership(t, as_of).select("gym_id", "user_id", "membership_id", "start_date", "end_date")
+    live = c.with_clock(live, t, as_of).withColumn("_until", F.least("end_date", "today"))
+    a = c.local_checkins(t).select("gym_id", "user_id", "local_date")
+    hits = a.join(live.select("gym_id", "user_id", "start_date", "_until"), ["gym_id", "user_id"], "inner").filter(
+        F.col("local_date").between(F.col("start_date"), F.col("_until")))
+    visits = hits.groupBy("gym_id", "user_id").agg(F.count(F.lit(1)).alias("visits"))
+    out = live.join(visits, ["gym_id", "user_id"], "left")
+    days = F.greatest(F.datediff("_until", "start_date") + 1, F.lit(1))
+    return out.select("gym_id", "user_id", "membership_id", F.coalesce("visits", F.lit(0)).cast("long").alias("visits"),
+                      days.cast("int").alias("days"),
+                      (F.coalesce("visits", F.lit(0)) * 7.0 / days).cast("double").alias("visits_per_week"))

@@ -173,3 +173,19 @@ def no_show_rates(t: Tables) -> DataFrame:
     agg = b.groupBy("gym_id", "user_id").agg(
         F.count(F.lit(1)).alias("marked"), F.count_if(F.col("status") == "no_show").alias("no_shows"))
     return agg.withColumn("rate", (F.col("no_shows") / F.col("marked")).cast("double"))
+
+
+def class_fill_rates(t: Tables, as_of, days: int = 90) -> DataFrame:
+    """Per weekly slot, the share of offered seats taken over the classes of the last ``days`` days.
+
+    Classes dated in [today - days, today) in the gym's zone that were not
+    cancelled count; a seat is taken by a confirmed or attended booking.
+    """
+    ci = c.with_clock(t.class_instances.filter(~F.coalesce(F.col("status") == "cancelled", F.lit(False))), t, as_of)
+    ci = ci.filter((F.col("class_date") >= F.date_sub("today", days)) & (F.col("class_date") < F.col("today")))
+    taken = booking_counts(t.bookings).select(F.col("class_instance_id").alias("id"), "confirmed_or_attended")
+    per_class = ci.join(taken, "id", "left")
+    agg = per_class.groupBy("schedule_id", "gym_id").agg(
+        F.count(F.lit(1)).alias("classes"), F.sum("max_capacity").cast("long").alias("seats_offered"),
+        F.coalesce(F.sum("confirmed_or_attended"), F.lit(0)).cast("long").alias("seats_taken"))
+    return agg.withColumn("fill_rate", (F.col("seats_taken") / F.col("seats_offered")).cast("double"))

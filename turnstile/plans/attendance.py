@@ -33,3 +33,7 @@ def recent_checkins(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
     return attendance.approx_daily_visitors(tables(spark, root))
+
+
+def member_visit_frequency(spark: SparkSession, root: str) -> DataFrame:
+    return attendance.member_visit_frequency(tables(spark, root), EXPORT_AS_OF)

@@ -42,3 +42,7 @@ def member_recent_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def no_show_rates(spark: SparkSession, root: str) -> DataFrame:
     return classes.no_show_rates(tables(spark, root))
+
+
+def class_fill_rates(spark: SparkSession, root: str) -> DataFrame:
+    return classes.class_fill_rates(tables(spark, root), EXPORT_AS_OF, days=90)
