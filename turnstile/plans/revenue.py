@@ -45,3 +45,7 @@ def approx_payment_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def revenue_report_export(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return revenue.export_revenue_report(t, EXPORT_AS_OF, new_run_dir(spark, "revenue_report_export"))
+
+
+def platform_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.platform_daily_revenue(tables(spark, root), EXPORT_AS_OF, days=30)
