@@ -118,3 +118,17 @@ def test_membership_history_latest_payment_any_status(spark):
                           "method": "efectivo", "status": "anulado", "created_at": TS("2024-01-02T00:00:00")}])
     r = members.membership_history(t).collect()[0]
     assert (r.payment_id, r.payment_status, r.by_staff) == (6, "anulado", False)
+
+
+def test_spread_positions_equal_window_positions(spark, sf001):
+    from turnstile.operators.ranking import positions_within
+    from turnstile.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    roster = members.client_list(t).join(t.users.select(F.col("id").alias("user_id"), "name"), "user_id", "left")
+    order = [F.col("name").asc_nulls_last(), F.col("user_id").asc()]
+    got = {}
+    for strategy in ("window", "spread"):
+        rows = positions_within(roster, "gym_id", order, ["name", "user_id"], strategy=strategy).collect()
+        got[strategy] = {(r.gym_id, r.user_id): (r.position, r.total) for r in rows}
+    assert got["window"] == got["spread"] and len(got["window"]) > 1000

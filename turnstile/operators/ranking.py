@@ -1,4 +1,4 @@
-"""Positions within very large groups without sending a group to one task.
+"""Positions within groups, without sending a very large group to one task.
 
 ``row_number().over(partitionBy(g))`` sorts each group inside a single task, so
 a tenant holding a third of all rows becomes one straggler.  ``positions_within``
@@ -44,15 +44,36 @@ def _local_positions(group: str):
     return number
 
 
-def positions_within(df: DataFrame, group: str, order: list[Column], keep: list[str]) -> DataFrame:
+# Largest group that one task may number with a plain window.
+MAX_GROUP_ROWS = 2_000_000
+
+
+def positions_within(df: DataFrame, group: str, order: list[Column], keep: list[str],
+                     strategy: str = "auto", max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """``df`` restricted to ``group`` + ``keep`` columns, plus ``position`` (from 0) and ``total``.
 
     ``order`` must be a total order within a group (end it with a unique column)
-    so that positions are deterministic across task retries.
+    so that positions are deterministic across task retries.  With
+    ``strategy='auto'`` the largest group is measured first: up to
+    ``max_group_rows`` rows a plain window numbers each group in one task,
+    beyond that the groups are spread over range partitions.
     """
-    spark = df.sparkSession
     cols = [group] + [k for k in keep if k != group]
     base = df.select(*cols)
+    if strategy == "auto":
+        largest = base.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+        strategy = "window" if largest <= max_group_rows else "spread"
+    if strategy == "window":
+        w = Window.partitionBy(group).orderBy(*order)
+        return base.select(*cols, (F.row_number().over(w) - 1).cast("long").alias("position"),
+                           F.count(F.lit(1)).over(Window.partitionBy(group)).alias("total"))
+    if strategy != "spread":
+        raise ValueError("strategy must be 'auto', 'window' or 'spread'")
+    return _spread_positions(base, group, order, cols)
+
+
+def _spread_positions(base: DataFrame, group: str, order: list[Column], cols: list[str]) -> DataFrame:
+    spark = base.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (base.repartitionByRange(parts, F.col(group).asc_nulls_first(), *order)
                .sortWithinPartitions(F.col(group).asc_nulls_first(), *order)
