@@ -169,3 +169,36 @@ def test_patch_modes(spark):
     r = accounts.patch_rows(t.users, "users", p, "set").first()
     assert (r.name, r.phone) == ("Ann", None)
     assert accounts.patch_rows(t.users, "users", p.limit(1), "toggle").first().is_active is False
+
+
+def test_latest_record_wins_not_best(spark):
+    cols = "user_id long, gym_id long, exercise string, weight decimal(10,2), unit string, updated_at timestamp"
+    records = spark.createDataFrame([(1, 1, "Sentadilla", Decimal("100"), "lb", TS("2024-01-01T00:00:00"))], cols)
+    updates = spark.createDataFrame([(1, 1, " Sentadilla ", Decimal("90"), None, TS("2024-02-01T00:00:00")),
+                                     (1, 1, "Peso muerto", Decimal("0"), "kg", TS("2024-02-01T00:00:00"))], cols)
+    rows = accounts.upsert_records(records, updates).collect()
+    assert [(r.exercise, r.weight, r.unit) for r in rows] == [("Sentadilla", Decimal("90.00"), "lb")]
+
+
+def test_appended_rows_get_defaults(spark):
+    t = tables(spark)
+    rows = spark.createDataFrame([(1, 1, "Yoga")], "request_id long, gym_id long, name string")
+    added, nxt = accounts.append_rows(t, "sessions", rows, "2024-03-30T18:00:00")
+    r = added.first()
+    assert (r.max_capacity, r.duration_minutes, r.difficulty, r.is_active) == (20, 60, "beginner", True)
+    pay = spark.createDataFrame([(2, 1, 5, Decimal("10"))], "request_id long, gym_id long, user_id long, amount decimal(10,2)")
+    p, _ = accounts.append_rows(t, "payments", pay, "2024-03-30T18:00:00")
+    assert (p.first().method, p.first().status, p.first().membership_id) == ("efectivo", "pagado", None)
+
+
+def test_paginate_and_period_filter(spark):
+    from turnstile.operators import common
+    t = tables(spark, gyms=[GYM], payments=[
+        {"id": i, "gym_id": 1, "user_id": 1, "amount": Decimal("1"), "method": "efectivo", "status": "pagado",
+         "created_at": TS(s)} for i, s in enumerate(["2024-03-01T04:59:59", "2024-03-01T05:00:00", "2024-03-30T17:00:00"])])
+    month = common.period_filter(t.payments, t, "created_at", "2024-03-30T18:00:00", "month")
+    assert sorted(r.id for r in month.collect()) == [1, 2]
+    today = common.period_filter(t.payments, t, "created_at", "2024-03-30T18:00:00", "today")
+    assert [r.id for r in today.collect()] == [2]
+    page = common.paginate(t.payments, [F.col("id").asc()], page=2, limit=2)
+    assert [(r.id, r.position, r.total, r.pages) for r in page.collect()] == [(2, 2, 3, 2)]

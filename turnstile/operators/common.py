@@ -140,3 +140,56 @@ def membership_state(state: str | None) -> Column:
     if state == "cancelled":
         return status == "cancelled"
     return F.lit(True)
+
+
+PERIODS = ("today", "month", "year", "last_30_days")
+
+
+def period_filter(df: DataFrame, t: Tables, ts_col: str, as_of, period: str | None = None,
+                  date_from=None, date_to=None) -> DataFrame:
+    """Rows whose local ``ts_col`` falls in a period ending at ``as_of``, or in inclusive local dates.
+
+    ``period``: today, this month or this year in the tenant's zone, or the 30
+    days before ``as_of``; ``date_from``/``date_to`` bound local dates and may be
+    combined with it.  A padded constant bound also reaches the parquet scan.
+    """
+    if period is not None and period not in PERIODS:
+        raise ValueError(f"period must be one of {PERIODS}")
+    out = df
+    if period is not None:
+        out = out.filter(F.col(ts_col) <= tc.lit_instant(as_of))
+        if period == "last_30_days":
+            out = out.filter(F.col(ts_col) > tc.lit_instant(tc.instant(as_of) - dt.timedelta(days=30)))
+        else:
+            anchor = {"today": "today", "month": "month_start", "year": "year_start"}[period]
+            out = out.filter(tc.padded_since(ts_col, tc.earliest_local_anchor(as_of, anchor), days=1))
+            clock = tc.gym_clock(t.gyms, as_of).select(F.col("gym_id").alias("_pg"), F.col(f"{anchor}_utc").alias("_from"))
+            out = out.join(clock, out["gym_id"] == clock["_pg"], "inner").filter(F.col(ts_col) >= F.col("_from"))
+            out = out.drop("_pg", "_from")
+    if date_from is not None or date_to is not None:
+        out = with_clock(out, t, as_of or "1970-01-01", cols=("tz",)).withColumnRenamed("tz", "_ptz")
+        local = F.to_date(tc.to_local(ts_col, F.col("_ptz")))
+        if date_from is not None:
+            out = out.filter(local >= F.lit(tc.instant(date_from).date()))
+        if date_to is not None:
+            out = out.filter(local <= F.lit(tc.instant(date_to).date()))
+        out = out.drop("_ptz")
+    return out
+
+
+def paginate(df: DataFrame, order: list[Column], page: int = 1, limit: int = 50, group: str | None = None,
+             order_columns: list[str] | None = None) -> DataFrame:
+    """One page (from 1) of ``limit`` rows of a sorted list, per ``group`` when given.
+
+    Adds ``position`` (from 0), ``total`` and ``pages``.  ``order`` must end
+    with a unique column so that pages do not overlap.
+    """
+    from turnstile.operators.ranking import positions_within
+
+    key = group or "_all"
+    base = df if group else df.withColumn("_all", F.lit(0))
+    keep = [c for c in base.columns if c != key]
+    ranked = positions_within(base, key, order, keep)
+    out = ranked.filter((F.col("position") >= (page - 1) * limit) & (F.col("position") < page * limit))
+    out = out.withColumn("pages", F.ceil(F.col("total") / limit).cast("int"))
+    return out.drop("_all") if not group else out

@@ -29,6 +29,15 @@ def primary_role(t: Tables) -> DataFrame:
                          (F.size("_r") > 1).alias("multi_role"))
 
 
+def admin_roster(t: Tables) -> DataFrame:
+    """Admin grants of every gym, revoked ones included, with the grant time and person."""
+    r = t.user_gym_roles.filter(F.col("role") == "admin")
+    names = t.users.select(F.col("id").alias("user_id"), "name", "email")
+    return r.join(names, "user_id", "left").select(
+        "gym_id", "user_id", "name", "email", c.is_true("is_active").alias("is_active"),
+        F.col("created_at").alias("granted_at"))
+
+
 def staff_roster(t: Tables, as_of, role: str = "recepcionista") -> DataFrame:
     """Active holders of a staff role with their member-role and live-membership flags."""
     holders = c.role_holders(t, role)

@@ -58,3 +58,7 @@ def instructor_roster(spark: SparkSession, root: str) -> DataFrame:
 
 def access_matrix(spark: SparkSession, root: str) -> DataFrame:
     return staff.access_matrix(tables(spark, root))
+
+
+def admin_roster(spark: SparkSession, root: str) -> DataFrame:
+    return staff.admin_roster(tables(spark, root))
