@@ -174,6 +174,17 @@ REFERENCES: dict[tuple[str, str], str] = {
     ("payment_intents", "membership_type_id"): "membership_types",
 }
 
+# Event-time column of each fact table: clean copies are written sorted by it, so
+# time-bounded scans skip row groups by their min/max statistics.
+EVENT_TIME: dict[str, str] = {
+    "memberships": "created_at",
+    "payments": "created_at",
+    "class_instances": "class_date",
+    "bookings": "created_at",
+    "attendance": "check_in_time",
+    "payment_intents": "created_at",
+}
+
 RAW_TABLES: list[str] = list(TABLE_COLUMNS)
 
 
