@@ -132,3 +132,19 @@ def test_spread_positions_equal_window_positions(spark, sf001):
         rows = positions_within(roster, "gym_id", order, ["name", "user_id"], strategy=strategy).collect()
         got[strategy] = {(r.gym_id, r.user_id): (r.position, r.total) for r in rows}
     assert got["window"] == got["spread"] and len(got["window"]) > 1000
+
+
+def test_gym_profiles_hold_no_secrets(spark, sf001):
+    from turnstile.sources.tables import Tables
+    from turnstile.operators import tenants
+
+    t = Tables(spark, sf001)
+    cols = members.gym_profiles(t).columns
+    assert not any(s in c for c in cols for s in ("token", "secret", "password"))
+    cat = tenants.session_catalog(t).collect()
+    per_gym = {}
+    for r in cat:
+        per_gym.setdefault(r.gym_id, []).append((r.position, r.name, r.session_id))
+    assert all([p for p, _, _ in sorted(v)] == list(range(1, len(v) + 1)) for v in per_gym.values())
+    kinds = {r.kind for r in classes.member_recent_activity(t, with_gateway=True).select("kind").distinct().collect()}
+    assert kinds == {"membership", "booking", "payment", "gateway_payment"}

@@ -151,14 +151,20 @@ def bookable_classes(t: Tables, as_of, requests: DataFrame) -> DataFrame:
                       c.is_true("is_booked").alias("is_booked"), c.is_true("has_membership").alias("has_membership"))
 
 
-def member_recent_activity(t: Tables) -> DataFrame:
-    """Per (gym, member): the last 10 memberships, 5 bookings by class date and 10 payments."""
+def member_recent_activity(t: Tables, with_gateway: bool = False) -> DataFrame:
+    """Per (gym, member): the last 10 memberships, 5 bookings by class date and 10 payments.
+
+    With ``with_gateway`` also the last 10 gateway payments (kind ``gateway_payment``).
+    """
     keys = ["gym_id", "user_id"]
-    m = c.top_n(t.memberships, keys, [F.col("created_at").desc_nulls_last(), F.col("id").desc()], 10)
+    newest = [F.col("created_at").desc_nulls_last(), F.col("id").desc()]
+    m = c.top_n(t.memberships, keys, newest, 10)
     b = c.top_n(_booked_classes(t), keys,
                 [F.col("class_date").desc_nulls_last(), F.col("start_time").desc_nulls_last(), F.col("id").desc()], 5)
-    p = c.top_n(t.payments, keys, [F.col("created_at").desc_nulls_last(), F.col("id").desc()], 10)
+    p = c.top_n(t.payments, keys, newest, 10)
     parts = [(m, "membership"), (b, "booking"), (p, "payment")]
+    if with_gateway:
+        parts.append((c.top_n(t.payments.filter(F.col("method") == "payphone"), keys, newest, 10), "gateway_payment"))
     out = None
     for df, kind in parts:
         part = df.select(F.lit(kind).alias("kind"), F.col("id").alias("item_id"), "gym_id", "user_id",

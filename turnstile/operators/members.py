@@ -238,3 +238,13 @@ def member_roster_pages(t: Tables, page_size: int = 50) -> DataFrame:
         (F.floor(F.col("position") / page_size) + 1).cast("int").alias("page"),
         "position", "total",
         F.ceil(F.col("total") / page_size).cast("int").alias("pages"))
+
+
+GYM_PROFILE_COLUMNS = ["id", "slug", "name", "logo_url", "email", "phone", "address", "primary_color",
+                       "secondary_color", "theme", "booking_advance_days", "is_active", "timezone"]
+
+
+def gym_profiles(t: Tables, slugs: list[str] | None = None) -> DataFrame:
+    """Public profile columns of gyms; gateway tokens, secrets and passwords are never selected."""
+    g = t.gyms if slugs is None else t.gyms.filter(F.col("slug").isin(list(slugs)))
+    return g.select(*GYM_PROFILE_COLUMNS).withColumnRenamed("id", "gym_id")

@@ -202,6 +202,14 @@ def catalog_listing(t: Tables, listing: str = "public") -> DataFrame:
                          F.col("position").cast("int").alias("position"))
 
 
+def session_catalog(t: Tables, active_only: bool = False) -> DataFrame:
+    """Class types of each gym with their position by name (binary order, ties by id), from 1."""
+    s = t.sessions.filter(c.is_true("is_active")) if active_only else t.sessions
+    ranked = c.top_n(s, ["gym_id"], [F.col("name").asc(), F.col("id").asc()], n=2**31 - 1, rank_col="position")
+    return ranked.select(F.col("id").alias("session_id"), "gym_id", "name", "max_capacity", "duration_minutes",
+                         "difficulty", F.col("position").cast("int").alias("position"))
+
+
 def price_quotes(t: Tables, quotes: DataFrame) -> DataFrame:
     """Price quote requests (user_id, gym_id, plan_id, recurring) in cents.
 
