@@ -101,7 +101,9 @@ def local_checkins(t: Tables, as_of=None, date_from=None, date_to=None, dedupe:
     Rows without a check-in time are dropped.  ``date_from``/``date_to`` are
     inclusive local dates; a padded constant bound also reaches the parquet scan.
     """
-    a = t.attendance.filter(F.col("check_in_time").isNotNull())
+    # only the columns reports use travel through the dedupe shuffle (notes can be long)
+    a = t.attendance.select("id", "gym_id", "user_id", "membership_id", "check_in_time", "method")
+    a = a.filter(F.col("check_in_time").isNotNull())
     if date_from is not None:
         a = a.filter(tc.padded_since("check_in_time", tc.instant(date_from).date()))
     if date_to is not None:

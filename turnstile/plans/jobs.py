@@ -46,7 +46,7 @@ def autopay_renewal_run(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "autopay_renewal_run")
     write_table(charges, f"{run}/charge_requests")
     write_table(nxt, f"{run}/memberships")
-    return charges
+    return spark.read.parquet(f"{run}/charge_requests")
 
 
 def renewal_candidates(spark: SparkSession, root: str) -> DataFrame:

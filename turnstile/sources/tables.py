@@ -65,6 +65,13 @@ class Tables:
         merged[name] = df
         return Tables(self.spark, self.root, merged)
 
-    def checkins(self) -> DataFrame:
-        """The door log with exact repeated rows (same id) collapsed to one."""
-        return self["attendance"].dropDuplicates(["id"])
+    def checkins(self, columns: list[str] | None = None) -> DataFrame:
+        """The door log with exact repeated rows (same id) collapsed to one.
+
+        Repeated rows are exact copies, so only the needed ``columns`` (with
+        ``id``) are shuffled for the collapse.
+        """
+        a = self["attendance"]
+        if columns:
+            a = a.select(*dict.fromkeys(["id", *columns]))
+        return a.dropDuplicates(["id"])
