@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from turnstile.functions import text
 from turnstile.functions import timecols as tc
 from turnstile.operators import common as c
+from turnstile.operators.ranking import positions_within
 from turnstile.sources import schemas
 from turnstile.sources.tables import Tables
 
@@ -178,7 +179,9 @@ def admit_bookings(t: Tables, requests: DataFrame, as_of, current: DataFrame | N
     its confirmed rows hold seats.  Decisions, checked in order: no_membership
     (no live term in the gym), no_class (missing or cancelled), full (no seat
     left at that point), duplicate (the user already holds the seat), admitted.
-    Seats are handed out by a running count per class, which gives the same
+    Seats go to first requests by their position within the class (computed
+    without gathering a hot class in one task), and a repeated request is full
+    once the class's last seat went to an earlier request.  This gives the same
     result as processing the requests one at a time.
 
     Returns ``(decisions, next_bookings)``; an admitted request reconfirms the
@@ -196,19 +199,29 @@ def admit_bookings(t: Tables, requests: DataFrame, as_of, current: DataFrame | N
          .join(taken, "class_instance_id", "left").join(holders, ["class_instance_id", "user_id"], "left"))
     seats = F.col("max_capacity") - F.coalesce("_taken", F.lit(0))
     class_ok = F.col("_class_status").isNotNull() & (F.col("_class_status") != "cancelled")
-    r = r.withColumn("_eligible", c.is_true("_live") & class_ok)
+    r = r.withColumn("_eligible", c.is_true("_live") & class_ok).withColumn("_seats", seats)
     order = [F.col("requested_at").asc(), F.col("request_id").asc()]
     per_user = Window.partitionBy("class_instance_id", "user_id", "_eligible").orderBy(*order)
     r = r.withColumn("_first", F.col("_eligible") & (F.row_number().over(per_user) == 1) & ~c.is_true("_holder"))
-    running = Window.partitionBy("class_instance_id", "_eligible").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    r = r.withColumn("_claims", F.sum(F.col("_first").cast("long")).over(running))
-    before = F.col("_claims") - F.col("_first").cast("long")
+    # Seat claims are the positions of first requests within their class; a hot
+    # class is spread over many tasks (see ``positions_within``).
+    firsts = r.filter("_first").select("class_instance_id", "request_id", "requested_at", "_seats")
+    claims = positions_within(firsts, "class_instance_id", order, ["request_id", "requested_at", "_seats"])
+    claims = claims.select("request_id", (F.col("position") + 1).alias("_claims"),
+                           "class_instance_id", "requested_at", "_seats")
+    # The class is full from the request that takes its last seat on.
+    filled = claims.filter(F.col("_claims") == F.col("_seats")).select(
+        "class_instance_id", F.col("requested_at").alias("_fill_at"), F.col("request_id").alias("_fill_id"))
+    r = r.join(claims.select("request_id", "_claims"), "request_id", "left").join(filled, "class_instance_id", "left")
+    after_fill = F.col("_fill_at").isNotNull() & (
+        (F.col("requested_at") > F.col("_fill_at"))
+        | ((F.col("requested_at") == F.col("_fill_at")) & (F.col("request_id") > F.col("_fill_id"))))
+    no_seat = (F.col("_seats") <= 0) | after_fill
     decision = (F.when(~c.is_true("_live"), F.lit("no_membership"))
                 .when(~class_ok, F.lit("no_class"))
-                .when(F.col("_first") & (F.col("_claims") <= seats), F.lit("admitted"))
+                .when(F.col("_first") & (F.col("_claims") <= F.col("_seats")), F.lit("admitted"))
                 .when(F.col("_first"), F.lit("full"))
-                .when(before >= seats, F.lit("full"))
+                .when(no_seat, F.lit("full"))
                 .otherwise(F.lit("duplicate")))
     decisions = r.select("request_id", "user_id", "class_instance_id", decision.alias("decision"),
                          F.coalesce("_class_gym", "gym_id").alias("gym_id"), "requested_at")
