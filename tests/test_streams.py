@@ -65,3 +65,36 @@ def test_revenue_stream_equals_batch_daily_totals(spark, sf001):
             .agg(F.sum("amount").alias("s")).collect()}
     assert got == want
     assert len(staged) == 4
+
+
+def test_entry_validation_stream_restart_has_no_duplicates(spark, sf001):
+    from turnstile.operators import maintenance
+
+    t = Tables(spark, sf001)
+    work = tempfile.mkdtemp(prefix="run-")
+    staged = _split(spark, t.attendance, os.path.join(work, "staged"), 4)
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    users = t.users.select(F.col("id").alias("user_id"), "qr_code", "cedula")
+
+    def scans():
+        a = streams.table_stream(spark, source, "attendance", 1).join(users, "user_id", "left")
+        code = F.when(F.col("method") == "qr", F.col("qr_code")).otherwise(F.col("cedula"))
+        return a.select(F.col("id").alias("scan_id"), "gym_id", code.alias("code"),
+                        F.col("check_in_time").alias("requested_at"))
+
+    for batch in (staged[:2], staged[2:]):
+        for p in batch:
+            for f in os.listdir(p):
+                if f.endswith(".parquet"):
+                    os.link(os.path.join(p, f), os.path.join(source, f"{os.path.basename(p)}-{f}"))
+        streams.start_entry_validation(t, scans(), out, ckpt, available_now=True).awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("scan_id").distinct().count() == t.attendance.select("id").distinct().count()
+    batch_scans = t.checkins().join(users, "user_id", "left").select(
+        F.col("id").alias("scan_id"), "gym_id",
+        F.when(F.col("method") == "qr", F.col("qr_code")).otherwise(F.col("cedula")).alias("code"),
+        F.col("check_in_time").alias("requested_at"))
+    want = {(r.scan_id, r.result, r.membership_id) for r in maintenance.validate_entries(t, batch_scans).collect()}
+    assert {(r.scan_id, r.result, r.membership_id) for r in got.collect()} == want
