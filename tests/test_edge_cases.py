@@ -148,3 +148,38 @@ def test_gym_profiles_hold_no_secrets(spark, sf001):
     assert all([p for p, _, _ in sorted(v)] == list(range(1, len(v) + 1)) for v in per_gym.values())
     kinds = {r.kind for r in classes.member_recent_activity(t, with_gateway=True).select("kind").distinct().collect()}
     assert kinds == {"membership", "booking", "payment", "gateway_payment"}
+
+
+def test_paid_and_free_members_ignore_payment_status(spark):
+    ms = [{"id": m, "user_id": m, "gym_id": 1, "membership_type_id": 1, "start_date": D(2024, 3, 1),
+           "end_date": D(2024, 4, 30), "status": "active"} for m in (1, 2, 3)]
+    pays = [{"id": 10, "gym_id": 1, "user_id": 1, "membership_id": 1, "amount": Decimal("5"), "method": "efectivo",
+             "status": "anulado", "created_at": TS("2024-03-01T12:00:00")},
+            {"id": 11, "gym_id": 1, "user_id": 2, "membership_id": 2, "amount": Decimal("0"), "method": "beca",
+             "status": "pagado", "created_at": TS("2024-03-01T12:00:00")}]
+    t = tables(spark, gyms=[gym(1)], memberships=ms, payments=pays)
+    r = tenants.admin_kpis(t, "2024-03-30T18:00:00").first()
+    assert (r.paid_members, r.free_members, r.active_members) == (1, 2, 3)
+
+
+def test_renewed_member_listed_as_active_and_expired(spark):
+    ms = [{"id": 1, "user_id": 7, "gym_id": 1, "membership_type_id": 1, "start_date": D(2024, 1, 1),
+           "end_date": D(2024, 2, 1), "status": "expired", "created_at": TS("2024-01-01T00:00:00")},
+          {"id": 2, "user_id": 7, "gym_id": 1, "membership_type_id": 1, "start_date": D(2024, 2, 2),
+           "end_date": D(2024, 5, 1), "status": "active", "created_at": TS("2024-02-02T00:00:00")}]
+    t = tables(spark, gyms=[gym(1)], memberships=ms)
+    active = [r.membership_id for r in members.latest_membership(t, "2024-03-30T18:00:00", "active").collect()]
+    expired = [r.membership_id for r in members.latest_membership(t, "2024-03-30T18:00:00", "expired").collect()]
+    assert (active, expired) == ([2], [1])
+
+
+def test_tenant_revenue_not_multiplied_by_other_rows(spark):
+    roles = [{"id": i, "user_id": i, "gym_id": 1, "role": "user", "is_active": True} for i in (1, 2)]
+    ms = [{"id": i, "user_id": 1, "gym_id": 1, "membership_type_id": 1, "start_date": D(2024, 3, 1),
+           "end_date": D(2024, 4, 30), "status": "active"} for i in (1, 2, 3)]
+    att = [{"id": i, "gym_id": 1, "user_id": 1, "check_in_time": TS("2024-03-29T12:00:00")} for i in range(4)]
+    pays = [{"id": 1, "gym_id": 1, "user_id": 1, "amount": Decimal("10.00"), "method": "efectivo", "status": "pagado",
+             "created_at": TS("2024-03-10T12:00:00")}]
+    t = tables(spark, gyms=[gym(1)], user_gym_roles=roles, memberships=ms, attendance=att, payments=pays)
+    r = tenants.tenant_performance(t, "2024-03-30T18:00:00").first()
+    assert (r.members, r.live_memberships, r.checkins_30d, r.month_revenue) == (2, 3, 4, Decimal("10.00"))
