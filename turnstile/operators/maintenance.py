@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from turnstile.functions import text
 from turnstile.functions import timecols as tc
 from turnstile.operators import common as c
-from turnstile.operators.ranking import positions_within
+from turnstile.operators.ranking import positions_within, strategy_for
 from turnstile.sources import schemas
 from turnstile.sources.tables import Tables
 
@@ -206,7 +206,8 @@ def admit_bookings(t: Tables, requests: DataFrame, as_of, current: DataFrame | N
     # Seat claims are the positions of first requests within their class; a hot
     # class is spread over many tasks (see ``positions_within``).
     firsts = r.filter("_first").select("class_instance_id", "request_id", "requested_at", "_seats")
-    claims = positions_within(firsts, "class_instance_id", order, ["request_id", "requested_at", "_seats"])
+    claims = positions_within(firsts, "class_instance_id", order, ["request_id", "requested_at", "_seats"],
+                              strategy=strategy_for(requests, "class_instance_id"))
     claims = claims.select("request_id", (F.col("position") + 1).alias("_claims"),
                            "class_instance_id", "requested_at", "_seats")
     # The class is full from the request that takes its last seat on.

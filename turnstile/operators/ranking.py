@@ -48,6 +48,16 @@ def _local_positions(group: str):
 MAX_GROUP_ROWS = 2_000_000
 
 
+def strategy_for(df: DataFrame, group: str, max_group_rows: int = MAX_GROUP_ROWS) -> str:
+    """'window' when no ``group`` value of ``df`` has more than ``max_group_rows`` rows, else 'spread'.
+
+    Pass a cheap frame that bounds the groups to be ranked (for example the raw
+    requests before their joins), so the check does not run the whole plan.
+    """
+    largest = df.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    return "window" if largest <= max_group_rows else "spread"
+
+
 def positions_within(df: DataFrame, group: str, order: list[Column], keep: list[str],
                      strategy: str = "auto", max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """``df`` restricted to ``group`` + ``keep`` columns, plus ``position`` (from 0) and ``total``.
@@ -61,8 +71,7 @@ def positions_within(df: DataFrame, group: str, order: list[Column], keep: list[
     cols = [group] + [k for k in keep if k != group]
     base = df.select(*cols)
     if strategy == "auto":
-        largest = base.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-        strategy = "window" if largest <= max_group_rows else "spread"
+        strategy = strategy_for(base, group, max_group_rows)
     if strategy == "window":
         w = Window.partitionBy(group).orderBy(*order)
         return base.select(*cols, (F.row_number().over(w) - 1).cast("long").alias("position"),
