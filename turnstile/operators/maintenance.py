@@ -18,6 +18,7 @@ from turnstile.functions import text
 from turnstile.functions import timecols as tc
 from turnstile.operators import common as c
 from turnstile.operators.ranking import positions_within, strategy_for
+from turnstile.session import pin
 from turnstile.sources import schemas
 from turnstile.sources.tables import Tables
 
@@ -224,8 +225,9 @@ def admit_bookings(t: Tables, requests: DataFrame, as_of, current: DataFrame | N
                 .when(F.col("_first"), F.lit("full"))
                 .when(no_seat, F.lit("full"))
                 .otherwise(F.lit("duplicate")))
-    decisions = r.select("request_id", "user_id", "class_instance_id", decision.alias("decision"),
-                         F.coalesce("_class_gym", "gym_id").alias("gym_id"), "requested_at")
+    # decided once, then shared by the returned decisions and the next bookings table
+    decisions = pin(r.select("request_id", "user_id", "class_instance_id", decision.alias("decision"),
+                             F.coalesce("_class_gym", "gym_id").alias("gym_id"), "requested_at"))
     admitted = decisions.filter(F.col("decision") == "admitted")
     stamp = tc.lit_instant(as_of)
     existing = current.join(admitted.select("user_id", "class_instance_id", F.lit(True).alias("_again")),
