@@ -9,6 +9,7 @@ from turnstile.functions import timecols as tc
 from turnstile.operators import common as c
 from turnstile.operators.changes import _decide, _update, request_order
 from turnstile.operators.maintenance import _same_columns, stable_id
+from turnstile.session import pin
 from turnstile.sources.tables import Tables
 
 RESPONSE_SCHEMA = "transactionStatus string, status string, statusCode int, transactionId string"
@@ -53,7 +54,7 @@ def settle_payment_intents(t: Tables, confirmations: DataFrame, as_of) -> dict[s
                        (F.col("_i_status").isin("completed", "failed") | ~F.col("_first"), "already_settled"),
                        (c.is_true("_used"), "replay"),
                        (_approved(F.col("_r")), "completed"), otherwise="failed")
-    r = c.with_clock(r.withColumn("decision", decision), t, as_of)
+    r = pin(c.with_clock(r.withColumn("decision", decision), t, as_of))
     stamp = tc.lit_instant(as_of)
     settled = r.filter(F.col("decision").isin("completed", "failed"))
     nxt_intents = _update(t.payment_intents, settled.select(
@@ -111,8 +112,8 @@ def apply_renewal_outcomes(t: Tables, outcomes: DataFrame, as_of) -> dict[str, D
     o = outcomes.join(m, "membership_id", "inner").withColumn("_r", F.from_json("response", RESPONSE_SCHEMA))
     o = c.with_clock(o, t, as_of)
     decision = _decide((F.col("response").isNull(), "error"), (_approved(F.col("_r")), "renewed"), otherwise="declined")
-    o = o.withColumn("decision", decision).withColumn(
-        "_fails", F.coalesce("recurring_failed_attempts", F.lit(0)) + F.when(F.col("decision") == "declined", 1).otherwise(0))
+    o = pin(o.withColumn("decision", decision).withColumn(
+        "_fails", F.coalesce("recurring_failed_attempts", F.lit(0)) + F.when(F.col("decision") == "declined", 1).otherwise(0)))
     stamp = tc.lit_instant(as_of)
     renewed = o.filter(F.col("decision") == "renewed")
     declined = o.filter(F.col("decision") == "declined")
@@ -169,7 +170,7 @@ def apply_autopay_changes(t: Tables, requests: DataFrame, as_of) -> dict[str, Da
     r = requests.join(live_auto, ["gym_id", "user_id"], "left")
     decision = _decide((~F.col("kind").isin("consent", "revoke", "stop_renewal"), "unknown_kind"),
                        ((F.col("kind") == "stop_renewal") & ~c.is_true("_auto"), "nothing_to_stop"), otherwise="applied")
-    r = r.withColumn("decision", decision)
+    r = pin(r.withColumn("decision", decision))
     ok = r.filter(F.col("decision") == "applied")
     last = Window.partitionBy("user_id").orderBy(F.col("requested_at").desc(), F.col("request_id").desc())
     per_user = ok.filter(F.col("kind").isin("consent", "revoke")).withColumn(

@@ -17,6 +17,7 @@ from turnstile.functions import timecols as tc
 from turnstile.operators import common as c
 from turnstile.operators.classes import class_start_local
 from turnstile.operators.maintenance import _same_columns, stable_id
+from turnstile.session import pin
 from turnstile.sources.tables import Tables
 
 def request_order() -> list[Column]:
@@ -59,7 +60,7 @@ def activate_memberships(t: Tables, purchases: DataFrame, as_of) -> tuple[DataFr
     admin = F.col("actor_role") == "admin"
     decision = _decide((F.col("_plan_gym").isNull() | (F.col("_plan_gym") != F.col("gym_id")), "no_plan"),
                        (~admin & ~c.is_true("_plan_on"), "inactive_plan"), otherwise="posted")
-    p = p.withColumn("decision", decision)
+    p = pin(p.withColumn("decision", decision))
     ok = p.filter(F.col("decision") == "posted")
     last = Window.partitionBy("gym_id", "user_id").orderBy(F.col("requested_at").desc(), F.col("request_id").desc())
     ok = ok.withColumn("_last", F.row_number().over(last) == 1)
@@ -124,7 +125,7 @@ def cancel_memberships(t: Tables, requests: DataFrame, as_of) -> tuple[DataFrame
         (desk & F.col("payment_id").isNotNull() & (paid_day != F.col("today")), "other_day"),
         (~desk & gateway & ~c.is_true("refund_ok"), "refund_failed"),
         otherwise="cancelled")
-    r = r.withColumn("decision", decision)
+    r = pin(r.withColumn("decision", decision))
     done = r.filter(F.col("decision") == "cancelled")
     stamp = tc.lit_instant(as_of)
     mem_changes = done.select(F.col("membership_id").alias("id"), F.lit("cancelled").alias("new_status"),
@@ -162,7 +163,7 @@ def cancel_bookings(t: Tables, requests: DataFrame, as_of) -> tuple[DataFrame, D
                        ((F.col("_b_status") != "confirmed") | ~F.col("_first"), "not_confirmed"),
                        (F.col("_start").isNull() | (F.col("_local_req") >= F.col("_start")), "too_late"),
                        otherwise="cancelled")
-    r = r.withColumn("decision", decision)
+    r = pin(r.withColumn("decision", decision))
     ch = r.filter(F.col("decision") == "cancelled").select(
         F.col("booking_id").alias("id"), F.lit("cancelled").alias("new_status"), tc.lit_instant(as_of).alias("new_updated_at"))
     return (r.select("request_id", "booking_id", "user_id", "decision"),
@@ -182,7 +183,7 @@ def mark_attendance(t: Tables, marks: DataFrame, as_of) -> tuple[DataFrame, Data
     early = F.col("_local_req") < F.col("_start")
     decision = _decide((F.col("_owner").isNull(), "not_found"), (coach & (early | late), "outside_window"),
                        otherwise="marked")
-    r = r.withColumn("decision", decision)
+    r = pin(r.withColumn("decision", decision))
     ok = r.filter(F.col("decision") == "marked")
     last = Window.partitionBy("booking_id").orderBy(F.col("requested_at").desc(), F.col("request_id").desc())
     ok = ok.withColumn("_rn", F.row_number().over(last)).filter(F.col("_rn") == 1)
@@ -212,7 +213,7 @@ def cancel_classes(t: Tables, requests: DataFrame, as_of) -> tuple[DataFrame, Da
     hit = one.join(ci, (one["class_instance_id"] == ci["_class"]) & (one["gym_id"] == ci["_gym"]), "inner").unionByName(
         day.join(ci, (day["gym_id"] == ci["_gym"]) & (day["class_date"] == ci["_date"]), "inner"))
     first = Window.partitionBy("_class").orderBy(*request_order())
-    hit = hit.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1)
+    hit = pin(hit.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1))
     booked = t.bookings.filter(F.col("status") == "confirmed").select(
         F.col("id").alias("_booking"), F.col("class_instance_id").alias("_class"), "user_id")
     dropped = hit.join(booked, "_class", "inner")
