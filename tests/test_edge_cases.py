@@ -183,3 +183,15 @@ def test_tenant_revenue_not_multiplied_by_other_rows(spark):
     t = tables(spark, gyms=[gym(1)], user_gym_roles=roles, memberships=ms, attendance=att, payments=pays)
     r = tenants.tenant_performance(t, "2024-03-30T18:00:00").first()
     assert (r.members, r.live_memberships, r.checkins_30d, r.month_revenue) == (2, 3, 4, Decimal("10.00"))
+
+
+def test_command_line_runs_a_report(spark, sf0001):
+    import os
+    import tempfile
+
+    from turnstile import cli
+
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "result")
+    assert cli.main(["tenant_overview", sf0001, out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    assert cli.find_plan("revenue_by_method").__name__ == "revenue_by_method"
