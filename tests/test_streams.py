@@ -98,3 +98,23 @@ def test_entry_validation_stream_restart_has_no_duplicates(spark, sf001):
         F.col("check_in_time").alias("requested_at"))
     want = {(r.scan_id, r.result, r.membership_id) for r in maintenance.validate_entries(t, batch_scans).collect()}
     assert {(r.scan_id, r.result, r.membership_id) for r in got.collect()} == want
+
+
+def test_revenue_change_feed_subtracts_voids_from_original_date(spark, sf001):
+    t = Tables(spark, sf001)
+    work = tempfile.mkdtemp(prefix="run-")
+    p = t.payments
+    # every voided payment appears first as paid, then as its void, in time order as a change feed sends it
+    paid_first = p.filter(F.col("status") == "anulado").withColumn("status", F.lit("pagado"))
+    feed = paid_first.unionByName(p).orderBy("created_at", F.when(F.col("status") == "pagado", 0).otherwise(1), "id")
+    staged = _split(spark, feed, os.path.join(work, "staged"), 3)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    streams.start_daily_revenue(streams.table_stream(spark, os.path.join(work, "staged", "part-*"), "payments", 1),
+                                out, ckpt, available_now=True, feed="changes").awaitTermination()
+    got = {(r.gym_id, r.local_date): r.total for r in streams.daily_revenue_result(t, out).collect() if r.total != 0}
+    paid = common.with_clock(common.paid_payments(t), t, "1970-01-01", cols=("tz",))
+    want = {(r.gym_id, r.d): r.s for r in paid.groupBy("gym_id", F.to_date(tc.to_local("created_at", F.col("tz"))).alias("d"))
+            .agg(F.sum("amount").alias("s")).collect()}
+    # a voided day nets to zero in the feed; complimentary payments make zero days too
+    want = {k: v for k, v in want.items() if v != 0}
+    assert got == want and len(staged) == 3

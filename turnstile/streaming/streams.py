@@ -85,18 +85,32 @@ def attendance_counts_result(t: Tables, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- revenue
 
-def revenue_window_totals(payments: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Paid totals per gym and 15-minute window of ``created_at``; other statuses add nothing."""
+FEEDS = ("states", "changes")
+
+
+def revenue_window_totals(payments: DataFrame, delay: str = "7 days", feed: str = "states") -> DataFrame:
+    """Paid totals per gym and 15-minute window of the payment's ``created_at``.
+
+    ``feed='states'``: each row is a payment's current state; paid rows count,
+    others add nothing, and a repeated id counts once.  ``feed='changes'``: each
+    row is a transition (payments are written paid and may later be voided); a
+    paid row adds its amount and a void subtracts it from the original
+    payment's window, each transition counted once.
+    """
+    if feed not in FEEDS:
+        raise ValueError(f"feed must be one of {FEEDS}")
     s = payments.filter(F.col("created_at").isNotNull()).withWatermark("created_at", delay)
-    s = s.dropDuplicatesWithinWatermark(["id"])
+    s = s.dropDuplicatesWithinWatermark(["id"] if feed == "states" else ["id", "status"])
     paid = F.when(F.col("status") == "pagado", F.col("amount"))
+    if feed == "changes":
+        paid = paid.when(F.col("status") == "anulado", -F.col("amount"))
     return s.groupBy("gym_id", F.window("created_at", WINDOW).alias("w")).agg(
         F.sum(paid).alias("total")).select("gym_id", F.col("w.start").alias("window_start"), "total")
 
 
 def start_daily_revenue(payments: DataFrame, out_dir: str, checkpoint: str, delay: str = "7 days",
-                        available_now: bool = False) -> StreamingQuery:
-    return _start(revenue_window_totals(payments, delay), out_dir, checkpoint, available_now)
+                        available_now: bool = False, feed: str = "states") -> StreamingQuery:
+    return _start(revenue_window_totals(payments, delay, feed), out_dir, checkpoint, available_now)
 
 
 def daily_revenue_result(t: Tables, out_dir: str) -> DataFrame:
