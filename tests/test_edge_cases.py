@@ -195,3 +195,16 @@ def test_command_line_runs_a_report(spark, sf0001):
     assert cli.main(["tenant_overview", sf0001, out]) == 0
     assert spark.read.parquet(out).count() > 0
     assert cli.find_plan("revenue_by_method").__name__ == "revenue_by_method"
+
+
+def test_reports_do_not_depend_on_the_session_zone(spark, sf001):
+    from turnstile.sources.tables import Tables
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        t = Tables(spark, sf001)
+        tokyo = sorted(tuple(r) for r in attendance.attendance_heatmap(t).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    utc = sorted(tuple(r) for r in attendance.attendance_heatmap(Tables(spark, sf001)).collect())
+    assert tokyo == utc

@@ -45,6 +45,8 @@ class Tables:
     """Lazily loaded tables under one root folder; ``t.gyms``, ``t["payments"]``."""
 
     def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
+        # instants and local times are computed assuming a UTC session zone
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = dict(overrides or {})
