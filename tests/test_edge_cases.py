@@ -208,3 +208,26 @@ def test_reports_do_not_depend_on_the_session_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     utc = sorted(tuple(r) for r in attendance.attendance_heatmap(Tables(spark, sf001)).collect())
     assert tokyo == utc
+
+
+def test_scoped_rows_follow_tenant_state(spark):
+    t = tables(spark, gyms=[gym(1), gym(2, saas_status="suspended"), gym(3, is_active=False), gym(4, saas_status=None)],
+               payments=[{"id": i, "gym_id": i, "user_id": 1, "amount": Decimal("1"), "method": "efectivo"} for i in (1, 2, 3, 4)])
+    assert sorted(r.gym_id for r in tenants.scoped(t.payments, t).collect()) == [1, 4]
+    assert [r.gym_id for r in tenants.scoped(t.payments, t, ["g4"]).collect()] == [4]
+
+
+def test_birthday_today_and_month(spark):
+    users = [{"id": 1, "cedula": "1", "name": "a", "birth_date": D(1990, 12, 31)},
+             {"id": 2, "cedula": "2", "name": "b", "birth_date": D(1991, 12, 5)},
+             {"id": 3, "cedula": "3", "name": "c", "birth_date": D(1992, 1, 1)}]
+    roles = [{"id": i, "user_id": i, "gym_id": 1, "role": "user", "is_active": True} for i in (1, 2, 3)]
+    t = tables(spark, gyms=[gym(1)], users=users, user_gym_roles=roles)
+    at = "2024-12-31T18:00:00"
+    assert [r.user_id for r in members.birthdays(t, at, "today").collect()] == [1]
+    assert sorted(r.user_id for r in members.birthdays(t, at, "month").collect()) == [1, 2]
+    try:
+        members.birthdays(t, at, "year")
+        raise AssertionError("an unknown window must be refused")
+    except ValueError:
+        pass

@@ -187,6 +187,12 @@ def tenant_scope(t: Tables, slugs: list[str] | None = None) -> DataFrame:
     return g.select(F.col("id").alias("gym_id"), "slug", "timezone")
 
 
+def scoped(df: DataFrame, t: Tables, slugs: list[str] | None = None, gym_col: str = "gym_id") -> DataFrame:
+    """Rows of ``df`` that belong to active, not suspended gyms (optionally only the named ones)."""
+    keep = tenant_scope(t, slugs).select(F.col("gym_id").alias("_scope_gym"))
+    return df.join(keep, df[gym_col] == keep["_scope_gym"], "left_semi")
+
+
 def catalog_listing(t: Tables, listing: str = "public") -> DataFrame:
     """Plans of each gym ('all', 'active' or 'public') with their position by price, from 1."""
     plans = t.membership_types
