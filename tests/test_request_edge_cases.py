@@ -228,3 +228,54 @@ def test_training_assignments_ignore_expiry(spark):
                                    "training_plan_id long, user_id long, gym_id long, assigned_at timestamp, expires_at timestamp")
     rows = content.training_assignments(t, plans, assign).collect()
     assert [(r.coach_name, r.plan_name, r.student_name) for r in rows] == [("Coach", "Fuerza", "Ana")]
+
+
+def test_admin_gateway_cancellation_needs_refund(spark):
+    ms = [{"id": m, "user_id": m, "gym_id": 1, "membership_type_id": 3, "start_date": D(2024, 3, 1),
+           "end_date": D(2024, 4, 1), "status": "active", "auto_renew": True} for m in (1, 2)]
+    pays = [{"id": 10 + m, "gym_id": 1, "user_id": m, "membership_id": m, "amount": Decimal("1"), "method": "payphone",
+             "status": "pagado", "created_at": TS("2024-03-01T15:00:00")} for m in (1, 2)]
+    t = tables(spark, gyms=[GYM], memberships=ms, payments=pays)
+    req = spark.createDataFrame([(1, TS("2024-03-30T18:00:00"), 1, 99, "admin", 1, False),
+                                 (2, TS("2024-03-30T18:00:00"), 1, 99, "admin", 2, True)],
+                                "request_id long, requested_at timestamp, gym_id long, actor_id long, actor_role string, "
+                                "membership_id long, refund_ok boolean")
+    decisions, _, nxt_p = changes.cancel_memberships(t, req, "2024-03-30T18:00:00")
+    assert {r.request_id: r.decision for r in decisions.collect()} == {1: "refund_failed", 2: "cancelled"}
+    assert {r.id: r.status for r in nxt_p.collect()} == {11: "pagado", 12: "anulado"}
+
+
+def test_autopay_consent_revoke_and_stop(spark):
+    users = [{"id": u, "cedula": str(u), "name": "x", "payphone_token": "tok", "payphone_consent_signed": u == 2}
+             for u in (1, 2, 3)]
+    ms = [{"id": 2, "user_id": 2, "gym_id": 1, "membership_type_id": 3, "start_date": D(2024, 3, 1),
+           "end_date": D(2024, 4, 1), "status": "active", "auto_renew": True}]
+    t = tables(spark, gyms=[GYM], users=users, memberships=ms)
+    req = spark.createDataFrame([(1, TS("2024-03-30T10:00:00"), 1, 1, "consent", "198.51.100.1", "v2", None),
+                                 (2, TS("2024-03-30T10:00:00"), 2, 1, "revoke", None, None, None),
+                                 (3, TS("2024-03-30T10:00:00"), 3, 1, "stop_renewal", None, None, None)],
+                                "request_id long, requested_at timestamp, user_id long, gym_id long, kind string, "
+                                "consent_ip string, consent_version string, signature_url string")
+    out = billing.apply_autopay_changes(t, req, "2024-03-30T18:00:00")
+    assert {r.request_id: r.decision for r in out["decisions"].collect()} == {1: "applied", 2: "applied", 3: "nothing_to_stop"}
+    u = {r.id: r for r in out["users"].collect()}
+    assert u[1].payphone_consent_signed is True and u[1].consent_ip == "198.51.100.1"
+    assert u[2].payphone_token is None and u[2].payphone_consent_signed is False
+    assert out["memberships"].first().auto_renew is False
+
+
+def test_tenant_provisioning_and_plan_assignment(spark):
+    t = tables(spark, gyms=[{**GYM, "saas_status": "suspended"}])
+    req = spark.createDataFrame([(1, TS("2024-03-30T10:00:00"), "a", "Dup", None, None, None),
+                                 (2, TS("2024-03-30T10:00:00"), "nuevo", "Nuevo", None, None, "Europe/Madrid")],
+                                "request_id long, requested_at timestamp, slug string, name string, email string, "
+                                "phone string, timezone string")
+    out = accounts.provision_tenants(t, req, "2024-03-30T18:00:00")
+    assert {r.request_id: r.decision for r in out["decisions"].collect()} == {1: "slug_taken", 2: "created"}
+    plans = out["membership_types"].collect()
+    assert len(plans) == 2 and all(p.price == Decimal("0.00") and p.is_public is False for p in plans)
+    assign = spark.createDataFrame([(1, TS("2024-03-30T10:00:00"), 1, 7, Decimal("30.00"), 40, D(2024, 1, 31))],
+                                   "request_id long, requested_at timestamp, gym_id long, saas_plan_id long, "
+                                   "price decimal(10,2), max_users int, start_date date")
+    g = accounts.assign_tenant_plans(t, assign, "2024-03-30T18:00:00")["gyms"].first()
+    assert (g.saas_status, g.saas_next_payment, g.saas_max_users) == ("active", D(2024, 3, 2), 40)
