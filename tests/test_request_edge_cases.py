@@ -279,3 +279,33 @@ def test_tenant_provisioning_and_plan_assignment(spark):
                                    "price decimal(10,2), max_users int, start_date date")
     g = accounts.assign_tenant_plans(t, assign, "2024-03-30T18:00:00")["gyms"].first()
     assert (g.saas_status, g.saas_next_payment, g.saas_max_users) == ("active", D(2024, 3, 2), 40)
+
+
+def test_staff_provisioning_reuses_people_and_adds_admin_term(spark):
+    users = [{"id": 7, "cedula": "0911", "name": "Ana"}]
+    plans = [{"id": 3, "gym_id": 1, "name": "Administrador", "duration_value": 99, "duration_unit": "years",
+              "price": Decimal("0")}]
+    t = tables(spark, gyms=[GYM], users=users, membership_types=plans)
+    req = spark.createDataFrame([(1, TS("2024-03-30T10:00:00"), 1, "0911", "Ana", None, None, "admin", None),
+                                 (2, TS("2024-03-30T10:00:00"), 1, "0922", "Bo", None, None, "instructor", False),
+                                 (3, TS("2024-03-30T10:00:00"), 1, None, "Cy", None, None, "admin", None)],
+                                "request_id long, requested_at timestamp, gym_id long, cedula string, name string, "
+                                "email string, phone string, role string, user_account boolean")
+    out = accounts.provision_staff(t, req, "2024-03-30T18:00:00")
+    got = {r.request_id: (r.decision, r.user_id) for r in out["decisions"].collect()}
+    assert got[1] == ("applied", 7) and got[2][0] == "applied" and got[3][0] == "missing_fields"
+    assert out["users"].count() == 2
+    roles = {(r.user_id, r.role) for r in out["user_gym_roles"].collect()}
+    assert (7, "admin") in roles and (got[2][1], "instructor") in roles
+    coach = out["instructors"].first()
+    assert coach.user_id is None and coach.name == "Bo"
+    term = out["memberships"].first()
+    assert (term.user_id, term.start_date, term.end_date) == (7, D(2024, 3, 30), D(2123, 3, 30))
+
+
+def test_role_upsert_reactivates_or_inserts(spark):
+    t = tables(spark, user_gym_roles=[{"id": 1, "user_id": 7, "gym_id": 1, "role": "user", "is_active": False}])
+    new = spark.createDataFrame([(7, 1, "user", True), (7, 1, "admin", True)],
+                                "user_id long, gym_id long, role string, is_active boolean")
+    rows = {(r.role, r.is_active) for r in accounts.upsert_roles(t, new, "2024-03-30T18:00:00").collect()}
+    assert rows == {("user", True), ("admin", True)}
