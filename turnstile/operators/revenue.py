@@ -201,3 +201,15 @@ def approx_payment_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
     return agg.select("gym_id", "month_start",
                       F.col("_q")[0].cast("decimal(10,2)").alias("p50"),
                       F.col("_q")[1].cast("decimal(10,2)").alias("p90"), "payments")
+
+
+def revenue_by_plan(t: Tables) -> DataFrame:
+    """Paid revenue and payment count per gym, plan and local month; loose sales have plan NULL."""
+    p = c.paid_payments(t).filter(F.col("created_at").isNotNull())
+    p = c.with_clock(p, t, "1970-01-01", cols=("tz",))
+    month = F.trunc(F.to_date(tc.to_local("created_at", F.col("tz"))), "MM")
+    plans = t.membership_types.select(F.col("id").alias("membership_type_id"), F.col("name").alias("plan_name"))
+    agg = p.groupBy("gym_id", "membership_type_id", month.alias("month_start")).agg(
+        F.sum("amount").alias("total"), F.count(F.lit(1)).alias("payments"))
+    return agg.join(plans, "membership_type_id", "left").select(
+        "gym_id", "membership_type_id", "plan_name", "month_start", "total", "payments")

@@ -49,3 +49,7 @@ def revenue_report_export(spark: SparkSession, root: str) -> DataFrame:
 
 def platform_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     return revenue.platform_daily_revenue(tables(spark, root), EXPORT_AS_OF, days=30)
+
+
+def revenue_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.revenue_by_plan(tables(spark, root))
