@@ -154,3 +154,21 @@ def churn_risk_scores(t: Tables, as_of, seed: int = 7) -> tuple[DataFrame, dict]
     scores = scored.select(F.col("id").alias("membership_id"), "gym_id", "user_id", "end_date",
                            vector_to_array("probability")[1].alias("churn_risk"))
     return scores, {"held_out_auc": auc, "train_rows": train.count(), "held_out_rows": held_out.count()}
+
+
+def member_lifetime_value(t: Tables) -> DataFrame:
+    """Per member and gym: paid total, active or expired terms held, and days covered by their spells.
+
+    Days covered count each calendar day once even where terms overlap (from
+    the merged spells).
+    """
+    keys = ["gym_id", "user_id"]
+    spells = membership_spells(t).groupBy(*keys).agg(
+        F.sum(F.col("terms")).alias("terms"),
+        F.sum(F.datediff("spell_end", "spell_start") + 1).cast("long").alias("days_covered"),
+        F.min("spell_start").alias("first_start"), F.max("spell_end").alias("last_end"))
+    paid = c.paid_payments(t).groupBy(*keys).agg(F.sum("amount").alias("paid_total"))
+    out = spells.join(paid, keys, "full_outer")
+    return out.select(*keys, F.coalesce("paid_total", F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)").alias("paid_total"),
+                      F.coalesce("terms", F.lit(0)).cast("long").alias("terms"),
+                      F.coalesce("days_covered", F.lit(0)).cast("long").alias("days_covered"), "first_start", "last_end")

@@ -19,3 +19,7 @@ def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
 def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     scores, _ = analytics.churn_risk_scores(tables(spark, root), EXPORT_AS_OF)
     return scores
+
+
+def member_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.member_lifetime_value(tables(spark, root))
