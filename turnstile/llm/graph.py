@@ -1,0 +1,40 @@
+"""Connected components of an edge table, by contraction in Spark joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from turnstile.llm.tables import pin
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """node and component (the smallest node it can reach) for every node of ``edges`` (a, b: long).
+
+    Nodes have a random order.  In each round every node points to the first among itself and its
+    neighbours, and edges are redrawn between the nodes pointed to; edges inside one node vanish.
+    A constant share of nodes drops out per round, so rounds grow with the logarithm of the longest
+    chain.  Neighbourhoods are only ever reduced by partial aggregates, never gathered, and each
+    round is a written table, so a lost executor costs no more than the round at hand.
+    """
+    left = pin(edges.where("a <> b").select("a", "b").distinct())
+    steps: list[DataFrame] = []
+    while left.take(1):
+        both = left.union(left.select("b", "a"))
+        rank = lambda c: F.struct(F.xxhash64(c).alias("h"), F.col(c).alias("id"))
+        first = both.groupBy("a").agg(F.min(rank("b")).alias("m")).select(
+            F.col("a").alias("node"), F.least(rank("a"), F.col("m"))["id"].alias("to"))
+        step = pin(first)
+        steps.append(step)
+        ends = (left.join(step.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
+                .join(step.select(F.col("node").alias("b"), F.col("to").alias("y")), "b"))
+        left = pin(ends.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    if not steps:
+        return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    found = steps.pop()
+    while steps:
+        later = found.select(F.col("node").alias("to"), F.col("to").alias("root"))
+        found = steps.pop().join(later, "to", "left").select("node", F.coalesce("root", "to").alias("to"))
+    found = pin(found)
+    smallest = found.groupBy("to").agg(F.min("node").alias("component"))
+    return found.join(smallest, "to").select("node", "component")
