@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from turnstile.llm.tables import pin
 
 ROW_BYTES = 16
+FILLED = 0.97
 
 
 def numbered(rows: DataFrame, group: str, key: str, name: str) -> DataFrame:
@@ -82,7 +83,9 @@ def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 20) -> Data
     total = rows.count()
     quotas = [total // shards + (j < total % shards) for j in range(shards)]
     repeated = pin(rows.groupBy("link").count().where("count > 1").select(F.col("link").alias("of")))
-    linked = propagate(pin(rows.join(repeated, rows["link"] == repeated["of"]).drop("of")), shards, total // shards, rounds)
+    # Moves are drawn by lot, so shards are filled to a little less than their quota.
+    quota = int(total / shards * FILLED)
+    linked = propagate(pin(rows.join(repeated, rows["link"] == repeated["of"]).drop("of")), shards, quota, rounds)
     placed = pin(numbered(linked, "shard", "key", "slot"))
     fits = F.col("slot") < F.element_at(_listed(quotas, "long"), F.col("shard") + 1)
     taken = [min(a, b) for a, b in zip(_counts(placed, shards), quotas)]
