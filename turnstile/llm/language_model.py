@@ -27,7 +27,7 @@ from turnstile.llm.tables import pin
 from turnstile.llm.words import Words, mixed, word_blocks
 
 CLASSES = 64
-HEAD_WORDS = 1 << 17
+HEAD_WORDS = 1 << 16
 MERGE_ROWS = 1 << 21
 END = np.uint64(0xE0D)
 
