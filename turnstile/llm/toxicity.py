@@ -7,7 +7,8 @@ is skipped.  A text is as like a landmark as its most similar word: one insult i
 
 Landmarks are words typical of texts labelled toxic, chosen to differ from each other.  Likeness to
 them, whitened by the landmarks' own kernel matrix (the Nyström map), is what the machine is
-trained on, with the labels of whole texts.  Labels come from a bounded sample; every word of every
+trained on, with the labels of whole texts; landmarks that are toxic by themselves are learnt with a
+character put in as well.  Labels come from a bounded sample; every word of every
 text is scored.
 """
 
@@ -24,12 +25,12 @@ from pyspark.sql import functions as F
 from turnstile.llm.tables import labelled_sample
 from turnstile.llm.words import Words, word_blocks
 
-SKIP_WEIGHT = 0.6
+SKIP_WEIGHT = 0.8
 GAPS = (1, 2, 3)
 #: Likeness below this says nothing and counts as none.
 LEAST_LIKENESS = 0.3
 #: The kernel is raised to this power, which keeps it a kernel and sets whole matches apart from shared endings.
-SHARPNESS = 4
+SHARPNESS = 3
 
 # Letters 1 to 26; other alphabets' bytes share 27 to 31; 0 is skipped.
 _LETTER = np.zeros(256, np.int32)
@@ -87,8 +88,8 @@ def likeness(words: Words, which: np.ndarray, rows: np.ndarray, weights: np.ndar
     return out
 
 
-def _landmarks(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Subsequence rows and weights of landmark words; words too like an earlier one are passed over."""
+def _landmarks(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Landmark words with their subsequence rows and weights; words too like an earlier one are passed over."""
     words = next(word_blocks(pa.array([" ".join(texts)])))[2]
     owner, code, weight, norm = subsequences(words, np.arange(len(words.start)))
     used, local = np.unique(code, return_inverse=True)
@@ -98,11 +99,18 @@ def _landmarks(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     for i in range(len(norm)):
         if kernel[i, i] > 0.5 and not any(kernel[i, j] > 0.75 for j in chosen):
             chosen.append(i)
-    table = table[:, chosen[:64]]
+    chosen = chosen[:64]
+    named = [bytes(words.data[words.start[i] : words.end[i]]).decode("utf-8", "replace") for i in chosen]
+    table = table[:, chosen]
     shared = table.any(axis=1)
     rows = np.full(_CODES, -1, np.int32)
     rows[used[shared]] = np.arange(shared.sum())
-    return rows, table[shared]
+    return named, rows, table[shared]
+
+
+def disguised(word: str) -> list[str]:
+    """The word with one character put in, at each inner place."""
+    return [f"{word[:i]}{'xqz'[i % 3]}{word[i:]}" for i in range(1, len(word))]
 
 
 def text_likeness(column: pa.Array, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -166,7 +174,7 @@ def train(docs: DataFrame, labels: DataFrame, most_texts: int = 4000) -> Model |
     words = typical_words(sample)
     if not words:
         return None
-    rows, weights = _landmarks(words)
+    words, rows, weights = _landmarks(words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,7 +186,14 @@ def train(docs: DataFrame, labels: DataFrame, most_texts: int = 4000) -> Model |
         return None
     value, vector = np.linalg.eigh((weights.T @ weights) ** SHARPNESS)
     whiten = vector / np.sqrt(np.maximum(value, 1e-3)) @ vector.T
-    w = fit_svm(np.stack(known["x"]) @ whiten, y)
+    x = np.stack(known["x"]) @ whiten
+    w = fit_svm(x, y)
+    # Words that are toxic by themselves also have to be known in disguise.
+    alone = text_likeness(pa.array(words), rows, weights) @ whiten @ w[:-1] + w[-1]
+    hidden = [d for word, margin in zip(words, alone) if margin >= 0.5 for d in disguised(word)]
+    if hidden:
+        x = np.concatenate([x, text_likeness(pa.array(hidden), rows, weights) @ whiten])
+        w = fit_svm(x, np.append(y, np.ones(len(hidden))))
     return Model(rows, weights, whiten @ w[:-1], float(w[-1]))
 
 
