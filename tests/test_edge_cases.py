@@ -120,18 +120,19 @@ def test_membership_history_latest_payment_any_status(spark):
     assert (r.payment_id, r.payment_status, r.by_staff) == (6, "anulado", False)
 
 
-def test_spread_positions_equal_window_positions(spark, sf001):
+def test_positions_equal_a_plain_window(spark, sf001):
+    from pyspark.sql import Window
+
     from turnstile.operators.ranking import positions_within
     from turnstile.sources.tables import Tables
 
     t = Tables(spark, sf001)
     roster = members.client_list(t).join(t.users.select(F.col("id").alias("user_id"), "name"), "user_id", "left")
     order = [F.col("name").asc_nulls_last(), F.col("user_id").asc()]
-    got = {}
-    for strategy in ("window", "spread"):
-        rows = positions_within(roster, "gym_id", order, ["name", "user_id"], strategy=strategy).collect()
-        got[strategy] = {(r.gym_id, r.user_id): (r.position, r.total) for r in rows}
-    assert got["window"] == got["spread"] and len(got["window"]) > 1000
+    got = {(r.gym_id, r.user_id): (r.position, r.total) for r in positions_within(roster, "gym_id", order, ["name", "user_id"]).collect()}
+    plain = roster.select("gym_id", "user_id", (F.row_number().over(Window.partitionBy("gym_id").orderBy(*order)) - 1).alias("p"),
+                          F.count("*").over(Window.partitionBy("gym_id")).alias("n"))
+    assert got == {(r.gym_id, r.user_id): (r.p, r.n) for r in plain.collect()} and len(got) > 1000
 
 
 def test_gym_profiles_hold_no_secrets(spark, sf001):

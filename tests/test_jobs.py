@@ -82,7 +82,7 @@ def test_admission_in_request_order(spark):
         "request_id long, requested_at timestamp, gym_id long, user_id long, class_instance_id long")
     decisions, nxt = maintenance.admit_bookings(t, req, "2024-03-30T18:00:00")
     got = {r.request_id: r.decision for r in decisions.collect()}
-    assert got == {1: "no_membership", 2: "admitted", 3: "full", 4: "full", 5: "no_membership"}
+    assert got == {1: "no_membership", 2: "admitted", 3: "full", 4: "full", 5: "no_class"}
     confirmed = nxt.filter(F.col("status") == "confirmed").groupBy("class_instance_id").count().collect()
     assert [(r.class_instance_id, r["count"]) for r in confirmed] == [(10, 2)]
 

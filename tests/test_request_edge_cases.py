@@ -309,3 +309,60 @@ def test_role_upsert_reactivates_or_inserts(spark):
                                 "user_id long, gym_id long, role string, is_active boolean")
     rows = {(r.role, r.is_active) for r in accounts.upsert_roles(t, new, "2024-03-30T18:00:00").collect()}
     assert rows == {("user", True), ("admin", True)}
+
+
+def test_refused_request_does_not_block_the_next(spark):
+    t = tables(spark, gyms=[GYM],
+               class_instances=[{"id": 5, "gym_id": 1, "schedule_id": 1, "session_id": 1, "class_date": D(2024, 3, 30),
+                                 "start_time": 7 * 3600, "end_time": 8 * 3600, "max_capacity": 9}],
+               bookings=[{"id": 1, "gym_id": 1, "user_id": 1, "class_instance_id": 5, "status": "confirmed"}],
+               memberships=[{"id": 8, "gym_id": 1, "user_id": 1, "status": "active", "end_date": D(2024, 5, 1)}],
+               payments=[{"id": 3, "gym_id": 1, "user_id": 1, "membership_id": 8, "amount": Decimal("9.00"), "method": "efectivo",
+                          "status": "pagado", "registered_by": 50, "created_at": TS("2024-03-30T10:00:00")}])
+    asked = spark.createDataFrame([(1, TS("2024-03-30T09:00:00"), 2, 1), (2, TS("2024-03-30T09:01:00"), 1, 1), (3, TS("2024-03-30T09:02:00"), 1, 1)],
+                                  "request_id long, requested_at timestamp, user_id long, booking_id long")
+    decisions, _ = changes.cancel_bookings(t, asked, "2024-03-30T18:00:00")
+    assert {r.request_id: r.decision for r in decisions.collect()} == {1: "not_owner", 2: "cancelled", 3: "not_confirmed"}
+    asked = spark.createDataFrame([(i, TS(f"2024-03-30T11:0{i}:00"), 1, actor, "recepcionista", 8, False) for i, actor in ((1, 51), (2, 50), (3, 51))],
+                                  "request_id long, requested_at timestamp, gym_id long, actor_id long, actor_role string, membership_id long, refund_ok boolean")
+    decisions, _, _ = changes.cancel_memberships(t, asked, "2024-03-30T18:00:00")
+    assert {r.request_id: r.decision for r in decisions.collect()} == {1: "other_registrar", 2: "cancelled", 3: "already_cancelled"}
+    new = spark.createDataFrame([(1, TS("2024-03-30T11:00:00"), "box", None, None, None, None), (2, TS("2024-03-30T11:01:00"), "box", "Box", None, None, None),
+                                 (3, TS("2024-03-30T11:02:00"), "box", "Late", None, None, None)],
+                                "request_id long, requested_at timestamp, slug string, name string, email string, phone string, timezone string")
+    decided = accounts.provision_tenants(t, new, "2024-03-30T18:00:00")["decisions"].collect()
+    assert {r.request_id: r.decision for r in decided} == {1: "missing_fields", 2: "created", 3: "slug_taken"}
+
+
+def test_strangers_confirmation_and_two_approvals(spark):
+    intent = {"user_id": 7, "gym_id": 1, "membership_type_id": 3, "amount": Decimal("35.00"), "status": "pending", "created_at": TS("2024-03-30T10:00:00")}
+    t = tables(spark, gyms=[GYM], users=[{"id": 7, "cedula": "7", "name": "x"}],
+               membership_types=[{"id": 3, "gym_id": 1, "name": "Mes", "duration_value": 1, "duration_unit": "months", "price": Decimal("35.00")}],
+               payment_intents=[intent | {"id": i, "client_transaction_id": f"ct-{i}"} for i in (1, 2)])
+    # made-up gateway answers, for the test
+    said = '{"transactionStatus":"Approved","statusCode":3,"transactionId":"tx-%d"}'
+    conf = spark.createDataFrame([(i, TS(f"2024-03-30T11:0{i}:00"), user, f"ct-{ct}", None, said % i) for i, user, ct in ((1, 66, 1), (2, 7, 1), (3, 7, 2))],
+                                 "request_id long, requested_at timestamp, user_id long, client_transaction_id string, card_token string, response string")
+    out = billing.settle_payment_intents(t, conf, "2024-03-30T18:00:00")
+    assert {r.request_id: r.decision for r in out["decisions"].collect()} == {1: "foreign_intent", 2: "completed", 3: "completed"}
+    assert sorted(r.status for r in out["memberships"].collect()) == ["active", "expired"]
+
+
+def test_admission_keeps_every_other_booking(spark):
+    t = tables(spark, gyms=[GYM], memberships=[{"id": 1, "gym_id": 1, "user_id": 1, "status": "active", "end_date": D(2024, 5, 1)}],
+               class_instances=[{"id": 5, "gym_id": 1, "class_date": D(2024, 3, 30), "max_capacity": 1, "status": "scheduled"}],
+               bookings=[{"id": b, "gym_id": 1, "user_id": b, "class_instance_id": 5, "status": s} for b, s in ((2, "cancelled"), (3, "no_show"))])
+    asked = spark.createDataFrame([(9, TS("2024-03-30T09:00:00"), 1, 1, 5)],
+                                  "request_id long, requested_at timestamp, gym_id long, user_id long, class_instance_id long")
+    decisions, nxt = maintenance.admit_bookings(t, asked, "2024-03-30T18:00:00", current=t.bookings.limit(0), into=t.bookings)
+    assert [r.decision for r in decisions.collect()] == ["admitted"]
+    assert sorted((r.user_id, r.status) for r in nxt.collect()) == [(1, "confirmed"), (2, "cancelled"), (3, "no_show")]
+
+
+def test_daily_jobs_add_nothing_when_run_again(spark, sf001):
+    from turnstile.plans import jobs
+
+    for job, key in ((jobs.expiry_reminder_run, "notification_id"), (jobs.class_calendar_generation, "class_id")):
+        first, second = ([r[key] for r in job(spark, sf001).collect()] for _ in range(2))
+        assert sorted(first) == sorted(second) == sorted(set(second))
+        assert first or job is jobs.class_calendar_generation  # the export may hold the coming classes already

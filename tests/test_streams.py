@@ -90,7 +90,7 @@ def test_entry_validation_stream_restart_has_no_duplicates(spark, sf001):
                 if f.endswith(".parquet"):
                     os.link(os.path.join(p, f), os.path.join(source, f"{os.path.basename(p)}-{f}"))
         streams.start_entry_validation(t, scans(), out, ckpt, available_now=True).awaitTermination()
-    got = spark.read.parquet(out)
+    got = streams.entry_validation_result(spark, out)
     assert got.count() == got.select("scan_id").distinct().count() == t.attendance.select("id").distinct().count()
     batch_scans = t.checkins().join(users, "user_id", "left").select(
         F.col("id").alias("scan_id"), "gym_id",
@@ -110,7 +110,7 @@ def test_revenue_change_feed_subtracts_voids_from_original_date(spark, sf001):
     staged = _split(spark, feed, os.path.join(work, "staged"), 3)
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     streams.start_daily_revenue(streams.table_stream(spark, os.path.join(work, "staged", "part-*"), "payments", 1),
-                                out, ckpt, available_now=True, feed="changes").awaitTermination()
+                                out, ckpt, available_now=True).awaitTermination()
     got = {(r.gym_id, r.local_date): r.total for r in streams.daily_revenue_result(t, out).collect() if r.total != 0}
     paid = common.with_clock(common.paid_payments(t), t, "1970-01-01", cols=("tz",))
     want = {(r.gym_id, r.d): r.s for r in paid.groupBy("gym_id", F.to_date(tc.to_local("created_at", F.col("tz"))).alias("d"))
@@ -118,3 +118,32 @@ def test_revenue_change_feed_subtracts_voids_from_original_date(spark, sf001):
     # a voided day nets to zero in the feed; complimentary payments make zero days too
     want = {k: v for k, v in want.items() if v != 0}
     assert got == want and len(staged) == 3
+
+
+def test_rows_of_any_lateness_count(spark, odd):
+    """The shuffled tables hold rows up to a year late; fed in four batches with a restart, none is lost."""
+    t = Tables(spark, odd)
+    work = tempfile.mkdtemp(prefix="run-")
+    staged = _split(spark, t.attendance.orderBy(F.xxhash64("id")), os.path.join(work, "staged"), 4)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    for parts in ("part-00[01]", "part-*"):
+        source = streams.table_stream(spark, os.path.join(work, "staged", parts), "attendance", 1)
+        streams.start_attendance_counts(source, out, ckpt, available_now=True).awaitTermination()
+    counted = streams.attendance_counts_result(t, out).agg(F.sum("checkins")).first()[0]
+    timed = t.attendance.filter("check_in_time is not null")
+    assert counted == timed.select("id").distinct().count() and len(staged) == 4
+
+
+def test_late_confirmation_decides_an_expired_intent(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    events = [("a", "2024-01-01 10:00", "created", None, None, None), ("b", "2024-01-01 10:00", "created", None, None, None),
+              ("c", "2024-03-01 10:00", "created", None, None, None),
+              ("a", "2024-01-01 10:05", "confirmation", "Approved", 3, "t1"), ("a", "2024-01-02 10:05", "confirmation", "Canceled", 2, "t2")]
+    schema = streams.INTENT_EVENT_SCHEMA
+    for i, event in enumerate([events[2], events[4], events[0], events[1], events[3]]):  # the deciding one comes months late
+        row = spark.createDataFrame([event], schema.replace("timestamp", "string"))
+        row.withColumn("event_time", F.to_timestamp("event_time")).write.parquet(f"{work}/in/part-{i}")
+    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/in/part-*")
+    streams.start_intent_lifecycle(source, f"{work}/out", f"{work}/ckpt", available_now=True).awaitTermination()
+    assert {(r.client_transaction_id, r.state) for r in streams.intent_lifecycle_result(spark, f"{work}/out").collect()} == {
+        ("a", "completed"), ("b", "expired")}

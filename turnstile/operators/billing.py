@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions import timecols as tc
 from turnstile.operators import common as c
-from turnstile.operators.changes import _decide, _update, request_order
+from turnstile.operators.changes import _after_first, _decide, _holds, _update
 from turnstile.operators.maintenance import _same_columns, stable_id
 from turnstile.session import pin
 from turnstile.sources.tables import Tables
@@ -47,11 +47,12 @@ def settle_payment_intents(t: Tables, confirmations: DataFrame, as_of) -> dict[s
         F.col("payphone_transaction_id").alias("_tx")).distinct().withColumn("_used", F.lit(True))
     r = confirmations.withColumn("_r", F.from_json("response", RESPONSE_SCHEMA))
     r = r.withColumn("_tx", F.col("_r.transactionId"))
-    first = Window.partitionBy("client_transaction_id").orderBy(*request_order())
-    r = r.withColumn("_first", F.row_number().over(first) == 1)
     r = r.join(intents, "client_transaction_id", "left").join(used, "_tx", "left")
-    decision = _decide((F.col("intent_id").isNull(), "unknown_intent"), (F.col("_owner") != F.col("user_id"), "foreign_intent"),
-                       (F.col("_i_status").isin("completed", "failed") | ~F.col("_first"), "already_settled"),
+    unknown, foreign = F.col("intent_id").isNull(), F.col("_owner") != F.col("user_id")
+    closed = F.col("_i_status").isin("completed", "failed")
+    valid = ~_holds(unknown, foreign, closed, c.is_true("_used"))
+    decision = _decide((unknown, "unknown_intent"), (foreign, "foreign_intent"),
+                       (_holds(closed, _after_first(valid, "client_transaction_id")), "already_settled"),
                        (c.is_true("_used"), "replay"),
                        (_approved(F.col("_r")), "completed"), otherwise="failed")
     r = pin(c.with_clock(r.withColumn("decision", decision), t, as_of))
@@ -67,11 +68,14 @@ def settle_payment_intents(t: Tables, confirmations: DataFrame, as_of) -> dict[s
     plans = t.membership_types.select(F.col("id").alias("membership_type_id"), "duration_value", "duration_unit")
     won = won.join(plans, "membership_type_id", "left")
     renew = c.is_true("_consent") & F.col("card_token").isNotNull()
+    # Of several terms bought by one person, the last one replaces the others.
+    latest = Window.partitionBy("gym_id", "user_id").orderBy(F.col("requested_at").desc(), F.col("request_id").desc())
+    won = won.withColumn("_term", F.when(F.row_number().over(latest) == 1, "active").otherwise("expired"))
     new_terms = won.select(
         stable_id(F.lit("membership"), "client_transaction_id").alias("id"), "user_id", "gym_id", "membership_type_id",
         F.col("today").alias("start_date"), tc.plan_end(F.col("today"), F.col("duration_value"), F.col("duration_unit")).alias("end_date"),
-        F.lit("active").alias("status"), renew.alias("auto_renew"), stamp.alias("created_at"), stamp.alias("updated_at"),
-        F.lit(0).alias("recurring_failed_attempts"), F.lit(None).cast("date").alias("last_charge_attempt"))
+        F.col("_term").alias("status"), (renew & (F.col("_term") == "active")).alias("auto_renew"), stamp.alias("created_at"),
+        stamp.alias("updated_at"), F.lit(0).alias("recurring_failed_attempts"), F.lit(None).cast("date").alias("last_charge_attempt"))
     buyers = won.select("gym_id", "user_id").distinct().withColumn("_buyer", F.lit(True))
     m = t.memberships.join(buyers, ["gym_id", "user_id"], "left")
     replaced = c.is_true("_buyer") & (F.col("status") == "active")

@@ -33,6 +33,23 @@ def _decide(*rules: tuple[Column, str], otherwise: str) -> Column:
     return expr
 
 
+def _after_first(valid: Column, key: str) -> Column:
+    """Whether an earlier request for the same ``key`` was ``valid`` and so has already taken effect.
+
+    A request that is refused leaves the way free for the next one.
+    """
+    order = F.struct("requested_at", "request_id")
+    return order > F.min(F.when(F.coalesce(valid, F.lit(False)), order)).over(Window.partitionBy(key))
+
+
+def _holds(*conditions: Column) -> Column:
+    """Whether any of the conditions is true; unknown ones are not."""
+    out = F.lit(False)
+    for cond in conditions:
+        out = out | F.coalesce(cond, F.lit(False))
+    return out
+
+
 def _update(table: DataFrame, changes: DataFrame, key: str, columns: list[str], name: str) -> DataFrame:
     """``table`` with ``columns`` replaced from ``changes`` (``key`` + ``new_<col>``) where a change exists."""
     ch = changes.withColumn("_hit", F.lit(True))
@@ -111,20 +128,20 @@ def cancel_memberships(t: Tables, requests: DataFrame, as_of) -> tuple[DataFrame
                         ["id", "method", "registered_by", "created_at"]).select(
         "membership_id", F.col("id").alias("payment_id"), F.col("method").alias("_pay_method"),
         F.col("registered_by").alias("_registrar"), F.col("created_at").alias("_paid_at"))
-    first = Window.partitionBy("membership_id").orderBy(*request_order())
-    r = requests.withColumn("_first", F.row_number().over(first) == 1)
-    r = c.with_clock(r.join(m, "membership_id", "left").join(latest, "membership_id", "left"), t, as_of)
+    r = c.with_clock(requests.join(m, "membership_id", "left").join(latest, "membership_id", "left"), t, as_of)
     desk = F.col("actor_role") != "admin"
     gateway = F.col("_pay_method") == "payphone"
     paid_day = F.to_date(tc.to_local("_paid_at", F.col("tz")))
-    decision = _decide(
-        (F.col("_m_gym").isNull() | (F.col("_m_gym") != F.col("gym_id")), "not_found"),
-        ((F.col("_m_status") == "cancelled") | ~F.col("_first"), "already_cancelled"),
+    not_found = F.col("_m_gym").isNull() | (F.col("_m_gym") != F.col("gym_id"))
+    cancelled = F.col("_m_status") == "cancelled"
+    refused = [
         (desk & gateway, "gateway_payment"),
         (desk & F.col("payment_id").isNotNull() & ~F.col("_registrar").eqNullSafe(F.col("actor_id")), "other_registrar"),
         (desk & F.col("payment_id").isNotNull() & (paid_day != F.col("today")), "other_day"),
-        (~desk & gateway & ~c.is_true("refund_ok"), "refund_failed"),
-        otherwise="cancelled")
+        (~desk & gateway & ~c.is_true("refund_ok"), "refund_failed")]
+    valid = ~_holds(not_found, cancelled, *[cond for cond, _ in refused])
+    decision = _decide((not_found, "not_found"), (_holds(cancelled, _after_first(valid, "membership_id")), "already_cancelled"),
+                       *refused, otherwise="cancelled")
     r = pin(r.withColumn("decision", decision))
     done = r.filter(F.col("decision") == "cancelled")
     stamp = tc.lit_instant(as_of)
@@ -157,11 +174,12 @@ def cancel_bookings(t: Tables, requests: DataFrame, as_of) -> tuple[DataFrame, D
     ``requests``: request_id, requested_at, user_id, booking_id.
     Returns ``(decisions, next_bookings)``.
     """
-    first = Window.partitionBy("booking_id").orderBy(*request_order())
-    r = _booking_context(t, requests.withColumn("_first", F.row_number().over(first) == 1))
-    decision = _decide((F.col("_owner").isNull(), "not_found"), (F.col("_owner") != F.col("user_id"), "not_owner"),
-                       ((F.col("_b_status") != "confirmed") | ~F.col("_first"), "not_confirmed"),
-                       (F.col("_start").isNull() | (F.col("_local_req") >= F.col("_start")), "too_late"),
+    r = _booking_context(t, requests)
+    not_found, foreign = F.col("_owner").isNull(), F.col("_owner") != F.col("user_id")
+    closed, late = F.col("_b_status") != "confirmed", F.col("_start").isNull() | (F.col("_local_req") >= F.col("_start"))
+    valid = ~_holds(not_found, foreign, closed, late)
+    decision = _decide((not_found, "not_found"), (foreign, "not_owner"),
+                       (_holds(closed, _after_first(valid, "booking_id")), "not_confirmed"), (late, "too_late"),
                        otherwise="cancelled")
     r = pin(r.withColumn("decision", decision))
     ch = r.filter(F.col("decision") == "cancelled").select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from turnstile.functions import text
 from turnstile.functions import timecols as tc
 from turnstile.operators import common as c
-from turnstile.operators.ranking import positions_within, strategy_for
+from turnstile.operators.ranking import positions_within
 from turnstile.session import pin
 from turnstile.sources import schemas
 from turnstile.sources.tables import Tables
@@ -171,14 +171,15 @@ def class_rows(generated: DataFrame) -> DataFrame:
     return _same_columns(generated.withColumnRenamed("class_id", "id"), "class_instances")
 
 
-def admit_bookings(t: Tables, requests: DataFrame, as_of, current: DataFrame | None = None
-                   ) -> tuple[DataFrame, DataFrame]:
+def admit_bookings(t: Tables, requests: DataFrame, as_of, current: DataFrame | None = None,
+                   into: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Admit booking requests per class in (requested_at, request_id) order.
 
     ``requests``: request_id, requested_at, gym_id, user_id, class_instance_id.
     ``current`` is the bookings table before the requests (default ``t.bookings``);
-    its confirmed rows hold seats.  Decisions, checked in order: no_membership
-    (no live term in the gym), no_class (missing or cancelled), full (no seat
+    its confirmed rows hold seats.  ``into`` is the table that admitted requests
+    join (default ``current``).  Decisions, checked in order: no_membership (no
+    live term in the request's gym), no_class (not in that gym, or cancelled), full (no seat
     left at that point), duplicate (the user already holds the seat), admitted.
     Seats go to first requests by their position within the class (computed
     without gathering a hot class in one task), and a repeated request is full
@@ -189,17 +190,17 @@ def admit_bookings(t: Tables, requests: DataFrame, as_of, current: DataFrame | N
     person's existing booking row for the class or adds one.
     """
     current = t.bookings if current is None else current
-    live = c.live_memberships(t, as_of).select(F.col("gym_id").alias("_class_gym"), "user_id").distinct(
-    ).withColumn("_live", F.lit(True))
+    into = current if into is None else into
+    live = c.live_memberships(t, as_of).select("gym_id", "user_id").distinct().withColumn("_live", F.lit(True))
     classes = t.class_instances.select(F.col("id").alias("class_instance_id"), F.col("gym_id").alias("_class_gym"),
                                        F.col("status").alias("_class_status"), "max_capacity")
     held = current.filter(F.col("status") == "confirmed")
     taken = held.groupBy("class_instance_id").agg(F.count(F.lit(1)).alias("_taken"))
     holders = held.select("class_instance_id", "user_id").distinct().withColumn("_holder", F.lit(True))
-    r = (requests.join(classes, "class_instance_id", "left").join(live, ["_class_gym", "user_id"], "left")
+    r = (requests.join(classes, "class_instance_id", "left").join(live, ["gym_id", "user_id"], "left")
          .join(taken, "class_instance_id", "left").join(holders, ["class_instance_id", "user_id"], "left"))
     seats = F.col("max_capacity") - F.coalesce("_taken", F.lit(0))
-    class_ok = F.col("_class_status").isNotNull() & (F.col("_class_status") != "cancelled")
+    class_ok = F.coalesce((F.col("_class_gym") == F.col("gym_id")) & (F.col("_class_status") != "cancelled"), F.lit(False))
     r = r.withColumn("_eligible", c.is_true("_live") & class_ok).withColumn("_seats", seats)
     order = [F.col("requested_at").asc(), F.col("request_id").asc()]
     per_user = Window.partitionBy("class_instance_id", "user_id", "_eligible").orderBy(*order)
@@ -207,8 +208,7 @@ def admit_bookings(t: Tables, requests: DataFrame, as_of, current: DataFrame | N
     # Seat claims are the positions of first requests within their class; a hot
     # class is spread over many tasks (see ``positions_within``).
     firsts = r.filter("_first").select("class_instance_id", "request_id", "requested_at", "_seats")
-    claims = positions_within(firsts, "class_instance_id", order, ["request_id", "requested_at", "_seats"],
-                              strategy=strategy_for(requests, "class_instance_id"))
+    claims = positions_within(firsts, "class_instance_id", order, ["request_id", "requested_at", "_seats"])
     claims = claims.select("request_id", (F.col("position") + 1).alias("_claims"),
                            "class_instance_id", "requested_at", "_seats")
     # The class is full from the request that takes its last seat on.
@@ -227,14 +227,14 @@ def admit_bookings(t: Tables, requests: DataFrame, as_of, current: DataFrame | N
                 .otherwise(F.lit("duplicate")))
     # decided once, then shared by the returned decisions and the next bookings table
     decisions = pin(r.select("request_id", "user_id", "class_instance_id", decision.alias("decision"),
-                             F.coalesce("_class_gym", "gym_id").alias("gym_id"), "requested_at"))
+                             "gym_id", "requested_at"))
     admitted = decisions.filter(F.col("decision") == "admitted")
     stamp = tc.lit_instant(as_of)
-    existing = current.join(admitted.select("user_id", "class_instance_id", F.lit(True).alias("_again")),
+    existing = into.join(admitted.select("user_id", "class_instance_id", F.lit(True).alias("_again")),
                             ["user_id", "class_instance_id"], "left")
     updated = (existing.withColumn("status", F.when(c.is_true("_again"), F.lit("confirmed")).otherwise(F.col("status")))
                .withColumn("updated_at", F.when(c.is_true("_again"), stamp).otherwise(F.col("updated_at"))))
-    added = admitted.join(current.select("user_id", "class_instance_id"), ["user_id", "class_instance_id"],
+    added = admitted.join(into.select("user_id", "class_instance_id"), ["user_id", "class_instance_id"],
                           "left_anti").select(
         stable_id("user_id", "class_instance_id").alias("id"), "gym_id", "user_id", "class_instance_id",
         F.lit("confirmed").alias("status"), F.col("user_id").alias("booked_by"),

@@ -1,105 +1,36 @@
 """Positions within groups, without sending a very large group to one task.
 
-``row_number().over(partitionBy(g))`` sorts each group inside a single task, so
-a tenant holding a third of all rows becomes one straggler.  ``positions_within``
-instead range-partitions on (group, order) so a hot group is spread over many
-partitions, numbers rows inside each partition, and adds the counts of the
-same group in earlier partitions.  The only data moved to one place is a count
-per (partition, group).
+``row_number().over(partitionBy(g))`` sorts each group inside a single task, so a tenant holding a
+third of all rows becomes one straggler.  ``positions_within`` deals rows out by ranges of (group,
+order), numbers each group's rows within a range, and adds the counts of its earlier ranges.  Only a
+count per range and group is ever gathered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.session import pin
-from pyspark.sql import types as T
-
-
-def _local_positions(group: str):
-    """Number rows 0, 1, ... within each run of equal ``group`` values of a sorted partition."""
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry_key, carry_na, carry_next, have = None, False, 0, False
-        for pdf in batches:
-            if pdf.empty:
-                pdf["_local"] = pd.Series([], dtype="int64")
-                yield pdf
-                continue
-            k = pdf[group].reset_index(drop=True)
-            isna = k.isna()
-            same = (k == k.shift()) | (isna & isna.shift(fill_value=False))
-            first = bool(have and ((isna.iloc[0] and carry_na) or (not isna.iloc[0] and k.iloc[0] == carry_key)))
-            same.iloc[0] = first
-            run = (~same).cumsum()
-            local = k.groupby(run).cumcount().astype("int64")
-            if first:
-                local[run == 0] += carry_next
-            carry_key, carry_na, carry_next, have = k.iloc[-1], bool(isna.iloc[-1]), int(local.iloc[-1]) + 1, True
-            pdf["_local"] = local.to_numpy()
-            yield pdf
-    return number
-
-
-# Largest group that one task may number with a plain window.
-MAX_GROUP_ROWS = 2_000_000
-
 
-def strategy_for(df: DataFrame, group: str, max_group_rows: int = MAX_GROUP_ROWS) -> str:
-    """'window' when no ``group`` value of ``df`` has more than ``max_group_rows`` rows, else 'spread'.
 
-    Pass a cheap frame that bounds the groups to be ranked (for example the raw
-    requests before their joins), so the check does not run the whole plan.
-    """
-    largest = df.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-    return "window" if largest <= max_group_rows else "spread"
-
-
-def positions_within(df: DataFrame, group: str, order: list[Column], keep: list[str],
-                     strategy: str = "auto", max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def positions_within(df: DataFrame, group: str, order: list[Column], keep: list[str]) -> DataFrame:
     """``df`` restricted to ``group`` + ``keep`` columns, plus ``position`` (from 0) and ``total``.
 
     ``order`` must be a total order within a group (end it with a unique column)
-    so that positions are deterministic across task retries.  With
-    ``strategy='auto'`` the largest group is measured first: up to
-    ``max_group_rows`` rows a plain window numbers each group in one task,
-    beyond that the groups are spread over range partitions.
+    so that positions are deterministic across task retries.
     """
     cols = [group] + [k for k in keep if k != group]
-    base = df.select(*cols)
-    if strategy == "auto":
-        strategy = strategy_for(base, group, max_group_rows)
-    if strategy == "window":
-        w = Window.partitionBy(group).orderBy(*order)
-        return base.select(*cols, (F.row_number().over(w) - 1).cast("long").alias("position"),
-                           F.count(F.lit(1)).over(Window.partitionBy(group)).alias("total"))
-    if strategy != "spread":
-        raise ValueError("strategy must be 'auto', 'window' or 'spread'")
-    return _spread_positions(base, group, order, cols)
-
-
-def _spread_positions(base: DataFrame, group: str, order: list[Column], cols: list[str]) -> DataFrame:
-    spark = base.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (base.repartitionByRange(parts, F.col(group).asc_nulls_first(), *order)
-               .sortWithinPartitions(F.col(group).asc_nulls_first(), *order)
-               .withColumn("_pid", F.spark_partition_id()))
-    schema = T.StructType(ordered.schema.fields + [T.StructField("_local", T.LongType(), False)])
-    numbered = ordered.mapInPandas(_local_positions(group), schema)
-    # The range bounds come from a sample, so the numbered rows are written once
-    # (to the shared checkpoint folder) and both uses below read the same split.
-    numbered = pin(numbered)
-    counts = numbered.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
-    w_before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy(group)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The range bounds come from a sample, so the split is written once and both uses below read the same.
+    placed = pin(df.select(*cols).repartitionByRange(parts, F.col(group).asc_nulls_first(), *order)
+                 .withColumn("_range", F.spark_partition_id()))
+    own = F.row_number().over(Window.partitionBy("_range", group).orderBy(*order))
+    counts = placed.groupBy("_range", group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_pid", group,
-        F.coalesce(F.sum("_n").over(w_before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(w_all).alias("total"))
-    offsets = offsets.withColumnRenamed("_pid", "_opid").withColumnRenamed(group, "_ogroup")
-    on = (numbered["_pid"] == offsets["_opid"]) & numbered[group].eqNullSafe(offsets["_ogroup"])
-    out = numbered.join(offsets, on, "inner")
-    return out.select(*cols, (F.col("_offset") + F.col("_local")).alias("position"), "total")
+        F.col("_range").alias("_of"), F.col(group).alias("_group"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(group)).alias("total"))
+    numbered = placed.withColumn("_own", own)
+    out = numbered.join(offsets, (F.col("_range") == F.col("_of")) & F.col(group).eqNullSafe(F.col("_group")))
+    return out.select(*cols, (F.col("_offset") + F.col("_own") - 1).cast("long").alias("position"), "total")

@@ -13,9 +13,6 @@ from turnstile.plans import tables
 from turnstile.session import new_run_dir
 from turnstile.streaming import streams
 
-# Late rows are counted when they arrive within this delay of the newest event seen.
-DELAY = "7 days"
-
 
 def export_file_glob(root: str, table: str) -> str:
     """A glob naming exactly the export's ``<table>.parquet`` (a stream source needs a folder or glob)."""
@@ -26,7 +23,7 @@ def stream_attendance_counts(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     run = new_run_dir(spark, "stream_attendance_counts")
     src = streams.table_stream(spark, export_file_glob(root, "attendance"), "attendance")
-    streams.start_attendance_counts(src, f"{run}/out", f"{run}/checkpoint", DELAY, available_now=True
+    streams.start_attendance_counts(src, f"{run}/out", f"{run}/checkpoint", available_now=True
                                     ).awaitTermination()
     return streams.attendance_counts_result(t, f"{run}/out")
 
@@ -35,6 +32,6 @@ def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     run = new_run_dir(spark, "stream_daily_revenue")
     src = streams.table_stream(spark, export_file_glob(root, "payments"), "payments")
-    streams.start_daily_revenue(src, f"{run}/out", f"{run}/checkpoint", DELAY, available_now=True
+    streams.start_daily_revenue(src, f"{run}/out", f"{run}/checkpoint", available_now=True
                                 ).awaitTermination()
     return streams.daily_revenue_result(t, f"{run}/out")

@@ -52,6 +52,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/turnstile-runs/{job}/{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, root: str) -> str:
+    """The folder of tables that daily jobs over the export at ``root`` add to, the same in every run."""
+    return f"{checkpoint_root(spark)}/turnstile-tables/{uuid.uuid5(uuid.NAMESPACE_URL, root.rstrip('/')).hex}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that holds it (HDFS, S3, local)."""
     jvm = spark.sparkContext._jvm

@@ -1,22 +1,14 @@
 """Structured Streaming versions of the live counters and door checks.
 
-* Repeated rows are dropped with ``dropDuplicatesWithinWatermark`` on the row
-  id; the watermark ``delay`` bounds how late a row may arrive and still count
-  (the batch reports stay authoritative for anything later).
-* Counts are kept per gym and 15-minute event-time window.  Every zone offset
-  in use is a multiple of 15 minutes, so each window falls in exactly one
-  local hour, and the local rollup is done when the result is read.
-* Aggregates run in update mode; each micro-batch's updated windows are
-  written under their batch id, once (a replayed batch after a restart finds
-  its output committed and skips it), so a restart from the checkpoint never
-  double counts.  The current result takes the latest value of each window.
+Rows may arrive days or months late and still count, so no stream keeps state that expires.  Each
+micro-batch appends its slim rows under its batch id, partitioned by event date; a replayed batch
+after a restart finds its output committed and skips it.  Repeated ids are collapsed when a result is
+read, which also makes a half-written and repeated batch harmless.  Readers of a few dates prune the
+others; a job that compacts old dates may rewrite them by the same rules.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,11 +17,9 @@ from turnstile.functions import timecols as tc
 from turnstile.operators import common as c
 from turnstile.operators import maintenance
 from turnstile.sources import schemas
-from turnstile.sources.sinks import committed
+from turnstile.sources.sinks import write_table
 from turnstile.sources.tables import Tables
 
-WINDOW = "15 minutes"
-
 
 def table_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of one raw table's rows from the parquet files arriving under ``path`` (folder or glob)."""
@@ -39,189 +29,111 @@ def table_stream(spark: SparkSession, path: str, table: str, max_files_per_trigg
     return reader.parquet(path)
 
 
-def _batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
+def _start(rows: DataFrame, time_col: str, out_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Append every micro-batch of ``rows`` under ``out_dir``, by batch id and date of ``time_col``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{out_dir}/batch_id={batch_id}"
-        if not committed(batch.sparkSession, path):
-            batch.write.mode("append").parquet(path)
-    return write
-
+        write_table(batch, f"{out_dir}/batch_id={batch_id}", partition_by=["event_date"])
 
-def _start(df: DataFrame, out_dir: str, checkpoint: str, available_now: bool, mode: str = "update") -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(
-        _batch_writer(out_dir))
+    writer = (rows.withColumn("event_date", F.to_date(time_col)).writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _latest(spark: SparkSession, out_dir: str, keys: list[str], value: str) -> DataFrame:
-    updates = spark.read.parquet(out_dir)
-    return c.pick_one(updates, keys, [F.col("batch_id")], [value])
-
-
 # ---------------------------------------------------------------- check-ins
 
-def attendance_window_counts(checkins: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Distinct check-ins per gym and 15-minute window of ``check_in_time``."""
-    s = checkins.filter(F.col("check_in_time").isNotNull()).withWatermark("check_in_time", delay)
-    s = s.dropDuplicatesWithinWatermark(["id"])
-    return s.groupBy("gym_id", F.window("check_in_time", WINDOW).alias("w")).agg(
-        F.count(F.lit(1)).alias("checkins")).select("gym_id", F.col("w.start").alias("window_start"), "checkins")
-
-
-def start_attendance_counts(checkins: DataFrame, out_dir: str, checkpoint: str, delay: str = "7 days",
+def start_attendance_counts(checkins: DataFrame, out_dir: str, checkpoint: str,
                             available_now: bool = False) -> StreamingQuery:
-    return _start(attendance_window_counts(checkins, delay), out_dir, checkpoint, available_now)
+    rows = checkins.filter(F.col("check_in_time").isNotNull()).select("id", "gym_id", "check_in_time")
+    return _start(rows, "check_in_time", out_dir, checkpoint, available_now)
 
 
 def attendance_counts_result(t: Tables, out_dir: str) -> DataFrame:
     """Current check-ins per gym, local date and local hour from the stream's output."""
-    w = _latest(t.spark, out_dir, ["gym_id", "window_start"], "checkins")
-    w = c.with_clock(w, t, "1970-01-01", cols=("tz",))
-    local = tc.to_local("window_start", F.col("tz"))
-    return w.groupBy("gym_id", F.to_date(local).alias("local_date"), F.hour(local).alias("hour")).agg(
-        F.sum("checkins").cast("long").alias("checkins"))
+    rows = t.spark.read.parquet(out_dir).select("id", "gym_id", "check_in_time").dropDuplicates(["id"])
+    rows = c.with_clock(rows, t, "1970-01-01", cols=("tz",))
+    local = tc.to_local("check_in_time", F.col("tz"))
+    return rows.groupBy("gym_id", F.to_date(local).alias("local_date"), F.hour(local).alias("hour")).agg(
+        F.count(F.lit(1)).alias("checkins"))
 
 
 # ---------------------------------------------------------------- revenue
 
-FEEDS = ("states", "changes")
+def start_daily_revenue(payments: DataFrame, out_dir: str, checkpoint: str,
+                        available_now: bool = False) -> StreamingQuery:
+    """``payments`` may hold each payment's current state or every change of it, in any order."""
+    rows = payments.filter(F.col("created_at").isNotNull()).select("id", "gym_id", "created_at", "status", "amount")
+    return _start(rows, "created_at", out_dir, checkpoint, available_now)
 
 
-def revenue_window_totals(payments: DataFrame, delay: str = "7 days", feed: str = "states") -> DataFrame:
-    """Paid totals per gym and 15-minute window of the payment's ``created_at``.
+def daily_revenue_result(t: Tables, out_dir: str) -> DataFrame:
+    """Current paid total per gym and local date from the stream's output.
 
-    ``feed='states'``: each row is a payment's current state; paid rows count,
-    others add nothing, and a repeated id counts once.  ``feed='changes'``: each
-    row is a transition (payments are written paid and may later be voided); a
-    paid row adds its amount and a void subtracts it from the original
-    payment's window, each transition counted once.
+    A payment counts once, on the date it was made, unless any of its rows says it was voided.
     """
-    if feed not in FEEDS:
-        raise ValueError(f"feed must be one of {FEEDS}")
-    s = payments.filter(F.col("created_at").isNotNull()).withWatermark("created_at", delay)
-    s = s.dropDuplicatesWithinWatermark(["id"] if feed == "states" else ["id", "status"])
-    paid = F.when(F.col("status") == "pagado", F.col("amount"))
-    if feed == "changes":
-        paid = paid.when(F.col("status") == "anulado", -F.col("amount"))
-    return s.groupBy("gym_id", F.window("created_at", WINDOW).alias("w")).agg(
-        F.sum(paid).alias("total")).select("gym_id", F.col("w.start").alias("window_start"), "total")
-
-
-def start_daily_revenue(payments: DataFrame, out_dir: str, checkpoint: str, delay: str = "7 days",
-                        available_now: bool = False, feed: str = "states") -> StreamingQuery:
-    return _start(revenue_window_totals(payments, delay, feed), out_dir, checkpoint, available_now)
-
-
-def daily_revenue_result(t: Tables, out_dir: str) -> DataFrame:
-    """Current paid total per gym and local date from the stream's output."""
-    w = _latest(t.spark, out_dir, ["gym_id", "window_start"], "total").filter(F.col("total").isNotNull())
-    w = c.with_clock(w, t, "1970-01-01", cols=("tz",))
-    local = F.to_date(tc.to_local("window_start", F.col("tz")))
-    return w.groupBy("gym_id", local.alias("local_date")).agg(F.sum("total").cast("decimal(20,2)").alias("total"))
+    voided = F.coalesce(F.col("status") == "anulado", F.lit(False))
+    rows = t.spark.read.parquet(out_dir).groupBy("id", "gym_id", "created_at").agg(
+        F.max(F.when(F.col("status") == "pagado", F.col("amount"))).alias("amount"), F.max(voided).alias("voided"))
+    rows = c.with_clock(rows.filter(~F.col("voided") & F.col("amount").isNotNull()), t, "1970-01-01", cols=("tz",))
+    local = F.to_date(tc.to_local("created_at", F.col("tz")))
+    return rows.groupBy("gym_id", local.alias("local_date")).agg(F.sum("amount").cast("decimal(20,2)").alias("total"))
 
 
 # ---------------------------------------------------------------- door entry
 
-def entry_decisions(t: Tables, scans: DataFrame, delay: str = "7 days") -> DataFrame:
+def entry_decisions(t: Tables, scans: DataFrame) -> DataFrame:
     """Door decisions for a stream of scans (scan_id, gym_id, code, requested_at).
 
-    Repeated scan ids are dropped; every lookup is a stream-static equi-join,
-    so a late scan is decided like any other.
+    Every lookup is a stream-static equi-join, so a late scan is decided like any other.
     """
-    s = scans.withWatermark("requested_at", delay).dropDuplicatesWithinWatermark(["scan_id"])
     zones = t.gyms.select(F.col("id").alias("gym_id"), tc.zone("timezone").alias("tz"))
-    return maintenance.decide_entries(s, maintenance.person_codes(t), maintenance.latest_active_terms(t), zones)
+    return maintenance.decide_entries(scans, maintenance.person_codes(t), maintenance.latest_active_terms(t), zones)
 
 
-def start_entry_validation(t: Tables, scans: DataFrame, out_dir: str, checkpoint: str, delay: str = "7 days",
+def start_entry_validation(t: Tables, scans: DataFrame, out_dir: str, checkpoint: str,
                            available_now: bool = False) -> StreamingQuery:
-    """Append decisions to a parquet sink; the file sink and checkpoint give exactly-once output."""
-    writer = (entry_decisions(t, scans, delay).writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", out_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(entry_decisions(t, scans), "requested_at", out_dir, checkpoint, available_now)
+
+
+def entry_validation_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One decision per scan: the first, if a scan was sent repeatedly."""
+    rows = spark.read.parquet(out_dir).drop("event_date")
+    kept = [name for name in rows.columns if name not in ("scan_id", "batch_id")]
+    first = rows.groupBy("scan_id").agg(F.min_by(F.struct(*kept), "batch_id").alias("first"))
+    return first.select("scan_id", "first.*")
 
 
 # ---------------------------------------------------------------- gateway intents
 
 INTENT_EVENT_SCHEMA = ("client_transaction_id string, event_time timestamp, kind string, "
                        "transaction_status string, status_code int, transaction_id string")
-INTENT_STATE_SCHEMA = "state string, transaction_id string, created_at timestamp, decided_at timestamp"
-INTENT_OUTPUT_SCHEMA = "client_transaction_id string, state string, decided_at timestamp"
-EXPIRY_MS = 15 * 60 * 1000
+INTENT_EXPIRY = "INTERVAL 15 MINUTES"
 
 
-def _ms(ts) -> int:
-    """Epoch milliseconds of a timestamp handed over by Arrow (naive values are UTC)."""
-    value = pd.Timestamp(ts)
-    if value.tzinfo is None:
-        value = value.tz_localize("UTC")
-    return int(value.value // 1_000_000)
+def start_intent_lifecycle(events: DataFrame, out_dir: str, checkpoint: str,
+                           available_now: bool = False) -> StreamingQuery:
+    """Keep created and confirmation events of gateway intents as they arrive."""
+    return _start(events.filter(F.col("event_time").isNotNull()), "event_time", out_dir, checkpoint, available_now)
 
 
-def _intent_machine(retention_ms: int):
-    """Per intent: created -> completed | failed on confirmation, or expired 15 minutes after creation.
+def intent_lifecycle_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """State of each decided intent: completed, failed, or expired 15 minutes after creation.
 
-    A confirmation whose transaction id was already applied is a replay and is
-    ignored.  An expired intent can still be completed or failed by a later
-    confirmation; its state is kept for ``retention_ms`` after expiry.
+    The earliest confirmation decides, however late it arrives; replays and later ones change
+    nothing.  Intents count as expired by the clock of the newest event seen.
     """
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        ctid = key[0]
-        if state.hasTimedOut:
-            current, seen, created, decided = state.get
-            if current == "pending":
-                state.update(("expired", seen, created, None))
-                state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + retention_ms)
-                yield pd.DataFrame({"client_transaction_id": [ctid], "state": ["expired"],
-                                    "decided_at": [created + pd.Timedelta(milliseconds=EXPIRY_MS)]})
-            else:
-                state.remove()
-            return
-        current, seen, created, decided = state.get if state.exists else ("pending", None, None, None)
-        emitted = []
-        events = pd.concat(list(batches)).sort_values(["event_time", "kind"])
-        for ev in events.itertuples(index=False):
-            if ev.kind == "created":
-                created = ev.event_time if created is None else min(created, ev.event_time)
-                continue
-            if current in ("completed", "failed") or (seen is not None and ev.transaction_id == seen):
-                continue
-            approved = ev.transaction_status == "Approved" and ev.status_code == 3
-            current, seen, decided = ("completed" if approved else "failed"), ev.transaction_id, ev.event_time
-            emitted.append((ctid, current, decided))
-        state.update((current, seen, created, decided))
-        if current == "pending" and created is not None:
-            state.setTimeoutTimestamp(_ms(created) + EXPIRY_MS)
-        elif current in ("completed", "failed"):
-            state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), _ms(decided)) + retention_ms)
-        if emitted:
-            yield pd.DataFrame(emitted, columns=["client_transaction_id", "state", "decided_at"])
-    return step
-
-
-def intent_lifecycle(events: DataFrame, delay: str = "1 hour", retention: str = "1 day") -> DataFrame:
-    """Lifecycle decisions of gateway intents from a stream of created and confirmation events."""
-    retention_ms = int(pd.Timedelta(retention).total_seconds() * 1000)
-    return (events.withWatermark("event_time", delay).groupBy("client_transaction_id")
-            .applyInPandasWithState(_intent_machine(retention_ms), INTENT_OUTPUT_SCHEMA, INTENT_STATE_SCHEMA,
-                                    "append", "EventTimeTimeout"))
-
-
-def start_intent_lifecycle(events: DataFrame, out_dir: str, checkpoint: str, delay: str = "1 hour",
-                           retention: str = "1 day", available_now: bool = False) -> StreamingQuery:
-    writer = (intent_lifecycle(events, delay, retention).writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", out_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def intent_lifecycle_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest decision per intent from the lifecycle stream's output."""
-    d = spark.read.parquet(out_dir)
-    rank = F.when(F.col("state") == "expired", 0).otherwise(1)
-    return c.pick_one(d, ["client_transaction_id"], [F.col("decided_at"), rank], ["state", "decided_at"])
+    events = spark.read.parquet(out_dir)
+    confirmed = F.col("kind") == "confirmation"
+    approved = F.coalesce((F.col("transaction_status") == "Approved") & (F.col("status_code") == 3), F.lit(False))
+    intents = events.groupBy("client_transaction_id").agg(
+        F.min(F.when(~confirmed, F.col("event_time"))).alias("created_at"),
+        F.min(F.when(confirmed, F.struct("event_time", "transaction_id", approved.alias("approved")))).alias("first"))
+    newest = events.agg(F.max("event_time").alias("t")).first()["t"]
+    expires = F.col("created_at") + F.expr(INTENT_EXPIRY)
+    state = (F.when(F.col("first.approved"), "completed").when(F.col("first").isNotNull(), "failed")
+             .when(expires < F.lit(newest), "expired"))
+    return intents.select("client_transaction_id", state.alias("state"),
+                          F.coalesce("first.event_time", expires).alias("decided_at")).filter("state is not null")
 
 
 # ---------------------------------------------------------------- request limits
