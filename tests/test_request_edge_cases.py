@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.tiny import tables
 from turnstile.operators import accounts, billing, changes, maintenance, tenants
+from turnstile.sources import schemas
+from turnstile.sources.tables import Tables
 
 D = dt.date
 
@@ -78,6 +80,26 @@ def test_third_declined_renewal_stops_auto_renew(spark):
     assert out["users"].first().lost_recurring_discount is True
 
 
+def test_replayed_renewal_outcome_posts_nothing(spark):
+    t = tables(spark, gyms=[GYM], users=[{"id": 7, "cedula": "7", "name": "x"}],
+               membership_types=[{"id": 3, "gym_id": 1, "name": "Mes", "duration_value": 1, "duration_unit": "months",
+                                  "price": Decimal("35.00")}],
+               memberships=[{"id": i, "user_id": 7, "gym_id": 1, "membership_type_id": 3, "start_date": D(2024, 2, 1),
+                             "end_date": D(2024, 3, 1), "status": "active", "auto_renew": True} for i in (4, 5)])
+    # made-up gateway answers, for the test
+    yes, no = '{"status":"Approved","statusCode":3,"transactionId":"tx-1"}', '{"status":"Declined","statusCode":2}'
+    outcomes = spark.createDataFrame([(4, no), (4, yes), (5, no)], "membership_id long, response string")
+    first = billing.apply_renewal_outcomes(t, outcomes, "2024-03-02T13:00:00")
+    assert sorted((r.membership_id, r.decision) for r in first["decisions"].collect()) == [
+        (4, "renewed"), (4, "repeated"), (5, "declined")]
+    assert first["payments"].count() == 1 and first["memberships"].count() == 3
+    after = Tables(spark, "/nonexistent", {**{n: t[n] for n in schemas.RAW_TABLES}, "memberships": first["memberships"]})
+    again = billing.apply_renewal_outcomes(after, outcomes, "2024-03-02T15:00:00")
+    assert {r.decision for r in again["decisions"].collect()} == {"not_due"}
+    assert again["payments"].count() == 0
+    assert sorted(again["memberships"].collect()) == sorted(first["memberships"].collect())
+
+
 def test_tenant_payments_fold_with_overflow(spark):
     t = tables(spark, gyms=[{**GYM, "saas_next_payment": D(2023, 1, 31)}])
     pays = spark.createDataFrame([(1, TS("2023-01-20T00:00:00"), 1, Decimal("10")), (1, TS("2023-02-20T00:00:00"), 1, Decimal("10"))],
@@ -119,6 +141,19 @@ def test_enrolment_quota_in_request_order(spark):
     assert roles_next[(2, "user")] is False and len(roles_next) == 5
 
 
+def test_new_person_sent_twice_enrols_once(spark):
+    t = tables(spark, gyms=[{**GYM, "saas_max_users": 2}, {**GYM, "id": 2, "slug": "b"}])
+    req = spark.createDataFrame(
+        [(i, TS(f"2024-03-30T10:0{i}:00"), gym, "recepcionista", "create", None, ced, "Ana", None, None, "user")
+         for i, gym, ced in ((1, 1, "900"), (2, 1, "900"), (3, 2, "900"), (4, 1, "901"), (5, 1, "902"), (6, 1, "902"))],
+        "request_id long, requested_at timestamp, gym_id long, actor_role string, kind string, user_id long, "
+        "cedula string, name string, email string, phone string, role string")
+    out = accounts.enroll_members(t, req, "2024-03-30T18:00:00")
+    assert {r.request_id: r.decision for r in out["decisions"].collect()} == {
+        1: "applied", 2: "duplicate_cedula", 3: "applied", 4: "applied", 5: "over_limit", 6: "over_limit"}
+    assert sorted(r.cedula for r in out["users"].collect()) == ["900", "901"]
+
+
 def test_front_desk_cancellation_rules(spark):
     roles = [{"id": 1, "user_id": 50, "gym_id": 1, "role": "recepcionista", "is_active": True}]
     ms = [{"id": m, "user_id": m, "gym_id": 1, "membership_type_id": 3, "start_date": D(2024, 3, 1),
@@ -277,7 +312,11 @@ def test_tenant_provisioning_and_plan_assignment(spark):
     assign = spark.createDataFrame([(1, TS("2024-03-30T10:00:00"), 1, 7, Decimal("30.00"), 40, D(2024, 1, 31))],
                                    "request_id long, requested_at timestamp, gym_id long, saas_plan_id long, "
                                    "price decimal(10,2), max_users int, start_date date")
-    g = accounts.assign_tenant_plans(t, assign, "2024-03-30T18:00:00")["gyms"].first()
+    assign = assign.unionByName(assign.withColumn("request_id", F.lit(2).cast("long")).withColumn("gym_id", F.lit(99).cast("long")))
+    out = accounts.assign_tenant_plans(t, assign, "2024-03-30T18:00:00")
+    assert {r.request_id: r.decision for r in out["decisions"].collect()} == {1: "assigned", 2: "unknown_gym"}
+    g = out["gyms"].first()
+    assert g.updated_at is not None
     assert (g.saas_status, g.saas_next_payment, g.saas_max_users) == ("active", D(2024, 3, 2), 40)
 
 

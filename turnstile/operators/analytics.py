@@ -62,55 +62,68 @@ def retention_cohorts(t: Tables, horizon: int = 12) -> DataFrame:
                       F.coalesce("retained", F.lit(0)).cast("long").alias("retained"))
 
 
-def _recent_checkins_at_term_end(t: Tables, terms: DataFrame, days: int = 30) -> DataFrame:
-    """Check-ins in the ``days`` days up to each term's end, by a sweep over each member's timeline.
+COUNTED = ["visits", "bookings", "no_shows", "payments"]
 
-    Check-in days and term markers are merged into one timeline per member; a
-    running count read after the end date and after the day the window opens
-    gives the number in between without pairing every check-in with every term.
+
+def _activity(t: Tables) -> DataFrame:
+    """Check-ins, booked classes, no-shows and payments per member and local day."""
+    def part(df, day, **counts):
+        return df.select("gym_id", "user_id", day.alias("d"),
+                         *[counts.get(x, F.lit(0)).cast("long").alias(x) for x in COUNTED])
+
+    one = F.lit(1)
+    days = t.class_instances.select(F.col("id").alias("class_instance_id"), "class_date")
+    booked = t.bookings.join(days, "class_instance_id", "inner")
+    paid = c.with_clock(c.paid_payments(t), t, "1970-01-01", cols=("tz",))
+    every = (part(c.local_checkins(t), F.col("local_date"), visits=one)
+             .unionByName(part(booked, F.col("class_date"), bookings=one, no_shows=c.is_true(F.col("status") == "no_show")))
+             .unionByName(part(paid, F.to_date(tc.to_local("created_at", F.col("tz"))), payments=one)))
+    return every.filter(F.col("d").isNotNull()).groupBy("gym_id", "user_id", "d").agg(*[F.sum(x).alias(x) for x in COUNTED])
+
+
+def _activity_by_term(t: Tables, terms: DataFrame, days: int = 30) -> DataFrame:
+    """Each member's activity up to the term's ``scored_on``; check-ins only of the last ``days`` days.
+
+    Activity and term markers are merged into one timeline per member; running
+    counts read at a term's two markers avoid pairing every event with every term.
     """
     keys = ["gym_id", "user_id"]
-    visits = c.local_checkins(t, dedupe=True).groupBy(*keys, F.col("local_date").alias("d")).agg(
-        F.count(F.lit(1)).alias("_n"))
-    visits = visits.select(*keys, "d", "_n", F.lit(None).cast("long").alias("_term"), F.lit(0).alias("_side"))
-    ends = terms.select(*keys, F.col("end_date").alias("d"), F.lit(0).cast("long").alias("_n"),
-                        F.col("id").alias("_term"), F.lit(1).alias("_side"))
-    starts = terms.select(*keys, F.date_sub("end_date", days).alias("d"), F.lit(0).cast("long").alias("_n"),
-                          F.col("id").alias("_term"), F.lit(2).alias("_side"))
-    line = visits.unionByName(ends).unionByName(starts)
+    marker = F.inline(F.array(F.struct(F.col("scored_on").alias("d"), F.lit(1).alias("_side")),
+                              F.struct(F.date_sub("scored_on", days).alias("d"), F.lit(2).alias("_side"))))
+    marks = terms.select(*keys, F.col("id").alias("_term"), marker)
+    line = _activity(t).withColumn("_side", F.lit(0)).unionByName(marks, allowMissingColumns=True)
     run = Window.partitionBy(*keys).orderBy("d", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    line = line.withColumn("_cum", F.sum("_n").over(run)).filter(F.col("_term").isNotNull())
-    return line.groupBy(F.col("_term").alias("id")).agg(
-        (F.sum(F.when(F.col("_side") == 1, F.col("_cum"))) - F.sum(F.when(F.col("_side") == 2, F.col("_cum"))))
-        .alias("recent_checkins"))
+    line = line.select("_term", "_side", *[F.coalesce(F.sum(x).over(run), F.lit(0)).alias(x) for x in COUNTED])
+    at_end = {x: F.max(F.when(F.col("_side") == 1, F.col(x))) for x in COUNTED}
+    before = F.max(F.when(F.col("_side") == 2, F.col("visits")))
+    return line.filter(F.col("_term").isNotNull()).groupBy(F.col("_term").alias("id")).agg(
+        (at_end["visits"] - before).alias("recent_checkins"), *[at_end[x].alias(x) for x in COUNTED[1:]])
 
 
-FEATURES = ["term_days", "price", "prior_terms", "recent_checkins", "no_shows", "bookings", "auto_renew_flag",
-            "paid_payments"]
+FEATURES = ["term_days", "price", "prior_terms", "recent_checkins", "no_shows", "bookings", "payments"]
+LEAD_DAYS = 7  # terms are measured this long before they end
 
 
-def term_features(t: Tables) -> DataFrame:
-    """One row per active or expired term with activity and history features."""
-    m = t.memberships.filter(F.col("status").isin(TERM_STATES))
-    keys = ["gym_id", "user_id"]
-    prior = Window.partitionBy(*keys).orderBy("start_date", "id")
+def term_features(t: Tables, as_of) -> DataFrame:
+    """One row per active or expired term with its member's history as known on ``scored_on``.
+
+    That day is a week before the term ends (its first day, if shorter), or the
+    last whole day before ``as_of`` where that is earlier, so past terms are
+    learnt from what was known while they ran.  Whether a term renews by itself
+    is left out: an ended term no longer shows what was set.
+    """
+    m = c.with_clock(t.memberships.filter(F.col("status").isin(TERM_STATES)), t, as_of)
+    near_end = F.greatest(F.col("start_date"), F.date_sub("end_date", LEAD_DAYS))
+    m = m.withColumn("scored_on", F.least(near_end, F.date_sub("today", 1)))
+    prior = Window.partitionBy("gym_id", "user_id").orderBy("start_date", "id")
     m = m.withColumn("prior_terms", (F.row_number().over(prior) - 1).cast("double"))
     plans = t.membership_types.select(F.col("id").alias("membership_type_id"), F.col("price").cast("double").alias("price"))
-    m = m.join(plans, "membership_type_id", "left")
-    recent = _recent_checkins_at_term_end(t, m)
-    pays = (c.paid_payments(t).filter(F.col("membership_id").isNotNull())
-            .groupBy(F.col("membership_id").alias("id")).agg(F.count(F.lit(1)).cast("double").alias("paid_payments")))
-    marked = t.bookings.groupBy(*keys).agg(F.count_if(F.col("status") == "no_show").cast("double").alias("no_shows"),
-                                           F.count(F.lit(1)).cast("double").alias("bookings"))
-    f = m.join(recent, "id", "left").join(pays, "id", "left").join(marked, keys, "left")
+    f = m.join(plans, "membership_type_id", "left").join(_activity_by_term(t, m), "id", "left")
     return f.select(
-        "id", *keys, "start_date", "end_date", "status",
+        "id", "gym_id", "user_id", "start_date", "end_date", "status", "scored_on", "prior_terms",
         F.datediff("end_date", "start_date").cast("double").alias("term_days"),
-        F.coalesce("price", F.lit(0.0)).alias("price"), "prior_terms",
-        F.coalesce(F.col("recent_checkins").cast("double"), F.lit(0.0)).alias("recent_checkins"),
-        F.coalesce("no_shows", F.lit(0.0)).alias("no_shows"), F.coalesce("bookings", F.lit(0.0)).alias("bookings"),
-        c.is_true("auto_renew").cast("double").alias("auto_renew_flag"),
-        F.coalesce("paid_payments", F.lit(0.0)).alias("paid_payments"))
+        *[F.coalesce(F.col(x).cast("double"), F.lit(0.0)).alias(x)
+          for x in ("price", "recent_checkins", "no_shows", "bookings", "payments")])
 
 
 def renewal_labels(t: Tables, as_of, grace_days: int = 30) -> DataFrame:
@@ -137,7 +150,7 @@ def churn_risk_scores(t: Tables, as_of, seed: int = 7) -> tuple[DataFrame, dict]
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = pin(term_features(t))
+    feats = pin(term_features(t, as_of))
     labelled = feats.join(renewal_labels(t, as_of), "id", "inner")
     train, held_out = labelled.randomSplit([0.8, 0.2], seed=seed)
     pipeline = Pipeline(stages=[

@@ -92,7 +92,8 @@ def settle_payment_intents(t: Tables, confirmations: DataFrame, as_of) -> dict[s
         F.max_by(F.struct("card_token", "_renew"), "requested_at").alias("_c"))
     u = t.users.join(card, F.col("id") == card["user_id"], "left").drop(card["user_id"])
     hit = F.col("_c").isNotNull()
-    u = (u.withColumn("payphone_token", F.when(hit, F.coalesce("_c.card_token", "payphone_token")).otherwise(F.col("payphone_token")))
+    u = (u.withColumn("updated_at", F.when(hit, stamp).otherwise(F.col("updated_at")))
+         .withColumn("payphone_token", F.when(hit, F.coalesce("_c.card_token", "payphone_token")).otherwise(F.col("payphone_token")))
          .withColumn("payphone_token_date", F.when(hit & F.col("_c.card_token").isNotNull(), stamp).otherwise(F.col("payphone_token_date")))
          .withColumn("lost_recurring_discount", F.when(hit & F.col("_c._renew"), F.lit(False)).otherwise(F.col("lost_recurring_discount"))))
     notes = _notes(won, "client_transaction_id", "settled", "Pago aprobado",
@@ -109,13 +110,22 @@ def apply_renewal_outcomes(t: Tables, outcomes: DataFrame, as_of) -> dict[str, D
     starts today with a gateway payment at list price.  Declined: one more
     failure and today's attempt date; the third failure turns auto-renew off and
     forfeits the member's recurring discount.  Both notify.  A NULL response
-    (request error) changes nothing.
+    (request error) changes nothing.  Nor does an outcome for a term that is not
+    active, not set to renew or already tried today (``not_due``), so outcomes
+    can be replayed; of several for one term, an approval counts first and the
+    others are ``repeated``.
     """
     m = t.memberships.select(F.col("id").alias("membership_id"), "user_id", "gym_id", "membership_type_id",
-                             "recurring_failed_attempts")
+                             "recurring_failed_attempts", "last_charge_attempt",
+                             ((F.col("status") == "active") & c.is_true("auto_renew")).alias("_renews"))
     o = outcomes.join(m, "membership_id", "inner").withColumn("_r", F.from_json("response", RESPONSE_SCHEMA))
     o = c.with_clock(o, t, as_of)
-    decision = _decide((F.col("response").isNull(), "error"), (_approved(F.col("_r")), "renewed"), otherwise="declined")
+    tried = F.coalesce(F.col("last_charge_attempt") == F.col("today"), F.lit(False))
+    approved_first = Window.partitionBy("membership_id").orderBy(
+        c.is_true(_approved(F.col("_r"))).desc(), F.col("response").asc_nulls_last())
+    o = o.withColumn("_nth", F.row_number().over(approved_first))
+    decision = _decide((F.col("response").isNull(), "error"), (~c.is_true("_renews") | tried, "not_due"),
+                       (F.col("_nth") > 1, "repeated"), (_approved(F.col("_r")), "renewed"), otherwise="declined")
     o = pin(o.withColumn("decision", decision).withColumn(
         "_fails", F.coalesce("recurring_failed_attempts", F.lit(0)) + F.when(F.col("decision") == "declined", 1).otherwise(0)))
     stamp = tc.lit_instant(as_of)
@@ -150,6 +160,7 @@ def apply_renewal_outcomes(t: Tables, outcomes: DataFrame, as_of) -> dict[str, D
     lost = declined.filter(F.col("_fails") >= 3).select("user_id").distinct().withColumn("_lost", F.lit(True))
     u = t.users.join(lost, F.col("id") == lost["user_id"], "left").drop(lost["user_id"])
     u = u.withColumn("lost_recurring_discount", F.when(c.is_true("_lost"), F.lit(True)).otherwise(F.col("lost_recurring_discount")))
+    u = u.withColumn("updated_at", F.when(c.is_true("_lost"), stamp).otherwise(F.col("updated_at")))
     notes = _notes(renewed, "membership_id", "renewed", "Membresía renovada",
                    F.lit("Tu membresía se renovó automáticamente."), as_of).unionByName(
         _notes(declined, "membership_id", "declined", "Pago rechazado",
@@ -191,8 +202,9 @@ def apply_autopay_changes(t: Tables, requests: DataFrame, as_of) -> dict[str, Da
          .withColumn("consent_signature_url", F.when(consent, F.col("signature_url")).otherwise(F.col("consent_signature_url")))
          .withColumn("payphone_token", F.when(revoke, F.lit(None)).otherwise(F.col("payphone_token")))
          .withColumn("payphone_token_date", F.when(revoke, F.lit(None)).otherwise(F.col("payphone_token_date"))))
-    off = ok.filter(F.col("kind").isin("revoke", "stop_renewal")).select("gym_id", "user_id").distinct().withColumn("_off", F.lit(True))
     stamp = tc.lit_instant(as_of)
+    u = u.withColumn("updated_at", F.when(F.col("kind").isNotNull(), stamp).otherwise(F.col("updated_at")))
+    off = ok.filter(F.col("kind").isin("revoke", "stop_renewal")).select("gym_id", "user_id").distinct().withColumn("_off", F.lit(True))
     m = t.memberships.join(off, ["gym_id", "user_id"], "left")
     hit = c.is_true("_off") & (F.col("status") == "active") & c.is_true("auto_renew")
     m = m.withColumn("auto_renew", F.when(hit, F.lit(False)).otherwise(F.col("auto_renew"))).withColumn(

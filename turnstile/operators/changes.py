@@ -33,7 +33,7 @@ def _decide(*rules: tuple[Column, str], otherwise: str) -> Column:
     return expr
 
 
-def _after_first(valid: Column, key: str) -> Column:
+def _after_first(valid: Column, key: str | list[str]) -> Column:
     """Whether an earlier request for the same ``key`` was ``valid`` and so has already taken effect.
 
     A request that is refused leaves the way free for the next one.

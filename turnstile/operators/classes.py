@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +29,23 @@ def _classes_on(t: Tables, class_date=None) -> DataFrame:
     return ci
 
 
+def dated_near(as_of, back: int = 0) -> object:
+    """Classes that can be dated today, or up to ``back`` days before, in any zone: a bound for the scan."""
+    day = tc.utc_date(as_of)
+    return F.col("class_date").between(F.lit(day - dt.timedelta(days=back + 1)), F.lit(day + dt.timedelta(days=1)))
+
+
+def _bookings_of(bookings: DataFrame, classes: DataFrame) -> DataFrame:
+    """Bookings of the given classes only, so that the rest is dropped before any grouping."""
+    return bookings.join(classes.select(F.col("id").alias("class_instance_id")), "class_instance_id", "left_semi")
+
+
 def class_occupancy(t: Tables, class_date=None) -> DataFrame:
     """Every class of a date (all dates when None) with session, coach, capacity and counts."""
     ci = _classes_on(t, class_date)
     sessions = t.sessions.select(F.col("id").alias("session_id"), F.col("name").alias("session_name"))
-    counts = booking_counts(t.bookings).withColumnRenamed("class_instance_id", "id")
+    bookings = t.bookings if class_date is None else _bookings_of(t.bookings, ci)
+    counts = booking_counts(bookings).withColumnRenamed("class_instance_id", "id")
     out = ci.join(sessions, "session_id", "left").join(counts, "id", "left")
     zero = F.lit(0).cast("long")
     return out.select(
@@ -42,9 +56,9 @@ def class_occupancy(t: Tables, class_date=None) -> DataFrame:
 
 def instructor_day_load(t: Tables, as_of) -> DataFrame:
     """Per coach: today's classes of any status and the confirmed bookings on them."""
-    ci = c.with_clock(t.class_instances.filter(F.col("instructor_id").isNotNull()), t, as_of)
+    ci = c.with_clock(t.class_instances.filter(F.col("instructor_id").isNotNull() & dated_near(as_of)), t, as_of)
     today = ci.filter(F.col("class_date") == F.col("today")).select("id", "instructor_id")
-    confirmed = (t.bookings.filter(F.col("status") == "confirmed")
+    confirmed = (_bookings_of(t.bookings.filter(F.col("status") == "confirmed"), today)
                  .groupBy(F.col("class_instance_id").alias("id")).agg(F.count(F.lit(1)).alias("_b")))
     per_class = today.join(confirmed, "id", "left")
     return per_class.groupBy("instructor_id").agg(
@@ -97,7 +111,9 @@ def _booked_classes(t: Tables) -> DataFrame:
 
 def upcoming_classes(t: Tables, as_of, n: int = 5) -> DataFrame:
     """Each member's next ``n`` confirmed bookings dated today or later."""
-    b = c.with_clock(_booked_classes(t).filter(F.col("status") == "confirmed"), t, as_of)
+    earliest = F.lit(tc.utc_date(as_of) - dt.timedelta(days=1))  # of today in any zone; reaches the scan
+    b = _booked_classes(t).filter((F.col("status") == "confirmed") & (F.col("class_date") >= earliest))
+    b = c.with_clock(b, t, as_of)
     b = b.filter(F.col("class_date") >= F.col("today"))
     top = c.top_n(b, ["gym_id", "user_id"],
                   [F.col("class_date").asc(), F.col("start_time").asc(), F.col("id").asc()], n)
@@ -133,20 +149,21 @@ def bookable_classes(t: Tables, as_of, requests: DataFrame) -> DataFrame:
         t.gyms.select(F.col("id").alias("gym_id"), "booking_advance_days"), "gym_id", "inner")
     days = F.coalesce(F.when(F.col("booking_advance_days") != 0, F.col("booking_advance_days")), F.lit(7))
     g = g.select("gym_id", "today", "local_now", F.date_add("today", days).alias("_last"))
-    ci = t.class_instances.filter(F.col("status") == "scheduled").join(g, "gym_id", "inner")
+    earliest = F.lit(tc.utc_date(as_of) - dt.timedelta(days=1))
+    ci = t.class_instances.filter((F.col("status") == "scheduled") & (F.col("class_date") >= earliest)).join(g, "gym_id", "inner")
     ci = ci.filter(F.col("class_date").between(F.col("today"), F.col("_last"))
                    & (class_start_local() > F.col("local_now")))
-    confirmed = t.bookings.filter(F.col("status") == "confirmed")
+    confirmed = _bookings_of(t.bookings.filter(F.col("status") == "confirmed"), ci)
     counts = confirmed.groupBy(F.col("class_instance_id").alias("id")).agg(
         F.count(F.lit(1)).alias("booked_count"))
     ci = ci.join(counts, "id", "left").select(
         F.col("id").alias("class_instance_id"), "gym_id",
         F.coalesce("booked_count", F.lit(0)).cast("long").alias("booked_count"))
-    pairs = requests.select("gym_id", "user_id").distinct().join(ci, "gym_id", "inner")
     mine = confirmed.select("user_id", "class_instance_id").distinct().withColumn("is_booked", F.lit(True))
     live = c.live_memberships(t, as_of).select("gym_id", "user_id").distinct().withColumn(
         "has_membership", F.lit(True))
-    out = pairs.join(mine, ["user_id", "class_instance_id"], "left").join(live, ["gym_id", "user_id"], "left")
+    members = requests.select("gym_id", "user_id").distinct().join(live, ["gym_id", "user_id"], "left")
+    out = members.join(ci, "gym_id", "inner").join(mine, ["user_id", "class_instance_id"], "left")
     return out.select("user_id", "class_instance_id", "gym_id", "booked_count",
                       c.is_true("is_booked").alias("is_booked"), c.is_true("has_membership").alias("has_membership"))
 
@@ -187,9 +204,10 @@ def class_fill_rates(t: Tables, as_of, days: int = 90) -> DataFrame:
     Classes dated in [today - days, today) in the gym's zone that were not
     cancelled count; a seat is taken by a confirmed or attended booking.
     """
-    ci = c.with_clock(t.class_instances.filter(~F.coalesce(F.col("status") == "cancelled", F.lit(False))), t, as_of)
+    held = ~F.coalesce(F.col("status") == "cancelled", F.lit(False))
+    ci = c.with_clock(t.class_instances.filter(held & dated_near(as_of, back=days)), t, as_of)
     ci = ci.filter((F.col("class_date") >= F.date_sub("today", days)) & (F.col("class_date") < F.col("today")))
-    taken = booking_counts(t.bookings).select(F.col("class_instance_id").alias("id"), "confirmed_or_attended")
+    taken = booking_counts(_bookings_of(t.bookings, ci)).select(F.col("class_instance_id").alias("id"), "confirmed_or_attended")
     per_class = ci.join(taken, "id", "left")
     agg = per_class.groupBy("schedule_id", "gym_id").agg(
         F.count(F.lit(1)).alias("classes"), F.sum("max_capacity").cast("long").alias("seats_offered"),

@@ -321,14 +321,16 @@ def apply_tenant_payments(t: Tables, payments: DataFrame) -> tuple[DataFrame, Da
     g = t.gyms.select(F.col("id").alias("gym_id"), "saas_next_payment")
     per = p.groupBy("gym_id").agg(
         F.sort_array(F.collect_list(F.struct("paid_at", "months"))).alias("_seq"),
-        F.sum("months").cast("int").alias("months_paid"))
+        F.sum("months").cast("int").alias("months_paid"), F.max("paid_at").alias("_paid"))
     per = per.join(g, "gym_id", "inner")
     start = F.coalesce("saas_next_payment", F.to_date(F.col("_seq")[0]["paid_at"].cast("timestamp_ntz")))
     due = F.aggregate("_seq", start, lambda acc, x: tc.add_months_overflow(acc, x["months"]))
-    per = per.select("gym_id", due.alias("saas_next_payment"), F.lit("active").alias("saas_status"), "months_paid")
-    upd = per.select("gym_id", F.col("saas_next_payment").alias("_due"))
+    per = per.select("gym_id", due.alias("saas_next_payment"), F.lit("active").alias("saas_status"), "months_paid", "_paid")
+    upd = per.select("gym_id", F.col("saas_next_payment").alias("_due"), "_paid")
+    per = per.drop("_paid")
     nxt = (t.gyms.join(upd, t.gyms["id"] == upd["gym_id"], "left")
            .withColumn("saas_next_payment", F.coalesce("_due", "saas_next_payment"))
+           .withColumn("updated_at", F.coalesce("_paid", "updated_at"))
            .withColumn("saas_status", F.when(F.col("_due").isNotNull(), F.lit("active")).otherwise(F.col("saas_status"))))
     nxt = _same_columns(nxt, "gyms")
     rows = p.select(stable_id("gym_id", "paid_at", "months").alias("id"), "gym_id", "amount", "months",

@@ -138,7 +138,7 @@ def exact_div_half_up(num: Column, den: Column) -> Column:
     """num / den rounded half away from zero, for longs, without floating-point error."""
     mag = F.abs(num) * 2 + F.abs(den)
     twice = F.abs(den) * 2
-    whole = F.round((mag - mag % twice) / twice).cast("long")
+    whole = F.call_function("div", mag, twice)
     return F.when(den != 0, F.signum(num).cast("long") * F.signum(den).cast("long") * whole)
 
 
@@ -151,12 +151,12 @@ def growth_percent(current: Column, previous: Column) -> Column:
 
 def revenue_growth(t: Tables, as_of) -> DataFrame:
     """Per gym, this local month's paid total and percent growth over the whole previous month."""
-    cur = paid_since(t, as_of, "month_start").groupBy("gym_id").agg(
-        F.sum("amount").alias("current_total"))
-    prev = paid_since(t, as_of, "prev_month_start", until="month_start").groupBy("gym_id").agg(
-        F.sum("amount").alias("previous_total"))
-    clock = tc.gym_clock(t.gyms, as_of).select("gym_id", "month_start")
-    out = clock.join(cur, "gym_id", "left").join(prev, "gym_id", "left")
+    clock = tc.gym_clock(t.gyms, as_of).select("gym_id", "month_start", "month_start_utc")
+    paid = paid_since(t, as_of, "prev_month_start").join(clock, "gym_id", "inner")
+    this_month = F.col("created_at") >= F.col("month_start_utc")
+    totals = paid.groupBy("gym_id").agg(F.sum(F.when(this_month, F.col("amount"))).alias("current_total"),
+                                        F.sum(F.when(~this_month, F.col("amount"))).alias("previous_total"))
+    out = clock.join(totals, "gym_id", "left")
     out = out.withColumn("current_total", _money(F.col("current_total"))).withColumn(
         "previous_total", _money(F.col("previous_total")))
     return out.select(

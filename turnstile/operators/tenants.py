@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions import timecols as tc
 from turnstile.operators import common as c
+from turnstile.operators.classes import dated_near
 from turnstile.operators.revenue import MONEY_SUM, zero_money, exact_div_half_up, paid_since
 from turnstile.sources.tables import Tables
 
@@ -36,7 +37,7 @@ def front_desk_kpis(t: Tables, as_of) -> DataFrame:
     clock = tc.gym_clock(t.gyms, as_of).select("gym_id", "today", "today_utc")
     a = a.join(clock, "gym_id", "inner").filter(F.col("check_in_time") >= F.col("today_utc"))
     checkins = a.groupBy("gym_id").agg(F.countDistinct("id").alias("checkins_today"))
-    ci = c.with_clock(t.class_instances, t, as_of)
+    ci = c.with_clock(t.class_instances.filter(dated_near(as_of)), t, as_of)
     classes = _per_gym(ci.filter((F.col("class_date") == F.col("today")) & (F.col("status") == "scheduled")),
                        "classes_today")
     paid = paid_since(t, as_of, "today").groupBy("gym_id").agg(F.sum("amount").alias("paid_today"))
