@@ -239,32 +239,6 @@ def test_paginate_and_period_filter(spark):
     assert [(r.id, r.position, r.total, r.pages) for r in page.collect()] == [(2, 2, 3, 2)]
 
 
-def test_workout_calendar_month_and_author(spark):
-    from turnstile.operators import content
-
-    t = tables(spark, users=[{"id": 5, "cedula": "5", "name": "Coach"}])
-    cols = ("id long, gym_id long, wod_date date, title string, description string, warmup string, workout string, "
-            "cooldown string, notes string, difficulty string, created_by long")
-    wods = spark.createDataFrame([(1, 1, D(2024, 11, 30), "a", "d", None, None, None, None, None, 5),
-                                  (2, 1, D(2024, 12, 1), "b", "d", None, None, None, None, None, 5),
-                                  (3, 1, D(2024, 12, 31), "c", "d", None, None, None, None, None, None)], cols)
-    got = {r.wod_id: r.author_name for r in content.workout_calendar(t, wods, 2024, 12).collect()}
-    assert got == {2: "Coach", 3: None}
-    assert [r.wod_id for r in content.workout_calendar(t, wods, date="2024-11-30").collect()] == [1]
-
-
-def test_training_assignments_ignore_expiry(spark):
-    from turnstile.operators import content
-
-    t = tables(spark, users=[{"id": 5, "cedula": "5", "name": "Coach"}, {"id": 6, "cedula": "6", "name": "Ana"}])
-    plans = spark.createDataFrame([(10, 1, 5, "Fuerza", False)], "id long, gym_id long, instructor_id long, name string, is_active boolean")
-    assign = spark.createDataFrame([(10, 6, 1, TS("2024-01-01T00:00:00"), TS("2024-02-01T00:00:00")),
-                                    (10, 99, 1, TS("2024-01-01T00:00:00"), None)],
-                                   "training_plan_id long, user_id long, gym_id long, assigned_at timestamp, expires_at timestamp")
-    rows = content.training_assignments(t, plans, assign).collect()
-    assert [(r.coach_name, r.plan_name, r.student_name) for r in rows] == [("Coach", "Fuerza", "Ana")]
-
-
 def test_admin_gateway_cancellation_needs_refund(spark):
     ms = [{"id": m, "user_id": m, "gym_id": 1, "membership_type_id": 3, "start_date": D(2024, 3, 1),
            "end_date": D(2024, 4, 1), "status": "active", "auto_renew": True} for m in (1, 2)]

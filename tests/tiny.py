@@ -14,6 +14,6 @@ def frame(spark, table: str, rows: list[dict]):
 
 
 def tables(spark, **rows_by_table) -> Tables:
-    """A table set where every raw table exists (empty unless rows are given)."""
-    frames = {name: frame(spark, name, rows_by_table.get(name, [])) for name in schemas.RAW_TABLES}
+    """A table set where every known table exists (empty unless rows are given)."""
+    frames = {name: frame(spark, name, rows_by_table.get(name, [])) for name in schemas.TABLE_COLUMNS}
     return Tables(spark, "/nonexistent", frames)

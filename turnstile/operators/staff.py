@@ -52,26 +52,23 @@ def staff_roster(t: Tables, as_of, role: str = "recepcionista") -> DataFrame:
 
 
 def instructor_roster(t: Tables, as_of) -> DataFrame:
-    """Every coach named by a weekly slot or holding a coach role, with flags.
+    """Every coach, inactive ones included, with the number of active weekly slots.
 
-    ``schedule_count`` counts the coach's active slots.  A coach id that names a
-    person gets that person's cedula; ``has_user_role`` and
-    ``has_active_membership`` are false without one.
+    Cedula and the member-role and live-membership flags are those of the
+    coach's account; a coach without one has no cedula and false flags.
     """
-    s = t.schedules.filter(F.col("instructor_id").isNotNull())
-    slots = s.groupBy("gym_id", F.col("instructor_id").alias("coach_id")).agg(
-        F.count_if(c.is_true("is_active")).alias("schedule_count"))
-    coaches = c.role_holders(t, "instructor").select("gym_id", F.col("user_id").alias("coach_id"))
-    every = slots.select("gym_id", "coach_id").unionByName(coaches).distinct()
-    users = t.users.select(F.col("id").alias("coach_id"), "cedula", "name")
-    members = c.role_holders(t, "user").select("gym_id", F.col("user_id").alias("coach_id")).withColumn(
-        "has_user_role", F.lit(True))
-    live = c.live_memberships(t, as_of).select("gym_id", F.col("user_id").alias("coach_id")).distinct(
-    ).withColumn("has_active_membership", F.lit(True))
-    out = (every.join(slots, ["gym_id", "coach_id"], "left").join(users, "coach_id", "left")
-           .join(members, ["gym_id", "coach_id"], "left").join(live, ["gym_id", "coach_id"], "left"))
+    slots = t.schedules.filter(c.is_true("is_active")).groupBy("instructor_id").agg(
+        F.count(F.lit(1)).alias("schedule_count"))
+    coaches = t.instructors.select(F.col("id").alias("instructor_id"), "gym_id", "user_id", "name",
+                                   c.is_true("is_active").alias("is_active"), c.is_true("is_head_coach").alias("is_head_coach"))
+    accounts = t.users.select(F.col("id").alias("user_id"), "cedula")
+    members = c.role_holders(t, "user").withColumn("has_user_role", F.lit(True))
+    live = c.live_memberships(t, as_of).select("gym_id", "user_id").distinct().withColumn(
+        "has_active_membership", F.lit(True))
+    out = (coaches.join(slots, "instructor_id", "left").join(accounts, "user_id", "left")
+           .join(members, ["gym_id", "user_id"], "left").join(live, ["gym_id", "user_id"], "left"))
     return out.select(
-        "gym_id", F.col("coach_id").alias("instructor_id"), "name", "cedula",
+        "gym_id", "instructor_id", "name", "cedula", "is_active", "is_head_coach",
         F.coalesce("schedule_count", F.lit(0)).cast("long").alias("schedule_count"),
         c.is_true("has_user_role").alias("has_user_role"),
         c.is_true("has_active_membership").alias("has_active_membership"))
@@ -84,24 +81,29 @@ def access_matrix(t: Tables) -> DataFrame:
     """Per active user and gym, the application areas they may use.
 
     Admins reach the admin, front-desk, member and coach areas; front-desk staff
-    the front desk; coaches the coach area; members the member area.  Admins edit
-    workouts and any staff reads them.  Super admins reach every area, shown on
-    their platform row (gym NULL).
+    the front desk; coaches the coach area; members the member area.  Admins and
+    active head coaches edit workouts, and any staff reads them.  Super admins
+    reach every area, shown on their platform row (gym NULL) whether or not they
+    hold a role.
     """
-    active_users = t.users.filter(c.is_true("is_active")).select(
+    users = t.users.filter(c.is_true("is_active")).select(
         F.col("id").alias("user_id"), c.is_true("is_super_admin").alias("_super"))
-    r = t.user_gym_roles.filter(c.is_true("is_active")).join(active_users, "user_id", "inner")
+    held = t.user_gym_roles.filter(c.is_true("is_active")).select("user_id", "gym_id", "role")
+    heads = t.instructors.filter(c.is_true("is_active") & c.is_true("is_head_coach") & F.col("user_id").isNotNull()).select(
+        "user_id", "gym_id", F.lit("head_coach").alias("role"))
+    platform = t.users.filter(c.is_true("is_super_admin")).select(
+        F.col("id").alias("user_id"), F.lit(None).cast("long").alias("gym_id"), F.lit("super_admin").alias("role"))
+    r = held.unionByName(heads).unionByName(platform).join(users, "user_id", "inner")
     role = F.col("role")
     sup = (role == "super_admin") | F.col("_super")
     grants = {
         "admin": sup | (role == "admin"),
         "reception": sup | role.isin("admin", "recepcionista"),
         "member": sup | role.isin("admin", "user"),
-        "coach": sup | role.isin("admin", "instructor"),
-        "edit_workouts": sup | (role == "admin"),
-        "read_workouts": sup | role.isin(*c.STAFF_ROLES),
+        "coach": sup | role.isin("admin", "instructor", "head_coach"),
+        "edit_workouts": sup | role.isin("admin", "head_coach"),
+        "read_workouts": sup | role.isin(*c.STAFF_ROLES, "head_coach"),
     }
-    agg = r.groupBy("user_id", "gym_id").agg(
+    return r.groupBy("user_id", "gym_id").agg(
         *[F.bool_or(expr).alias(f"can_{area}") for area, expr in grants.items()],
         F.bool_or(sup).alias("is_super_admin"))
-    return agg

@@ -92,6 +92,27 @@ TABLE_COLUMNS: dict[str, list[tuple[str, str]]] = {
         ("status", "string"), ("payphone_transaction_id", "string"),
         ("payphone_response", "string"), ("created_at", "timestamp"), ("updated_at", "timestamp"),
     ],
+    "instructors": [
+        ("id", "bigint"), ("gym_id", "bigint"), ("user_id", "bigint"), ("name", "string"),
+        ("specialization", "string"), ("phone", "string"), ("is_active", "boolean"),
+        ("is_head_coach", "boolean"), ("created_at", "timestamp"), ("updated_at", "timestamp"),
+    ],
+    "wods": [
+        ("id", "bigint"), ("gym_id", "bigint"), ("wod_date", "date"), ("title", "string"),
+        ("description", "string"), ("warmup", "string"), ("workout", "string"),
+        ("cooldown", "string"), ("notes", "string"), ("difficulty", "string"),
+        ("created_by", "bigint"), ("created_at", "timestamp"), ("updated_at", "timestamp"),
+        ("is_pending", "boolean"),
+    ],
+    "training_plan_assignments": [
+        ("id", "bigint"), ("training_plan_id", "bigint"), ("plan_name", "string"),
+        ("plan_is_active", "boolean"), ("instructor_id", "bigint"), ("user_id", "bigint"),
+        ("gym_id", "bigint"), ("assigned_at", "timestamp"), ("expires_at", "timestamp"),
+    ],
+    "notifications": [
+        ("id", "bigint"), ("user_id", "bigint"), ("gym_id", "bigint"), ("title", "string"),
+        ("message", "string"), ("type", "string"), ("is_read", "boolean"), ("created_at", "timestamp"),
+    ],
 }
 
 # Columns that may never be NULL, per table.
@@ -185,7 +206,8 @@ EVENT_TIME: dict[str, str] = {
     "payment_intents": "created_at",
 }
 
-RAW_TABLES: list[str] = list(TABLE_COLUMNS)
+# The tables that ingest, audit and snapshots cover; coaching content and notifications are read as they are.
+RAW_TABLES: list[str] = list(REQUIRED_COLUMNS)
 
 
 def ddl(name: str) -> str:
