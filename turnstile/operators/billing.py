@@ -9,6 +9,7 @@ from turnstile.functions import timecols as tc
 from turnstile.operators import common as c
 from turnstile.operators.changes import _after_first, _decide, _holds, _update
 from turnstile.operators.maintenance import _same_columns, stable_id
+from turnstile.operators.tenants import charged_cents
 from turnstile.session import pin
 from turnstile.sources.tables import Tables
 
@@ -213,3 +214,34 @@ def apply_autopay_changes(t: Tables, requests: DataFrame, as_of) -> dict[str, Da
                    F.lit("La renovación automática de tu membresía fue desactivada."), as_of)
     return {"decisions": r.select("request_id", "user_id", "kind", "decision"), "users": _same_columns(u, "users"),
             "memberships": _same_columns(m, "memberships"), "notifications": notes}
+
+
+def open_checkouts(t: Tables, requests: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """Turn checkout requests (request_id, user_id, gym_id, plan_id, recurring) into pending gateway intents.
+
+    Decisions, checked in order: gateway_off, no_credentials, no_plan (not an active plan of that
+    gym), created.  Returns ``(decisions, intents)``.  A request always gets the same transaction
+    text, a digest of its id, so intents of a repeated run can be told from new ones.
+    """
+    has = lambda name: F.coalesce(F.col(name) != "", F.lit(False))
+    gyms = t.gyms.select(F.col("id").alias("gym_id"), "payphone_enabled",
+                         (has("payphone_token") & has("payphone_store_id")).alias("_credentials"))
+    plans = t.membership_types.filter(c.is_true("is_active")).select(
+        F.col("id").alias("plan_id"), "gym_id", "price", "recurring_discount")
+    users = t.users.select(F.col("id").alias("user_id"), "lost_recurring_discount")
+    r = (requests.join(gyms, "gym_id", "left").join(plans, ["plan_id", "gym_id"], "left").join(users, "user_id", "left"))
+    decision = (F.when(~c.is_true("payphone_enabled"), "gateway_off").when(~c.is_true("_credentials"), "no_credentials")
+                .when(F.col("price").isNull(), "no_plan").otherwise("created"))
+    r = r.withColumn("decision", decision)
+    if_created = lambda value: F.when(F.col("decision") == "created", value)
+    text = F.concat(F.lit("checkout-"), F.left(F.sha2(F.col("request_id").cast("string"), 256), F.lit(40)))
+    r = r.select("request_id", "decision", if_created(F.col("price")).alias("amount"),
+                 if_created(charged_cents()).alias("charged_cents"), if_created(text).alias("client_transaction_id"),
+                 "user_id", "gym_id", "plan_id")
+    stamp = tc.lit_instant(as_of)
+    intents = r.filter("decision = 'created'").select(
+        stable_id(F.lit("checkout"), "request_id").alias("id"), "client_transaction_id", "user_id", "gym_id",
+        F.col("plan_id").alias("membership_type_id"), "amount", F.lit("pending").alias("status"),
+        F.lit(None).alias("payphone_transaction_id"), F.lit(None).alias("payphone_response"),
+        stamp.alias("created_at"), stamp.alias("updated_at"))
+    return r.drop("user_id", "gym_id", "plan_id"), _same_columns(intents, "payment_intents")

@@ -213,3 +213,22 @@ def class_fill_rates(t: Tables, as_of, days: int = 90) -> DataFrame:
         F.count(F.lit(1)).alias("classes"), F.sum("max_capacity").cast("long").alias("seats_offered"),
         F.coalesce(F.sum("confirmed_or_attended"), F.lit(0)).cast("long").alias("seats_taken"))
     return agg.withColumn("fill_rate", (F.col("seats_taken") / F.col("seats_offered")).cast("double"))
+
+
+def coach_utilisation(t: Tables, as_of) -> DataFrame:
+    """Per gym, coach and Monday-start week before today: classes taught, seats offered and seats taken.
+
+    Confirmed and attended bookings take a seat; cancelled classes do not count as taught.
+    """
+    k = t.class_instances.filter(F.col("instructor_id").isNotNull() & ~c.is_true(F.col("status") == "cancelled"))
+    k = c.with_clock(k.select("id", "gym_id", "instructor_id", "class_date", "max_capacity"), t, as_of, cols=("today",))
+    k = k.filter(F.col("class_date") < F.col("today"))
+    taken = t.bookings.filter(F.col("status").isin("confirmed", "attended")).groupBy(
+        F.col("class_instance_id").alias("id")).agg(F.count(F.lit(1)).alias("taken"))
+    weeks = k.join(taken, "id", "left").groupBy(
+        "gym_id", "instructor_id", F.to_date(F.date_trunc("week", "class_date")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("classes"), F.sum("max_capacity").alias("seats_offered"),
+        F.coalesce(F.sum("taken"), F.lit(0)).alias("seats_taken"))
+    coaches = t.instructors.select(F.col("id").alias("instructor_id"), F.col("name").alias("coach_name"))
+    return weeks.join(coaches, "instructor_id", "left").select(
+        "gym_id", "instructor_id", "week_start", "coach_name", "classes", "seats_offered", "seats_taken")

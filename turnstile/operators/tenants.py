@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions import timecols as tc
@@ -217,21 +217,20 @@ def session_catalog(t: Tables, active_only: bool = False) -> DataFrame:
                          "difficulty", F.col("position").cast("int").alias("position"))
 
 
-def price_quotes(t: Tables, quotes: DataFrame) -> DataFrame:
-    """Price quote requests (user_id, gym_id, plan_id, recurring) in cents.
-
-    ``amount`` is the list price.  The plan's percentage discount applies when
-    the member chose recurring billing and has not lost the discount.
-    """
-    plans = t.membership_types.filter(c.is_true("is_active")).select(
-        F.col("id").alias("plan_id"), F.col("gym_id").alias("_plan_gym"), "price", "recurring_discount")
-    users = t.users.select(F.col("id").alias("user_id"), "lost_recurring_discount")
-    q = quotes.join(plans, "plan_id", "inner").filter(F.col("gym_id") == F.col("_plan_gym"))
-    q = q.join(users, "user_id", "left")
+def charged_cents() -> Column:
+    """Cents to charge for a plan's ``price``: less its percentage discount for ``recurring`` billing,
+    unless the member has lost the discount."""
     discount = F.coalesce(F.col("recurring_discount"), F.lit(Decimal("0")))
     applies = c.is_true("recurring") & ~c.is_true("lost_recurring_discount") & (discount > 0)
-    list_cents = (F.col("price") * 100).cast("long")
     # price x 100 x (1 - d/100) = price x (100 - d): exact decimal product, rounded half up
     discounted = F.round(F.col("price") * (F.lit(Decimal("100")) - discount), 0)
-    return q.select("user_id", "plan_id", "gym_id", F.col("price").alias("amount"),
-                    F.when(applies, discounted).otherwise(list_cents).cast("long").alias("charged_cents"))
+    return F.when(applies, discounted).otherwise(F.col("price") * 100).cast("long")
+
+
+def price_quotes(t: Tables, quotes: DataFrame) -> DataFrame:
+    """Price quote requests (user_id, gym_id, plan_id, recurring) in cents; ``amount`` is the list price."""
+    plans = t.membership_types.filter(c.is_true("is_active")).select(
+        F.col("id").alias("plan_id"), "gym_id", "price", "recurring_discount")
+    users = t.users.select(F.col("id").alias("user_id"), "lost_recurring_discount")
+    q = quotes.join(plans, ["plan_id", "gym_id"], "inner").join(users, "user_id", "left")
+    return q.select("user_id", "plan_id", "gym_id", F.col("price").alias("amount"), charged_cents().alias("charged_cents"))

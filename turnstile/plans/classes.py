@@ -46,3 +46,7 @@ def no_show_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def class_fill_rates(spark: SparkSession, root: str) -> DataFrame:
     return classes.class_fill_rates(tables(spark, root), EXPORT_AS_OF, days=90)
+
+
+def coach_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    return classes.coach_utilisation(tables(spark, root), EXPORT_AS_OF)

@@ -35,3 +35,11 @@ def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     streams.start_daily_revenue(src, f"{run}/out", f"{run}/checkpoint", available_now=True
                                 ).awaitTermination()
     return streams.daily_revenue_result(t, f"{run}/out")
+
+
+def stream_class_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    run = new_run_dir(spark, "stream_class_occupancy")
+    src = streams.table_stream(spark, export_file_glob(root, "bookings"), "bookings")
+    streams.start_class_occupancy(src, f"{run}/out", f"{run}/checkpoint", available_now=True).awaitTermination()
+    return streams.class_occupancy_result(t, f"{run}/out")

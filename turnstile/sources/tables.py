@@ -25,17 +25,27 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def load_jdbc(spark: SparkSession, url: str, name: str, partition_column: str = "id",
-              lower: int = 0, upper: int = 1 << 62, partitions: int = 64,
+def range_predicates(column: str, starts: list[int]) -> list[str]:
+    """Conditions that together match every row once, cut at the sorted ``starts`` of all ranges but the first."""
+    if not starts:
+        return ["1 = 1"]
+    first = [f"{column} < {starts[0]} OR {column} IS NULL"]
+    middle = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(starts, starts[1:])]
+    return first + middle + [f"{column} >= {starts[-1]}"]
+
+
+def load_jdbc(spark: SparkSession, url: str, name: str, key: str = "id", reads: int = 64,
               properties: dict | None = None) -> DataFrame:
-    """Parallel scan of a table held in a relational database.
+    """Scan a table held in a relational database with ``reads`` queries of about equal size at once.
 
-    The id range is split into ``partitions`` strides so that every executor reads
-    its own slice; columns are then cast to the declared schema.
+    Ids may lie far apart in clusters, so even strides between the lowest and highest would leave
+    most reads empty.  The database itself names the id at which each of the equal parts begins (one
+    pass over the key's index); columns are then cast to the declared schema.
     """
-    df = spark.read.jdbc(url, name, column=partition_column, lowerBound=lower,
-                         upperBound=upper, numPartitions=partitions,
-                         properties=properties or {})
+    parts = f"SELECT {key} AS k, NTILE({reads}) OVER (ORDER BY {key}) AS part FROM {name} WHERE {key} IS NOT NULL"
+    starts = spark.read.jdbc(url, f"(SELECT MIN(k) AS k FROM ({parts}) p GROUP BY part) s", properties=properties or {})
+    cuts = sorted({int(row[0]) for row in starts.collect()})[1:]
+    df = spark.read.jdbc(url, name, predicates=range_predicates(key, cuts), properties=properties or {})
     if name not in schemas.TABLE_COLUMNS:
         return df
     return df.selectExpr(*[f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in schemas.TABLE_COLUMNS[name]])

@@ -29,13 +29,16 @@ def table_stream(spark: SparkSession, path: str, table: str, max_files_per_trigg
     return reader.parquet(path)
 
 
-def _start(rows: DataFrame, time_col: str, out_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    """Append every micro-batch of ``rows`` under ``out_dir``, by batch id and date of ``time_col``."""
+def _start(rows: DataFrame, time_col: str | None, out_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Append every micro-batch of ``rows`` under ``out_dir``, by batch id and, if given, date of ``time_col``."""
+    by_date = ["event_date"] if time_col else None
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, f"{out_dir}/batch_id={batch_id}", partition_by=["event_date"])
+        write_table(batch, f"{out_dir}/batch_id={batch_id}", partition_by=by_date)
 
-    writer = (rows.withColumn("event_date", F.to_date(time_col)).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    if time_col:
+        rows = rows.withColumn("event_date", F.to_date(time_col))
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -79,6 +82,26 @@ def daily_revenue_result(t: Tables, out_dir: str) -> DataFrame:
     return rows.groupBy("gym_id", local.alias("local_date")).agg(F.sum("amount").cast("decimal(20,2)").alias("total"))
 
 
+# ---------------------------------------------------------------- class seats
+
+def start_class_occupancy(bookings: DataFrame, out_dir: str, checkpoint: str,
+                          available_now: bool = False) -> StreamingQuery:
+    """``bookings`` may hold each booking's current state or every change of it, in any order."""
+    rows = bookings.select("id", "class_instance_id", "status", "updated_at")
+    return _start(rows, None, out_dir, checkpoint, available_now)
+
+
+def class_occupancy_result(t: Tables, out_dir: str) -> DataFrame:
+    """Current confirmed seats of every class that was ever booked, by each booking's latest state."""
+    latest = t.spark.read.parquet(out_dir).groupBy("id").agg(
+        F.max(F.struct("updated_at", "status", "class_instance_id")).alias("b"))  # unknown times are oldest
+    seats = latest.groupBy(F.col("b.class_instance_id").alias("class_instance_id")).agg(
+        F.count_if(F.col("b.status") == "confirmed").alias("confirmed"))
+    classes = t.class_instances.select(F.col("id").alias("class_instance_id"), "gym_id", "class_date", "start_time",
+                                       "max_capacity")
+    return classes.join(seats, "class_instance_id")
+
+
 # ---------------------------------------------------------------- door entry
 
 def entry_decisions(t: Tables, scans: DataFrame) -> DataFrame:
