@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from turnstile.llm import (bpe, chat, embeddings, fingerprints, language_model, mixing, quality, queries, sharding,
                            simhash, toxicity)
-from turnstile.llm.graph import connected_components
+from turnstile.operators.linking import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string, key string, shard string"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

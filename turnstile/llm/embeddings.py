@@ -22,8 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.graph import connected_components
 from turnstile.llm.tables import pin
+from turnstile.operators.linking import connected_components
 
 BUCKET_ROWS = 256
 CHUNK_ROWS = 2000
