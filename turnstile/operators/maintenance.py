@@ -270,14 +270,16 @@ def latest_active_terms(t: Tables) -> DataFrame:
         "gym_id", "user_id", F.col("id").alias("membership_id"), F.col("end_date").alias("_term_end"))
 
 
-def decide_entries(scans: DataFrame, codes: DataFrame, terms: DataFrame, zones: DataFrame) -> DataFrame:
+def decide_entries(t: Tables, scans: DataFrame) -> DataFrame:
     """Door decisions from equi-joins with static lookups only (usable on a stream).
 
-    ``zones``: gym_id, tz.  Scans of gyms missing from it use the default zone.
+    Codes meet their owner's term first, so that the scans, by far the most rows, are matched once.
     """
-    matched = scans.join(codes, ["gym_id", "code"], "left").join(zones, "gym_id", "left")
+    holders = person_codes(t).join(latest_active_terms(t), ["gym_id", "user_id"], "left")
+    zones = t.gyms.select(F.col("id").alias("gym_id"), tc.zone("timezone").alias("tz"))
+    matched = scans.join(holders, ["gym_id", "code"], "left").join(zones, "gym_id", "left")
     day = F.to_date(tc.to_local("requested_at", F.coalesce("tz", F.lit(tc.DEFAULT_ZONE))))
-    out = matched.withColumn("_day", day).join(terms, ["gym_id", "user_id"], "left")
+    out = matched.withColumn("_day", day)
     ok = F.col("_term_end").isNotNull() & (F.col("_term_end") >= F.col("_day"))
     result = (F.when(F.col("user_id").isNull(), F.lit("unknown"))
               .when(ok, F.lit("valid")).otherwise(F.lit("no_membership")))
@@ -293,8 +295,7 @@ def validate_entries(t: Tables, scans: DataFrame) -> DataFrame:
     membership must be active and not ended on the scan's local date; the one
     ending last wins, ties to the lowest id.
     """
-    zones = t.gyms.select(F.col("id").alias("gym_id"), tc.zone("timezone").alias("tz"))
-    return decide_entries(scans, person_codes(t), latest_active_terms(t), zones)
+    return decide_entries(t, scans)
 
 
 def entry_attendance_rows(decisions: DataFrame) -> DataFrame:

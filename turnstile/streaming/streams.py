@@ -109,8 +109,7 @@ def entry_decisions(t: Tables, scans: DataFrame) -> DataFrame:
 
     Every lookup is a stream-static equi-join, so a late scan is decided like any other.
     """
-    zones = t.gyms.select(F.col("id").alias("gym_id"), tc.zone("timezone").alias("tz"))
-    return maintenance.decide_entries(scans, maintenance.person_codes(t), maintenance.latest_active_terms(t), zones)
+    return maintenance.decide_entries(t, scans)
 
 
 def start_entry_validation(t: Tables, scans: DataFrame, out_dir: str, checkpoint: str,
