@@ -379,3 +379,45 @@ def test_daily_jobs_add_nothing_when_run_again(spark, sf001):
         first, second = ([r[key] for r in job(spark, sf001).collect()] for _ in range(2))
         assert sorted(first) == sorted(second) == sorted(set(second))
         assert first or job is jobs.class_calendar_generation  # the export may hold the coming classes already
+
+
+def test_cascade_delete_refuses_class_types_whose_bookings_are_still_needed(spark):
+    times = {"gym_id": 1, "start_time": 0, "end_time": 1}
+    t = tables(spark, gyms=[GYM],
+               sessions=[{"id": s, "gym_id": 1, "name": "s", "max_capacity": 3, "duration_minutes": 60} for s in (1, 2)],
+               schedules=[{"id": s, "session_id": s, "day_of_week": 1, **times} for s in (1, 2)],
+               class_instances=[{"id": s, "schedule_id": s, "session_id": s, "class_date": D(2024, 1, 1), "max_capacity": 3, **times}
+                                for s in (1, 2)],
+               bookings=[{"id": s, "gym_id": 1, "user_id": 1, "class_instance_id": s} for s in (1, 2)],
+               attendance=[{"id": 1, "gym_id": 1, "user_id": 1, "booking_id": 2}])
+    out = accounts.delete_cascade(t, "sessions", spark.createDataFrame([(1,), (2,), (3,)], "id long"))
+    assert {r.id: r.decision for r in out["decisions"].collect()} == {1: "deleted", 2: "refused", 3: "deleted"}
+    assert all([r.id for r in out[name].collect()] == [2] for name in ("sessions", "schedules", "class_instances", "bookings"))
+
+
+def test_patched_rows_carry_their_change_time(spark):
+    t = tables(spark, sessions=[{"id": s, "gym_id": 1, "name": "s", "max_capacity": 3, "duration_minutes": 60,
+                                 "updated_at": TS("2024-01-01T00:00:00")} for s in (1, 2)])
+    edit = spark.createDataFrame([(1, 1, TS("2024-02-01T00:00:00"), "new")], "id long, request_id long, requested_at timestamp, name string")
+    for mode in accounts.PATCH_MODES:
+        got = {r.id: r.month for r in accounts.patch_rows(t.sessions, "sessions", edit, mode).select(
+            "id", F.month("updated_at").alias("month")).collect()}
+        assert got == {1: 2, 2: 1}, mode
+
+
+def test_audit_rows_cover_clients_terms_payments_and_bookings(spark):
+    pay = {"gym_id": 1, "amount": Decimal("1"), "method": "efectivo"}
+    t = tables(spark, gyms=[GYM], user_gym_roles=[
+        {"id": u, "user_id": u, "gym_id": 1, "role": role, "is_active": True} for u, role in ((1, "user"), (2, "user"), (50, "recepcionista"))],
+        memberships=[{"id": 7, "user_id": 1, "gym_id": 1, "membership_type_id": 1, "start_date": D(2024, 1, 1),
+                      "end_date": D(2024, 2, 1), "status": "cancelled", "updated_at": TS("2024-01-05T00:00:00")}],
+        payments=[{"id": 1, "user_id": 1, "membership_id": 7, "status": "anulado", "registered_by": 50, "created_at": TS("2024-01-01T00:00:00"), **pay},
+                  {"id": 2, "user_id": 2, "status": "pagado", "registered_by": None, "created_at": TS("2024-01-01T00:00:00"), **pay},
+                  {"id": 3, "user_id": 2, "status": "pagado", "registered_by": 50, "created_at": TS("2024-01-02T00:00:00"), **pay}],
+        bookings=[{"id": 1, "gym_id": 1, "user_id": 2, "class_instance_id": 3, "booked_by": 50, "booked_by_role": "recepcionista"},
+                  {"id": 2, "gym_id": 1, "user_id": 2, "class_instance_id": 4, "booked_by": 2, "booked_by_role": "user"}])
+    rows = accounts.derive_audit_rows(t).collect()
+    assert sorted((r.action, r.target_user_id, r.receptionist_id) for r in rows) == [
+        ("booking_created", 2, 50), ("client_created", 1, 50), ("membership_created", 1, 50), ("membership_voided", 1, 50),
+        ("payment_recorded", 1, 50), ("payment_recorded", 2, 50)]
+    assert len({r.id for r in rows}) == 6
