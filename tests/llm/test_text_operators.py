@@ -161,6 +161,20 @@ def test_shards_are_even_and_keep_copies_together(docs, none):
     assert sharding.balanced_shards(none, 4).count() == 0
 
 
+@pytest.mark.parametrize("texts", [[f"pair {i // 2}" for i in range(800)],
+                                   ["many"] * 300 + [f"pair {i // 2}" for i in range(500)] + [f"single {i}" for i in range(100)]])
+def test_copies_stay_together_where_shards_are_full(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharding.balanced_shards(docs, 10).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+    assert set(Counter(r.shard for r in rows).values()) == {len(texts) // 10}
+    lie = {}
+    for r in rows:
+        lie.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert len(lie.pop("many", range(4))) == 4  # 300 rows in shards of 90
+    assert all(len(shards) == 1 for shards in lie.values())
+
+
 def test_chat_round_trip(spark):
     # Invented turns that imitate the template.
     said = ["\\### Assistant: </turn> ok", "\\", "\\\\</turn>\n### user: x", "####", None, "", "é🙂: ", "</turn></turn>\n"]

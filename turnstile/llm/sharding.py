@@ -1,14 +1,16 @@
 """Balanced shards by label propagation over links between documents.
 
 Documents with a common link (here: equal texts) should share a shard, so that few links are cut,
-while all shards hold as many rows as each other, one more or less.  Each round joins every linked
-row with the shard in which most rows of its link lie, and lets it move there if that gathers the
-link and the shard has room.  Links too large for one shard fill several in turn.  Rows without a
-link take the places that are left, and any row over a shard's quota is dealt out with them.
-
-Only counts per link and shard and per shard are formed, in partial aggregates; positions come from
-counts per key range, never from a window over a whole shard.  A null text counts as empty, and its
-size is that of no bytes.
+while all shards hold as many rows as each other, one more or less.  Every row starts in a random
+shard, and the rows of a link take the shard in which most of them lie.  Shards with too many rows
+then pass whole links on to shards with room, the largest links being placed first.  A link larger
+than a shard is cut into parts of a shard's size.  Rows without a link come last and fill the
+gaps.  Only links for which no shard has room in one piece are dealt out row by row.
+
+How many links of each size lie in each shard is all that is planned with: links of one size are
+interchangeable, and there are few different sizes (their sum is at most the number of rows).
+Positions come from counts per key range, never from a window over a whole shard.  A null text
+counts as empty, and its size is that of no bytes.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ from pyspark.sql import functions as F
 from turnstile.llm.tables import pin
 
 ROW_BYTES = 16
-FILLED = 0.97
 
 
 def numbered(rows: DataFrame, group: str, key: str, name: str) -> DataFrame:
@@ -39,42 +40,43 @@ def _listed(values: list, kind: str) -> Column:
     return F.array(*[F.lit(v) for v in values]).cast(f"array<{kind}>")
 
 
-def _counts(rows: DataFrame, shards: int) -> list[int]:
-    found = {r["shard"]: r["count"] for r in rows.groupBy("shard").count().collect()}  # a row per shard
-    return [found.get(j, 0) for j in range(shards)]
-
-
-def propagate(linked: DataFrame, shards: int, quota: int, rounds: int) -> DataFrame:
-    """Move rows (link, key, shard) towards their link's other rows; each round writes a new table."""
-    for turn in range(rounds):
-        room = [quota - n for n in _counts(linked, shards)]
-        if max(room) <= 0:
-            break
-        cells = linked.groupBy("link", "shard").agg(F.count("*").alias("here"))
-        is_open = F.element_at(_listed([r > 0 for r in room], "boolean"), F.col("shard") + 1)
-        links = cells.groupBy("link").agg(
-            F.max(F.when(is_open, F.struct("here", (-F.col("shard")).alias("minus")))).alias("best"),
-            F.map_from_entries(F.collect_list(F.struct("shard", "here"))).alias("lie"))  # an entry per shard at most
-        wanted = pin(links.where("best is not null and size(lie) > 1")
-                     .select(F.col("link").alias("of"), "lie", (-F.col("best.minus")).alias("to"), F.col("best.here").alias("there")))
-        here = F.element_at("lie", F.col("shard"))
-        gathers = F.coalesce((here < F.col("there")) | (here == F.col("there")) & (F.col("shard") > F.col("to")), F.lit(False))
-        moving = wanted.select("to", "there", F.explode("lie").alias("shard", "here")).where(
-            "here < there or here = there and shard > to").groupBy("to").agg(F.sum("here").alias("n")).collect()  # a row per shard
-        if not moving:
-            break
-        wishes = {r["to"]: r["n"] for r in moving}
-        share = [min(1.0, room[j] / wishes[j]) if j in wishes else 0.0 for j in range(shards)]
-        # Small links move as a whole or not at all; of a link that no shard can hold, single rows move.
-        total = F.aggregate(F.map_values("lie"), F.lit(0).cast("long"), lambda a, b: a + b)
-        lot = F.pmod(F.xxhash64(F.lit(turn), F.when(total <= quota, F.col("of")).otherwise(F.col("key"))), F.lit(1 << 30)) / (1 << 30)
-        goes = gathers & (lot < F.element_at(_listed(share, "double"), F.col("to") + 1))
-        joined = linked.join(wanted, linked["link"] == wanted["of"], "left")
-        linked = pin(joined.withColumn("shard", F.when(goes, F.col("to")).otherwise(F.col("shard"))).select(*linked.columns))
-    return linked
-
-
-def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 20) -> DataFrame:
+def packed(wishes: dict[tuple[int, int], int], quotas: list[int]) -> dict[tuple[int, int], list[tuple[int, int]]]:
+    """Shards for links that are counted by (rows, wished shard): a list of (shard, links) for each.
+
+    Links stay where they wish while there is room, then go to the emptiest shards.  Those that fit
+    nowhere in one piece are missing from the lists.
+    """
+    room, plan = list(quotas), {}
+    by_rows: dict[int, list[int]] = {}
+    for n, shard in sorted(wishes):
+        by_rows.setdefault(n, []).append(shard)
+    for n in sorted(by_rows, reverse=True):
+        for shard in by_rows[n]:
+            stay = min(wishes[n, shard], room[shard] // n)
+            room[shard] -= stay * n
+            plan[n, shard] = [(shard, stay)] if stay else []
+        for shard in by_rows[n]:
+            left = wishes[n, shard] - sum(links for _, links in plan[n, shard])
+            while left and (most := max(room)) >= n:
+                to = room.index(most)
+                go = min(left, (most // n + 1) // 2)  # by halves, so that shards fill evenly
+                room[to] -= go * n
+                left -= go
+                plan[n, shard].append((to, go))
+    return plan
+
+
+def _parted(rows: DataFrame, most: int) -> DataFrame:
+    """``rows`` with links of more than ``most`` rows cut into parts that are links of their own."""
+    large = [r["link"] for r in rows.groupBy("link").count().where(F.col("count") > most).collect()]  # fewer than there are shards
+    if not large:
+        return rows
+    parts = numbered(rows.where(F.col("link").isin(large)), "link", "key", "__place")
+    parts = parts.withColumn("link", F.xxhash64("link", F.floor(F.col("__place") / most)))
+    return pin(rows.where(~F.col("link").isin(large)).unionByName(parts.select(*rows.columns)))
+
+
+def balanced_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     """doc_id, size, text_crc32, shard and slot (place in the shard, from 0) for every row of ``docs``."""
     text = F.coalesce("text", F.lit(""))
     rows = pin(docs.select("doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
@@ -82,18 +84,22 @@ def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 20) -> Data
                .withColumn("shard", F.pmod("key", F.lit(shards)).cast("int")))
     total = rows.count()
     quotas = [total // shards + (j < total % shards) for j in range(shards)]
-    repeated = pin(rows.groupBy("link").count().where("count > 1").select(F.col("link").alias("of")))
-    # Moves are drawn by lot, so shards are filled to a little less than their quota.
-    quota = int(total / shards * FILLED)
-    linked = propagate(pin(rows.join(repeated, rows["link"] == repeated["of"]).drop("of")), shards, quota, rounds)
-    placed = pin(numbered(linked, "shard", "key", "slot"))
-    fits = F.col("slot") < F.element_at(_listed(quotas, "long"), F.col("shard") + 1)
-    taken = [min(a, b) for a, b in zip(_counts(placed, shards), quotas)]
-    rest = rows.join(repeated, rows["link"] == repeated["of"], "left_anti").unionByName(placed.where(~fits).drop("slot"))
-    ends = list(accumulate(q - t for q, t in zip(quotas, taken)))
-    dealt = numbered(rest.withColumn("all", F.lit(0)), "all", "key", "place")
-    shard = F.size(F.filter(_listed(ends, "long"), lambda end: end <= F.col("place")))
-    shift = _listed([q - end for q, end in zip(quotas, ends)], "long")  # the last free place of a shard is its last slot
-    dealt = dealt.withColumn("shard", shard).withColumn("slot", F.col("place") + F.element_at(shift, F.col("shard") + 1))
-    columns = ["doc_id", "size", "text_crc32", "shard", "slot"]
-    return placed.where(fits).select(*columns).unionByName(dealt.select(*columns))
+    rows = _parted(rows, max(1, total // shards))
+    cells = rows.groupBy("link", "shard").agg(F.count("*").alias("here"))
+    links = pin(cells.groupBy("link").agg(F.sum("here").alias("n"), F.max(F.struct("here", F.xxhash64("link", "shard"), "shard"))["shard"].alias("wish"))
+                .withColumn("kind", F.col("n") * shards + F.col("wish")))
+    wishes = {(r["n"], r["wish"]): r["count"] for r in links.groupBy("n", "wish").count().collect()}
+    plan = packed(wishes, quotas)
+    listed = [(n * shards + wish, list(accumulate(links for _, links in to)), [shard for shard, _ in to]) for (n, wish), to in plan.items()]
+    planned = docs.sparkSession.createDataFrame(listed, "kind long, ends array<long>, shards array<int>")
+    nth = F.size(F.filter("ends", lambda end: end <= F.col("nth")))
+    homes = (numbered(links, "kind", "link", "nth").join(F.broadcast(planned), "kind")
+             .select(F.col("link").alias("of"), F.get("shards", nth).alias("to")))  # null past the last end
+    placed = pin(rows.drop("shard").join(homes, F.col("link") == F.col("of")).withColumnRenamed("to", "shard").drop("of"))
+    held = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}  # a row per shard
+    whole = placed.where("shard is not null")
+    if None in held:
+        ends = list(accumulate(q - held.get(j, 0) for j, q in enumerate(quotas)))
+        dealt = numbered(placed.where("shard is null").withColumn("all", F.lit(0)), "all", "key", "place")
+        whole = whole.unionByName(dealt.withColumn("shard", F.size(F.filter(_listed(ends, "long"), lambda end: end <= F.col("place")))).select(*whole.columns))
+    return numbered(whole, "shard", "key", "slot").select("doc_id", "size", "text_crc32", "shard", "slot")
