@@ -49,13 +49,24 @@ def test_mix_meets_every_budget(docs, none):
     rows = mixing.mix_amounts(docs).collect()
     assert len(rows) == docs.count()
     assert sum(r["size"] for r in rows) == sum(len(t.encode().split()) for _, t in texts_of(docs))
-    for source in {r.source for r in rows}:
+    sizes = {}
+    for r in mixing.sized(docs).collect():
+        sizes.setdefault(r.source, []).append(r)
+    for source in sizes:
         own = [r for r in rows if r.source == source]
-        assert abs(sum(r.taken for r in own) - own[0].target) <= 3
+        budget = int(own[0].target + 0.5)
+        passes, rest = divmod(budget, own[0].source_size)
+        expected = Counter()
+        for r in sorted(sizes[source], key=lambda r: r.key):  # documents in order, the last one if that ends nearer the budget
+            also = r["size"] > 0 and 2 * rest >= r["size"]
+            expected[r.doc_id, (passes + also) * r["size"]] += 1
+            rest = rest - r["size"] if rest > r["size"] else 0
+        assert Counter((r.doc_id, r.taken) for r in own) == expected
         assert own[0].target <= 3 * own[0].source_size + 1e-6
         assert all(r.taken <= 3 * r["size"] for r in own)
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns
+    assert set(texts_of(mixed)) <= set(texts_of(docs))  # no text is cut
     assert abs(sum(len(t.encode().split()) for _, t in texts_of(mixed)) - sum(r.taken for r in rows)) == 0
     assert mixing.mix_amounts(none).count() == mixing.mix_documents(none).count() == 0
 

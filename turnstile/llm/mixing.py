@@ -4,10 +4,11 @@ Every document gets a random but repeatable 64-bit key.  Within a source, docume
 and a source's budget of words is cut from the front of that order.  No window ever holds a whole
 source: words are first summed per source and key range (4,096 ranges), the prefix sums of those
 few rows find the range in which the budget ends, and only that range is then ordered row by row.
-What comes out is one small row per source with the key at which the source is cut.
+What comes out is one small row per source with the key at which the source is cut.  The document in
+which the budget ends is taken whole or not at all, whichever ends nearer the budget.
 
 Null and empty texts hold no words and are never taken.  A null source is a source of its own, last
-in order.  Identical rows share one key; if the cut falls on them, they share what is left.
+in order.  Identical rows share one key; if the cut falls on them, as many are taken as fit best.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def source_cuts(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFr
     """One row per source: source_size, target, whole passes over it, and where the last pass ends.
 
     ``docs`` is the result of ``sized``.  The last pass takes documents with a key below
-    ``cut_key`` whole, and ``cut_words`` words of each document at that key.
+    ``cut_key``, and ``cut_rows`` of the ``ties`` documents at that key.
     """
     span = F.shiftright("key", 64 - RANGE_BITS)
     ranges = pin(docs.groupBy("source", span.alias("span")).agg(F.sum("size").alias("words")))
@@ -85,42 +86,40 @@ def source_cuts(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFr
     keys = (docs.join(there, F.col("source").eqNullSafe(F.col("s")) & (span == F.col("last_span")))
             .groupBy("source", "key", "rest").agg(F.sum("size").alias("words"), F.count("*").alias("ties")))
     cut = ending(keys, "key").select(F.col("source").alias("s"), F.col("key").alias("cut_key"),
-                                     F.floor(F.col("rest") / F.col("ties")).alias("cut_words"))
+                                     F.round(F.col("rest") * F.col("ties") / F.col("words")).cast("long").alias("cut_rows"), "ties")
     return pin(plan.drop("rest").join(cut, F.col("source").eqNullSafe(F.col("s")), "left").drop("s"))
 
 
-def _last_pass(size: Column) -> Column:
-    key = F.col("key")
-    return F.coalesce(F.when(key < F.col("cut_key"), size)
-                      .when(key == F.col("cut_key"), F.least(size, F.col("cut_words"))), F.lit(0))
+def _with_times(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``rows`` (with source and key) joined with their source's cut, and how many ``times`` each is taken."""
+    joined = rows.join(cuts.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    before = F.coalesce(F.col("key") < F.col("cut_key"), F.lit(False))
+    at_cut = F.coalesce(F.col("key") == F.col("cut_key"), F.lit(False))
+    some = F.col("cut_rows").between(1, F.col("ties") - 1)
+    times = lambda also: F.col("passes") + (before | also).cast("long")
+    if cuts.where(some).isEmpty():
+        return joined.withColumn("times", times(at_cut & (F.col("cut_rows") > 0)))
+    # Only some of several identical rows are taken: number these few.
+    tied = at_cut & F.coalesce(some, F.lit(False))
+    nth = F.row_number().over(Window.partitionBy("source").orderBy("key"))
+    return (joined.where(~tied).withColumn("times", times(at_cut & (F.col("cut_rows") > 0)))
+            .unionByName(joined.where(tied).withColumn("times", times(nth <= F.col("cut_rows")))))
 
 
 def mix_amounts(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """doc_id, size, source, source_size, target and taken (words, repeats counted) per document."""
     slim = pin(sized(docs))
-    cuts = source_cuts(slim, weights).withColumnRenamed("source", "s")
-    taken = F.col("passes") * F.col("size") + _last_pass(F.col("size"))
-    return (slim.join(cuts, F.col("source").eqNullSafe(F.col("s")))
-            .select("doc_id", "size", "source", "source_size", "target", taken.cast("long").alias("taken")))
+    return _with_times(slim, source_cuts(slim, weights)).select(
+        "doc_id", "size", "source", "source_size", "target", (F.col("times") * F.col("size")).cast("long").alias("taken"))
 
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """The mixed corpus: rows of ``docs``, repeated or left out as the budgets say.
 
-    The one document at which a source's budget ends appears with its first words only.  All
-    columns of ``docs`` stay, whatever their names.
+    All columns of ``docs`` stay as they are, whatever their names.
     """
-    cuts = source_cuts(pin(sized(docs)), weights).select(F.struct("*").alias("cut"))
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    joined = (rows.join(cuts, F.col("row.source").eqNullSafe(F.col("cut.source")))
-              .select("row", "cut.passes", "cut.cut_key", "cut.cut_words",
-                      _key(F.col("row.doc_id"), F.col("row.text")).alias("key")))
-    text = F.col("row.text")
-    whole = F.col("passes") + F.coalesce((F.col("key") < F.col("cut_key")).cast("long"), F.lit(0))
-    pieces = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD_PATTERN), F.lit(0))
-    part = F.when((F.col("key") == F.col("cut_key")) & (F.col("cut_words") > 0),
-                  F.array(F.array_join(F.slice(pieces, F.lit(1), F.col("cut_words").cast("int")), "")))
-    texts = F.concat(F.array_repeat(text, whole.cast("int")), F.coalesce(part, F.array().cast("array<string>")))
-    out = joined.where(text.rlike(WORD_PATTERN)).select("row", F.explode(texts).alias("taken_text"))
-    return out.select(*[F.col("taken_text").alias(c) if c == "text" else F.col("row")[c].alias(c)
-                        for c in docs.columns])
+    cuts = source_cuts(pin(sized(docs)), weights)
+    rows = docs.where(docs["text"].rlike(WORD_PATTERN)).select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["source"], _key(docs["doc_id"], docs["text"]).alias("key"))
+    taken = _with_times(rows, cuts).where("times > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("times"))))
+    return taken.select(*[F.col("row")[c].alias(c) for c in docs.columns])
