@@ -147,15 +147,35 @@ def test_language_model(spark, docs, none):
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in words))
         assert r.score < 0
     # Chances of all known words and one unknown add up to one in every context.
-    known = model.words.select(F.sum("shared"), F.sum(F.aggregate("own", F.lit(0.0), lambda a, b: a + b))).first()
-    assert known[0] + model.unknown == pytest.approx(1, abs=0.1)
+    assert model.words.where("count > 0").agg(F.sum("shared")).first()[0] + model.unknown == pytest.approx(1, abs=0.01)
+    contexts = model.pairs.groupBy("u").agg(F.sum("own").alias("own"), F.max("backoff").alias("backoff")).collect()
+    assert len(contexts) == v  # every word but the end, and the start
+    assert all(c.own + c.backoff == pytest.approx(1, abs=0.1) for c in contexts)
     assert all(r.n_known == 0 for r in language_model.score(docs, language_model.train(none)).collect())
 
 
+def test_recurring_pairs_are_learnt(spark):
+    rng = random.Random(4)
+    follower = {f"{i}xyz": f"{(7 * i + 3) % 50}xyz" for i in range(50)}  # all words end alike
+
+    def chain(n):
+        words = [rng.choice(list(follower))]
+        while len(words) < n:
+            words.append(follower[words[-1]])
+        return words
+
+    told = [chain(20) for _ in range(200)]
+    mixed_up = [rng.sample(w, len(w)) for w in told[:20]]
+    frame = lambda texts: spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    model = language_model.train(frame(told))
+    mean = lambda texts: np.mean([r.score / r.n_tokens for r in language_model.score(frame(texts), model).collect()])
+    assert mean(told[:20]) > mean(mixed_up) + 0.5
+
+
 def test_few_words_looked_up_in_place(docs, monkeypatch):
     model = language_model.train(docs)
     whole = {r.doc_id: r.score for r in language_model.score(docs, model).collect()}
-    monkeypatch.setattr(language_model, "HEAD_WORDS", 3)
+    monkeypatch.setattr(language_model, "HEAD_TERMS", 3)
     joined = {r.doc_id: r.score for r in language_model.score(docs, model).collect()}
     assert joined == pytest.approx(whole, rel=1e-4)
 

@@ -1,20 +1,23 @@
 """Scores of texts under a hierarchical Pitman-Yor language model.
 
-Every word is a customer of the restaurant of its context: the class of the word before it, told by
-that word's last letters.  A customer who opens a new table sends one to the shared parent
-restaurant, whose own parent gives every word the same chance.  Seatings are sampled by Gibbs
-sweeps: given how many tables each restaurant has in all, the customers of different words are
-independent, so each sweep reseats all words in parallel and returns one total per restaurant.
-Predictive probabilities are averaged over several seatings.
-
-Counts cover every training text and stay distributed.  To score, the most frequent words (a fixed
-number, so a bounded table) are looked up where the texts are; only the others are joined.
+Every word is a customer of the restaurant of its context, the word before it.  A customer who opens
+a new table sends one to the shared parent restaurant, whose own parent gives every word the same
+chance.  Seatings are sampled in sweeps: given how many tables each context has in all and each
+word's chance in the parent, the customers of different pairs (context, word) are independent, so
+each sweep reseats all pairs in parallel.  A pair seen once always has one table.  Own chances are
+averaged over several seatings.
+
+Counts cover every pair of the training texts and stay distributed.  A word's chance is that of the
+parent, times the context's weight of the parent, times a factor above one if the pair was seen.  In
+logarithms these are three terms, each found by a key of its own.  To score, the most frequent terms
+(a fixed number, so a bounded table) are looked up where the texts are; only the others are joined.
 
 A text's tokens are its lower-cased words and one end.  A null text counts as empty: only an end.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,10 +29,9 @@ from pyspark.sql import functions as F
 from turnstile.llm.tables import pin
 from turnstile.llm.words import Words, mixed, word_blocks
 
-CLASSES = 64
-HEAD_WORDS = 1 << 16
+HEAD_TERMS = 1 << 16
 MERGE_ROWS = 1 << 21
-END = np.uint64(0xE0D)
+START, END = np.uint64(0x57A), np.uint64(0xE0D)
 
 DISCOUNT, STRENGTH = 0.8, 20.0
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 20.0
@@ -37,60 +39,53 @@ SWEEPS, SEATINGS = 3, 4
 
 
 class Model(NamedTuple):
-    words: DataFrame        # w, count, shared (chance in the parent), classes and own (chance of its own in each)
-    backoff: np.ndarray     # per class, the weight of the parent
-    unknown: float          # a new word's chance in the parent
+    words: DataFrame    # w, count, shared (chance in the parent), backoff (weight of the parent after this word)
+    pairs: DataFrame    # u (context), w, n, own (chance of its own), shared, backoff
+    unknown: float      # a new word's chance in the parent
     tokens: int
     types: int
 
 
 def tokens(words: Words, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, word hash and context class of every token; the ends come last."""
-    size = words.end - words.start
-    ending = np.zeros(len(size), np.uint64)
-    for back in (1, 2, 3):
-        letter = words.data[np.maximum(words.end - back, 0)] if len(size) else words.data[:0]
-        ending = ending * np.uint64(257) + np.where(size >= back, letter, 0).astype(np.uint64)
-    kind = (mixed(ending + np.uint64(1)) % np.uint64(CLASSES - 1)).astype(np.int64) + 1
-    before = np.concatenate([[0], kind[:-1]])[: len(kind)]
-    before[np.flatnonzero(np.diff(words.text, prepend=-1))] = 0
-    last = np.zeros(texts, np.int64)
-    last[words.text] = kind  # of equal indices, the last one stays
-    return (np.concatenate([words.text, np.arange(texts)]), np.concatenate([words.hash, np.full(texts, END)]),
-            np.concatenate([before, last]))
-
-
-def _summed(word: np.ndarray, kind: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
-    order = np.lexsort((kind, word))
-    word, kind, n = word[order], kind[order], n[order]
-    first = np.flatnonzero((np.diff(word, prepend=word[:1] + np.uint64(1)) != 0) | (np.diff(kind, prepend=-1) != 0))
-    return [word[first], kind[first], np.add.reduceat(n, first)] if len(first) else [word, kind, n]
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """One row per word: its hash ``w``, and how often it follows each class (``classes``, ``counts``)."""
+    """Text, context (hash of the word before) and word hash of every token; the ends come last."""
+    before = np.concatenate([[START], words.hash[:-1]])[: len(words.hash)].astype(np.uint64)
+    before[np.flatnonzero(np.diff(words.text, prepend=-1))] = START
+    last = np.full(texts, START)
+    last[words.text] = words.hash  # of equal indices, the last one stays
+    return (np.concatenate([words.text, np.arange(texts)]), np.concatenate([before, last]),
+            np.concatenate([words.hash, np.full(texts, END)]))
+
+
+def _summed(context: np.ndarray, word: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+    order = np.lexsort((word, context))
+    context, word, n = context[order], word[order], n[order]
+    new = np.ones(len(n), bool)
+    new[1:] = (context[1:] != context[:-1]) | (word[1:] != word[:-1])
+    first = np.flatnonzero(new)
+    return [context[first], word[first], np.add.reduceat(n, first)] if len(first) else [context, word, n]
+
+
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """How often (``n``) the word with hash ``w`` follows the one with hash ``u``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def told(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
-            word, kind, n = _summed(*(np.concatenate(x) for x in zip(*parts)))
-            return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(kind.astype(np.int16)), pa.array(n)], ["w", "class", "n"])
+            context, word, n = _summed(*(np.concatenate(x) for x in zip(*parts)))
+            return pa.RecordBatch.from_arrays([pa.array(context.view(np.int64)), pa.array(word.view(np.int64)), pa.array(n)], ["u", "w", "n"])
 
         held, rows = [], 0
         for batch in batches:
             for at, to, words in word_blocks(batch["text"]):
-                _, word, kind = tokens(words, to - at)
-                held.append(_summed(word, kind, np.ones(len(word), np.int64)))
-                rows += len(held[-1][0])
+                _, context, word = tokens(words, to - at)
+                held.append([context, word, np.ones(len(word), np.int64)])
+                rows += len(word)
                 if rows > MERGE_ROWS:
                     yield told(held)
                     held, rows = [], 0
         if held:
             yield told(held)
 
-    cells = (docs.select("text").mapInArrow(run, "w long, class short, n long")
-             .repartition("w").groupBy("w", "class").agg(F.sum("n").alias("n")))
-    return cells.groupBy("w").agg(F.collect_list(F.struct("class", "n")).alias("cells")).select(  # CLASSES entries at most
-        "w", F.col("cells.class").alias("classes"), F.col("cells.n").alias("counts"))
+    return docs.select("text").mapInArrow(run, "u long, w long, n long").groupBy("u", "w").agg(F.sum("n").alias("n"))
 
 
 def seated(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -109,97 +104,97 @@ def seated(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.rand
     return tables
 
 
-class Totals(NamedTuple):
-    customers: np.ndarray   # per class
-    tables: np.ndarray      # per class
-    root_tables: float
-    types: int
+def _rng(batch: pa.RecordBatch, sweep: int) -> np.random.Generator:
+    return np.random.default_rng([sweep, batch["w"][0].as_py() & 0xFFFFFFFF, len(batch)])  # a repeated task draws the same
+
 
+def _by_word(pairs: DataFrame, tables: str) -> DataFrame:
+    """Per word: its count, how many words follow it, and the tables of its restaurant and of it in others."""
+    none = F.lit(0).cast("long")
+    sides = pairs.select(F.explode(F.array(
+        F.struct(F.col("u").alias("w"), none.alias("count"), F.col("n").alias("follow"), F.col(tables).alias("tables"), none.alias("seen")),
+        F.struct("w", F.col("n").alias("count"), none.alias("follow"), none.alias("tables"), F.col(tables).alias("seen")))).alias("side")).select("side.*")
+    return sides.groupBy("w").agg(*[F.sum(c).alias(c) for c in ("count", "follow", "tables", "seen")])
 
-def _seating(owner, kind, n, words, totals: Totals, rng) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One sample: tables of each word and class, tables of each word in the parent, and its chance there."""
-    guests = totals.tables.sum()
-    each = (ROOT_STRENGTH + ROOT_DISCOUNT * totals.root_tables) / (totals.types + 1)
-    # The parent's view of a word before its customers are reseated: one table for each class it follows.
-    seen = np.bincount(owner, minlength=words)
-    for _ in range(2):
-        chance = (seen - ROOT_DISCOUNT * np.minimum(seen, 1) + each) / (ROOT_STRENGTH + guests)
-        tables = seated(n, (STRENGTH + DISCOUNT * totals.tables)[kind] * chance[owner], DISCOUNT, rng)
-        seen = np.bincount(owner, tables, words).astype(np.int64)
-    root = seated(seen, np.full(words, each), ROOT_DISCOUNT, rng)
-    return tables, root, (seen - ROOT_DISCOUNT * root + each) / (ROOT_STRENGTH + guests)
 
+def _with_chances(words: DataFrame, types: int, root_tables: float, sweep: int) -> tuple[DataFrame, float, float]:
+    """``words`` with shared and backoff, a new word's chance, and the tables of the parent."""
+    each = (ROOT_STRENGTH + ROOT_DISCOUNT * root_tables) / (types + 1)
 
-def _cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    ends = batch["classes"].offsets.to_numpy()
-    return (np.repeat(np.arange(len(batch)), np.diff(ends)), batch["classes"].flatten().to_numpy().astype(np.int64), batch["counts"].flatten().to_numpy())
+    def root(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                seen = batch["seen"].to_numpy()
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(seated(seen, np.full(len(seen), each), ROOT_DISCOUNT, _rng(batch, sweep)))], [*batch.schema.names, "root"])
 
+    words = pin(words.mapInArrow(root, "w long, count long, follow long, tables long, seen long, root long"))
+    sums = words.agg(F.sum("seen").alias("seen"), F.sum("root").alias("root")).first()
+    guests, root_tables = ROOT_STRENGTH + (sums["seen"] or 0), float(sums["root"] or 0)
+    each = (ROOT_STRENGTH + ROOT_DISCOUNT * root_tables) / (types + 1)
+    return (words.withColumn("shared", (F.col("seen") - ROOT_DISCOUNT * F.col("root") + each) / guests)
+            .withColumn("backoff", (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("follow")))), each / guests, root_tables
 
-def _rng(batch: pa.RecordBatch, sweep: int) -> np.random.Generator:
-    return np.random.default_rng([sweep, batch["w"][0].as_py() & 0xFFFFFFFF, len(batch)])  # a repeated task draws the same
+
+def _placed(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """``pairs`` with the word's chance in the parent, and the context's customers and weight of the parent."""
+    return (pairs.join(words.select(F.col("w").alias("of"), "follow", "backoff"), F.col("u") == F.col("of")).drop("of")
+            .join(words.select("w", "shared"), "w").select("u", "w", "n", "follow", "backoff", "shared"))
+
+
+def _tables(batch: pa.RecordBatch, rng: np.random.Generator) -> np.ndarray:
+    pull = batch["backoff"].to_numpy() * (STRENGTH + batch["follow"].to_numpy()) * batch["shared"].to_numpy()
+    return seated(batch["n"].to_numpy(), pull, DISCOUNT, rng)
 
 
 def train(docs: DataFrame) -> Model:
     """Count all texts of ``docs`` and sample the seatings."""
-    counts = pin(word_counts(docs))
-    per_class = counts.select(F.explode(F.arrays_zip("classes", "counts")).alias("c")).groupBy("c.classes").agg(F.sum("c.counts").alias("n"), F.count("*").alias("types")).collect()
-    customers, tables = np.zeros(CLASSES), np.zeros(CLASSES)
-    for r in per_class:
-        customers[r["classes"]], tables[r["classes"]] = r["n"], r["types"]
-    types = counts.count()
-    totals = Totals(customers, tables, float(types), types)
+    pairs = pin(pair_counts(docs))
+    once = pin(_by_word(pairs.withColumn("t", F.lit(1).cast("long")), "t"))
+    tokens, types = once.agg(F.sum("count"), F.count(F.when(F.col("count") > 0, 1))).first()
+    words, unknown, root_tables = _with_chances(once, types, float(types), 0)
     for sweep in range(SWEEPS):
-        def reseat(batches: Iterator[pa.RecordBatch], totals=totals, sweep=sweep) -> Iterator[pa.RecordBatch]:
-            taken = np.zeros(CLASSES + 1)
+        def reseat(batches: Iterator[pa.RecordBatch], sweep=sweep) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if len(batch):
-                    owner, kind, n = _cells(batch)
-                    here, root, _ = _seating(owner, kind, n, len(batch), totals, _rng(batch, sweep))
-                    taken += np.append(np.bincount(kind, here, CLASSES), root.sum())
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES + 1)), pa.array(taken)], ["class", "tables"])
+                    more = _tables(batch, _rng(batch, sweep)) - 1
+                    yield pa.RecordBatch.from_arrays([batch["u"], batch["w"], batch["n"], pa.array(more)], ["u", "w", "n", "more"])
 
-        sums = counts.mapInArrow(reseat, "class long, tables double").groupBy("class").agg(F.sum("tables").alias("n")).collect()
-        taken = np.zeros(CLASSES + 1)
-        for r in sums:
-            taken[r["class"]] = r["n"]
-        totals = Totals(customers, taken[:-1], taken[-1], types)
+        more = _by_word(_placed(pairs.where("n > 1"), words).mapInArrow(reseat, "u long, w long, n long, more long").where("more > 0"), "more")
+        more = more.select("w", F.col("tables").alias("more_tables"), F.col("seen").alias("more_seen"))
+        reseated = once.join(more, "w", "left").select(
+            "w", "count", "follow", *[(F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in ("tables", "seen")])
+        words, unknown, root_tables = _with_chances(reseated, types, root_tables, sweep + 1)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            owner, kind, n = _cells(batch)
-            own, shared = np.zeros(len(n)), np.zeros(len(batch))
-            for i in range(SEATINGS):
-                here, _, chance = _seating(owner, kind, n, len(batch), totals, _rng(batch, SWEEPS + i))
-                own += (n - DISCOUNT * here) / (STRENGTH + totals.customers[kind]) / SEATINGS
-                shared += chance / SEATINGS
-            count = np.bincount(owner, n, len(batch)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["w"], pa.array(count), pa.array(shared), batch["classes"], pa.ListArray.from_arrays(batch["classes"].offsets, pa.array(own.astype(np.float32)))],
-                                             ["w", "count", "shared", "classes", "own"])
-
-    words = pin(counts.mapInArrow(predict, "w long, count long, shared double, classes array<short>, own array<float>"))
-    backoff = (STRENGTH + DISCOUNT * totals.tables) / (STRENGTH + customers)
-    unknown = (ROOT_STRENGTH + ROOT_DISCOUNT * totals.root_tables) / (types + 1) / (ROOT_STRENGTH + totals.tables.sum())
-    return Model(words, backoff, float(unknown), int(customers.sum()), types)
-
-
-def _head(model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes (ascending), counts and log10 chances by class of the most frequent words."""
+            if len(batch):
+                tables = sum(_tables(batch, _rng(batch, SWEEPS + i)) for i in range(SEATINGS)) / SEATINGS
+                own = (batch["n"].to_numpy() - DISCOUNT * tables) / (STRENGTH + batch["follow"].to_numpy())
+                yield pa.RecordBatch.from_arrays([batch["u"], batch["w"], batch["n"], pa.array(own), batch["shared"], batch["backoff"]],
+                                                 ["u", "w", "n", "own", "shared", "backoff"])
+
+    seen = _placed(pairs, words).mapInArrow(predict, "u long, w long, n long, own double, shared double, backoff double")
+    return Model(words.select("w", "count", "follow", "shared", "backoff"), seen, unknown, int(tokens or 0), types)
+
+
+def _pair_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mixed(mixed(context + np.uint64(1)) ^ (word * np.uint64(3)))
+
+
+def _terms(model: Model) -> DataFrame:
+    """key, uses, count (of a word, else null) and value (log10) of every term."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chance = model.backoff * batch["shared"].to_numpy()[:, None]
-            ends = batch["classes"].offsets.to_numpy()
-            chance[np.repeat(np.arange(len(batch)), np.diff(ends)), batch["classes"].flatten().to_numpy()] += batch["own"].flatten().to_numpy()
-            yield pa.RecordBatch.from_arrays([batch["w"], batch["count"], pa.array([row.tobytes() for row in np.log10(chance).astype(np.float32)])], ["w", "count", "chance"])
-
-    words, model = model.words, model._replace(words=None)
-    top = words.orderBy(F.col("count").desc(), "w").limit(HEAD_WORDS).mapInArrow(run, "w long, count long, chance binary").toPandas()
-    keys = top["w"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    chance = np.frombuffer(b"".join(top["chance"]), np.float32).reshape(-1, CLASSES)
-    return keys[order], top["count"].to_numpy(np.int64)[order], chance[order]
+            context, word = (batch[c].to_numpy().view(np.uint64) for c in ("u", "w"))
+            factor = 1 + batch["own"].to_numpy() / (batch["backoff"].to_numpy() * batch["shared"].to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(_pair_key(context, word).view(np.int64)), batch["n"], pa.array(np.log10(factor).astype(np.float32))], ["key", "uses", "value"])
+
+    none = F.lit(None).cast("long").alias("count")
+    words = model.words.where("count > 0").select(F.col("w").alias("key"), F.col("count").alias("uses"), "count", F.log10("shared").cast("float").alias("value"))
+    contexts = model.words.where("follow > 0").select(F.bitwise_not("w").alias("key"), F.col("follow").alias("uses"), none, F.log10("backoff").cast("float").alias("value"))
+    pairs = model.pairs.mapInArrow(run, "key long, uses long, value float").select("key", "uses", none, "value")
+    return pin(words.unionByName(contexts).unionByName(pairs))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -207,48 +202,56 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     ``score`` is the text's log10 probability; ``base_score`` that of single words by their counts.
     """
-    head = docs.sparkSession.sparkContext.broadcast(_head(model))
+    terms = _terms(model)
+    top = terms.orderBy(F.col("uses").desc(), "key").limit(HEAD_TERMS).toPandas()
+    keys = top["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    head = docs.sparkSession.sparkContext.broadcast(
+        (keys[order], top["count"].fillna(0).to_numpy(np.int64)[order], top["value"].to_numpy(np.float32)[order]))
     all_tokens = model.tokens + 0.5 * (model.types + 1)
     number = F.monotonically_increasing_id()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, chance = head.value
+        keys, counts, values = head.value
         for batch in batches:
             for at, to, words in word_blocks(batch["text"]):
                 texts = to - at
-                text, word, kind = tokens(words, texts)
-                place = np.minimum(np.searchsorted(keys, word), max(len(keys) - 1, 0))
-                found = keys[place] == word if len(keys) else np.zeros(len(word), bool)
-                t, p = text[found], place[found]
+                text, context, word = tokens(words, texts)
+                size = np.bincount(text, minlength=texts)
+                key = np.concatenate([word, ~context, _pair_key(context, word)])
+                is_word = np.arange(len(key)) < len(word)
+                text = np.tile(text, 3)
+                place = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
+                found = keys[place] == key if len(keys) else np.zeros(len(key), bool)
+                value = np.bincount(text[found], values[place[found]], texts)
+                t, p = text[found & is_word], place[found & is_word]
                 base = np.bincount(t, np.log10((counts[p] + 0.5) / all_tokens), texts)
-                value = np.bincount(t, chance[p, kind[found]], texts)
                 rare = np.flatnonzero(~found)
-                mark = mixed(word[rare] ^ mixed((text[rare] * CLASSES + kind[rare]).astype(np.uint64)))
-                _, first, times = np.unique(mark, return_index=True, return_counts=True)
+                _, first, times = np.unique(mixed(key[rare] ^ mixed(text[rare].astype(np.uint64))), return_index=True, return_counts=True)
                 rare = rare[first]
+                in_order = np.argsort(text[rare], kind="stable")
+                rare, times = rare[in_order], times[in_order]
                 row, ids = batch["row"].to_numpy()[at:to], batch["doc_id"].slice(at, texts)
-                own = mixed(row.astype(np.uint64)).view(np.int64)  # spreads these rows over the join; class -1 matches nothing
+                own = mixed(row.astype(np.uint64) ^ np.uint64(0xA5A5A5A5)).view(np.int64)  # spreads these rows over the join
                 put = lambda a, b, kind: pa.array(np.concatenate([a, b]).astype(kind))
                 none = np.zeros(len(rare))
                 yield pa.RecordBatch.from_arrays([
-                    put(row, row[text[rare]], np.int64), pa.concat_arrays([ids, pa.nulls(len(rare), pa.int64())]), put(own, word[rare].view(np.int64), np.int64),
-                    put(np.full(texts, -1), kind[rare], np.int16), put(np.bincount(text, minlength=texts) - np.bincount(text[rare], times, texts), times, np.int64),
+                    put(row, row[text[rare]], np.int64), pa.concat_arrays([ids, pa.nulls(len(rare), pa.int64())]), put(own, key[rare].view(np.int64), np.int64),
+                    put(np.zeros(texts), 1 + is_word[rare], np.int8), put(size, times, np.int64),
                     put(np.bincount(t, minlength=texts), none, np.int64), put(base, none, float), put(value, none, float)],
-                    ["row", "doc_id", "w", "class", "n", "known", "base", "value"])
+                    ["row", "doc_id", "of", "kind", "n", "known", "base", "sum"])
 
+    # kind: 0 for a text's sums over the terms found in place, 2 for a word, 1 for another term
     parts = docs.select(number.alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "row long, doc_id long, w long, class short, n long, known long, base double, value double")
-    model_words = model.words.withColumnRenamed("w", "word")
-    joined = parts.join(model_words, F.col("w") == F.col("word"), "left")
-    count, rare = F.coalesce("count", F.lit(0)), F.col("class") >= 0
-    own = F.coalesce(F.try_element_at("own", F.nullif(F.array_position("classes", F.col("class")), F.lit(0)).cast("int")), F.lit(0.0))
-    backoff = F.element_at(F.array(*[F.lit(float(b)) for b in model.backoff]), F.when(rare, F.col("class") + 1).otherwise(1).cast("int"))
-    chance = own + backoff * F.coalesce("shared", F.lit(model.unknown))
-    n = F.col("n")
+        run, "row long, doc_id long, of long, kind byte, n long, known long, base double, sum double")
+    joined = parts.join(terms.select("key", "count", "value"), F.col("of") == F.col("key"), "left")
+    n, text, word = F.col("n"), F.col("kind") == 0, F.col("kind") == 2
+    count = F.coalesce("count", F.lit(0))
+    term = F.coalesce("value", F.when(word, F.lit(math.log10(model.unknown))).otherwise(0.0))
     return (joined.select(
-        "row", "doc_id", "n", F.when(rare, F.when(count > 0, n).otherwise(0)).otherwise(F.col("known")).alias("known"),
-        F.when(rare, n * F.log10((count + 0.5) / all_tokens)).otherwise(F.col("base")).alias("base"),
-        F.when(rare, n * F.log10(chance)).otherwise(F.col("value")).alias("value"))
+        "row", "doc_id", F.when(text, n).otherwise(0).alias("n"), F.when(text, F.col("known")).when(word & (count > 0), n).otherwise(0).alias("known"),
+        F.when(text, F.col("base")).when(word, n * F.log10((count + 0.5) / all_tokens)).otherwise(0.0).alias("base"),
+        F.when(text, F.col("sum")).otherwise(n * term).alias("value"))
         .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known"),
                             F.lit(model.tokens).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("value").alias("score"))
         .drop("row"))
