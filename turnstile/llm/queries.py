@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import (bpe, chat, embeddings, fingerprints, language_model, mixing, quality, sharding,
+from turnstile.llm import (bpe, chat, divergence, embeddings, fingerprints, language_model, mixing, quality, sharding,
                            simhash, toxicity)
 from turnstile.llm.tables import id_remainder, table
 
@@ -89,3 +89,8 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     held_out = id_remainder(F.col("doc_id")) == 1
     scores = language_model.score(docs, language_model.train(docs.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the word use of each source lies from the others of its language, and its own words."""
+    return divergence.source_divergences(table(spark, root, "documents")).select("lang", "source", "part", "item", "value", "rank")
