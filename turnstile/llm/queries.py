@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.llm import (bpe, chat, divergence, embeddings, fingerprints, language_model, mixing, quality, sharding,
-                           simhash, toxicity)
+                           simhash, toxicity, whitening)
 from turnstile.llm.tables import id_remainder, table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -94,3 +94,8 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def source_divergence(spark: SparkSession, root: str) -> DataFrame:
     """How far the word use of each source lies from the others of its language, and its own words."""
     return divergence.source_divergences(table(spark, root, "documents")).select("lang", "source", "part", "item", "value", "rank")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first 16 whitened principal components of every embedding."""
+    return whitening.whitened(table(spark, root, "embeddings"))
