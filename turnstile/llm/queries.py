@@ -11,11 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import (bpe, chat, divergence, embeddings, fingerprints, language_model, mixing, quality, sharding,
-                           simhash, toxicity, whitening)
-from turnstile.llm.tables import id_remainder, table
+from turnstile.llm import (bpe, chat, divergence, embeddings, fingerprints, language_model, mixing, packing, quality,
+                           sharding, simhash, toxicity, whitening)
+from turnstile.llm.tables import id_remainder, pin, table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+PACKED_TOKENIZER = "byte_bpe_50k.json"
 #: Scores from which a document counts as toxic, and as good enough.
 TOXIC_FROM, GOOD_FROM = 0.5, 0.3
 
@@ -99,3 +100,10 @@ def source_divergence(spark: SparkSession, root: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The first 16 whitened principal components of every embedding."""
     return whitening.whitened(table(spark, root, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of 1,024 tokens."""
+    pieces = packing.token_pieces(table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], PACKED_TOKENIZER))
+    slim = pin(pieces.select("doc_id", "piece", "start", F.col("length").cast("long"), F.crc32("ids").alias("ids_crc32")))
+    return packing.pack(slim)
