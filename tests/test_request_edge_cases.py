@@ -421,3 +421,52 @@ def test_audit_rows_cover_clients_terms_payments_and_bookings(spark):
         ("booking_created", 2, 50), ("client_created", 1, 50), ("membership_created", 1, 50), ("membership_voided", 1, 50),
         ("payment_recorded", 1, 50), ("payment_recorded", 2, 50)]
     assert len({r.id for r in rows}) == 6
+
+
+def _enrolments(spark, rows):
+    return spark.createDataFrame(
+        [(i, TS(f"2024-03-30T10:{i:02d}:00"), 1, "recepcionista", kind, user, ced, "Ana", None, None, "user") for i, (kind, user, ced) in enumerate(rows)],
+        "request_id long, requested_at timestamp, gym_id long, actor_role string, kind string, user_id long, "
+        "cedula string, name string, email string, phone string, role string")
+
+
+def test_a_place_left_is_free_for_the_next_client(spark):
+    users = [{"id": i, "cedula": str(i), "name": "n", "is_active": True} for i in range(1, 5)]
+    roles = [{"id": i, "user_id": i, "gym_id": 1, "role": "user", "is_active": i < 4} for i in range(1, 5)]
+    t = tables(spark, gyms=[{**GYM, "saas_max_users": 3}], users=users, user_gym_roles=roles)  # three clients, no place left
+    out = accounts.enroll_members(t, _enrolments(spark, [
+        ("reactivate", 4, None), ("deactivate", 1, None), ("deactivate", 1, None), ("reactivate", 4, None), ("reactivate", 4, None),
+        ("create", None, "900"), ("reactivate", 2, None), ("deactivate", 4, None), ("create", None, "900"), ("create", None, "901"),
+        ("deactivate", 2, None), ("create", None, "900")]), "2024-03-30T18:00:00")
+    assert [r.decision for r in out["decisions"].orderBy("request_id").collect()] == [
+        "over_limit", "applied", "applied", "applied", "applied",  # one place was freed, though asked for twice; it is taken once
+        "over_limit", "applied", "applied", "applied", "over_limit", "applied", "duplicate_cedula"]
+
+
+def test_a_gym_over_its_limit_waits_until_enough_have_left(spark):
+    users = [{"id": i, "cedula": str(i), "name": "n", "is_active": True} for i in range(1, 6)]
+    roles = [{"id": i, "user_id": i, "gym_id": 1, "role": "user", "is_active": True} for i in range(1, 6)]
+    t = tables(spark, gyms=[{**GYM, "saas_max_users": 3}], users=users, user_gym_roles=roles)  # two too many
+    out = accounts.enroll_members(t, _enrolments(spark, [
+        ("deactivate", 1, None), ("create", None, "900"), ("deactivate", 2, None), ("create", None, "901"), ("deactivate", 3, None), ("create", None, "902")]), "2024-03-30T18:00:00")
+    assert [r.decision for r in out["decisions"].orderBy("request_id").collect()] == ["applied", "over_limit", "applied", "over_limit", "applied", "applied"]
+
+
+def test_a_seat_given_back_can_be_booked_at_once(spark):
+    classes = [{"id": 1, "gym_id": 1, "class_date": dt.date(2024, 3, 30), "start_time": 36_000, "max_capacity": 1}]  # 15:00 UTC
+    t = tables(spark, gyms=[GYM], class_instances=classes)
+    log = [  # booking, action, gym, person, class, time
+        (1, "book", 1, 10, 1, "08:00"), (2, "book", 1, 11, 1, "09:00"), (2, "cancel", 1, 11, 1, "09:30"), (1, "cancel", 1, 10, 1, "10:00"),
+        (3, "book", 1, 12, 1, "10:00"), (4, "book", 1, 12, 1, "10:01"), (3, "cancel", 1, 12, 1, "15:00"), (5, "book", 1, 13, 1, "15:01"),
+        (6, "book", 2, 13, 1, "08:00"), (7, "book", 1, 14, 1, None)]
+    rows = spark.createDataFrame([(*r[:5], TS(f"2024-03-30T{r[5]}:00") if r[5] else None) for r in log],
+                                 "booking_id long, action string, gym_id long, user_id long, class_instance_id long, requested_at timestamp")
+    decide = lambda df: {(r.booking_id, r.action): r.decision for r in changes.replay_booking_log(t, df).collect()}
+    got = decide(rows.where("booking_id <> 7"))
+    # Booking 3 asks at the moment booking 1 is given back; bookings of one moment come first, so it is too early.
+    assert got == {(1, "book"): "accepted", (2, "book"): "full", (2, "cancel"): "no_booking", (1, "cancel"): "accepted", (3, "book"): "full",
+                   (4, "book"): "accepted", (3, "cancel"): "no_booking", (5, "book"): "started", (6, "book"): "no_class"}
+    assert decide(rows)[7, "book"] == "accepted" and decide(rows)[1, "book"] == "full"  # an unknown time comes first
+    roomy = tables(spark, gyms=[GYM], class_instances=[{**classes[0], "max_capacity": 5}])
+    got = {(r.booking_id, r.action): r.decision for r in changes.replay_booking_log(roomy, rows).collect()}
+    assert got[4, "book"] == "duplicate" and got[3, "cancel"] == "started"

@@ -17,6 +17,7 @@ from turnstile.functions import timecols as tc
 from turnstile.operators import common as c
 from turnstile.operators.classes import class_start_local
 from turnstile.operators.maintenance import _same_columns, stable_id
+from turnstile.operators.occupancy import ACCEPTED, INSIDE, decide_occupancy
 from turnstile.session import pin
 from turnstile.sources.tables import Tables
 
@@ -252,3 +253,37 @@ def cancel_classes(t: Tables, requests: DataFrame, as_of) -> tuple[DataFrame, Da
         "request_id", F.coalesce("classes_cancelled", F.lit(0)).cast("long").alias("classes_cancelled"),
         F.coalesce("bookings_cancelled", F.lit(0)).cast("long").alias("bookings_cancelled"))
     return report, classes_next, bookings_next, notes
+
+
+def replay_booking_log(t: Tables, requests: DataFrame) -> DataFrame:
+    """Decide bookings and cancellations of classes in one order, from empty classes on.
+
+    ``requests``: booking_id, action ('book', 'cancel'), gym_id, user_id, class_instance_id and
+    requested_at, at most one of each action for a booking.  Requests apply by time (unknown times
+    first), bookings before cancellations.  A seat that is given back can be booked by the very next
+    request.  The first reason that holds refuses a booking: ``no_class`` in that gym, class
+    ``started``, ``full``, or ``duplicate`` if the person has a seat there; and a cancellation:
+    ``no_booking`` if that booking holds no seat, or ``started``.  Memberships aren't checked.
+    """
+    classes = t.class_instances.select(F.col("id").alias("class_instance_id"), "gym_id", "class_date", "start_time", "max_capacity", F.lit(True).alias("_class"))
+    r = c.with_clock(requests.join(classes, ["class_instance_id", "gym_id"], "left"), t, "1970-01-01", cols=("tz",))
+    books, local = F.col("action") == "book", tc.to_local("requested_at", F.col("tz"))
+    started = F.when(books, local > class_start_local()).otherwise(local >= class_start_local())
+    r = r.withColumn("_request", F.concat_ws(" ", "action", "booking_id"))
+    r = pin(r.withColumn("_started", c.is_true("_class") & F.coalesce(started, F.lit(False))).withColumn("_books", books)
+            .select("_request", "booking_id", "action", "class_instance_id", "requested_at", "user_id", "max_capacity", "_class", "_started", "_books"))
+    asks = r.where(c.is_true("_class") & ~F.col("_started"))
+    outcomes = decide_occupancy(asks.select(
+        F.col("_request").alias("request"), F.col("class_instance_id").alias("place"),
+        F.coalesce(F.col("user_id").cast("string"), F.concat(F.lit("booking "), "booking_id")).alias("person"), F.col("booking_id").alias("seat"),
+        F.col("_books").alias("enters"), F.col("max_capacity").cast("long").alias("room"), F.lit(False).alias("was_inside"), F.lit(False).alias("once"),
+        "requested_at", (~F.col("_books")).alias("_then"), "booking_id"), ["requested_at", "_then", "booking_id"])
+    out = r.join(outcomes.select(F.col("request").alias("_request"), "outcome"), "_request", "left")
+    # Past the start a seat stays taken; whether this booking has one is told by its own request.
+    own = Window.partitionBy("booking_id")
+    booked_at = F.max(F.when(F.col("_books") & (F.col("outcome") == ACCEPTED), F.struct("requested_at"))).over(own)
+    holds = F.coalesce(booked_at <= F.struct("requested_at"), F.lit(False))
+    decision = (F.when(~F.col("_books"), F.when(~holds, "no_booking").when(F.col("_started"), "started").otherwise("accepted"))
+                .when(~c.is_true("_class"), "no_class").when(F.col("_started"), "started")
+                .when(F.col("outcome") == INSIDE, "duplicate").otherwise(F.col("outcome")))
+    return out.select("booking_id", "action", "class_instance_id", "requested_at", decision.alias("decision"))
