@@ -470,3 +470,20 @@ def test_a_seat_given_back_can_be_booked_at_once(spark):
     roomy = tables(spark, gyms=[GYM], class_instances=[{**classes[0], "max_capacity": 5}])
     got = {(r.booking_id, r.action): r.decision for r in changes.replay_booking_log(roomy, rows).collect()}
     assert got[4, "book"] == "duplicate" and got[3, "cancel"] == "started"
+
+
+def test_a_gateway_transaction_pays_once(spark):
+    intents = [{"id": i, "client_transaction_id": f"c{i}", "user_id": 1, "gym_id": 1, "membership_type_id": 1, "amount": Decimal("30"), "status": "pending"}
+               for i in (1, 2, 3)]
+    t = tables(spark, gyms=[GYM], users=[{"id": 1, "is_active": True}], payment_intents=intents,
+               membership_types=[{"id": 1, "gym_id": 1, "duration_value": 1, "duration_unit": "months", "price": Decimal("30")}])
+    # made-up gateway answers, for the test
+    answer = '{"transactionStatus":"%s","statusCode":%d,"transactionId":"%s"}'
+    sent = [("c1", answer % ("Canceled", 2, "t1")), ("c2", answer % ("Approved", 3, "t1")), ("c3", answer % ("Approved", 3, "t1")),
+            ("c2", answer % ("Approved", 3, "t2")), ("c3", answer % ("Approved", 3, "t2"))]
+    rows = spark.createDataFrame([(i, TS(f"2024-03-30T10:0{i}:00"), 1, c, None, r) for i, (c, r) in enumerate(sent)],
+                                 "request_id long, requested_at timestamp, user_id long, client_transaction_id string, card_token string, response string")
+    out = billing.settle_payment_intents(t, rows, "2024-03-30T18:00:00")
+    # A cancelled answer uses up no transaction; c2's second answer settles nothing, so t2 is still free for c3.
+    assert [r.decision for r in out["decisions"].orderBy("request_id").collect()] == ["failed", "completed", "replay", "already_settled", "completed"]
+    assert sorted(r.payphone_transaction_id for r in out["payments"].collect()) == ["t1", "t2"]

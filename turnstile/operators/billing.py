@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from turnstile.functions import timecols as tc
 from turnstile.operators import common as c
 from turnstile.operators.changes import _after_first, _decide, _holds, _update
+from turnstile.operators.claims import first_claims
 from turnstile.operators.maintenance import _same_columns, stable_id
 from turnstile.operators.tenants import charged_cents
 from turnstile.session import pin
@@ -34,7 +35,8 @@ def settle_payment_intents(t: Tables, confirmations: DataFrame, as_of) -> dict[s
     card_token, response (JSON with transactionStatus, statusCode,
     transactionId).  Unknown or another member's intents are rejected;
     completed or failed intents are skipped; a transaction id already on a
-    payment is a replay and changes nothing.  Approval (``Approved`` and code 3)
+    payment, or sent for another intent in the same batch, is a replay and
+    changes nothing.  Approval (``Approved`` and code 3)
     adds the membership term and a gateway payment, stores the card, completes
     the intent and, with consent and a card, turns on auto-renew and restores
     the recurring discount.  Anything else fails the intent.  An expired intent
@@ -52,9 +54,14 @@ def settle_payment_intents(t: Tables, confirmations: DataFrame, as_of) -> dict[s
     unknown, foreign = F.col("intent_id").isNull(), F.col("_owner") != F.col("user_id")
     closed = F.col("_i_status").isin("completed", "failed")
     valid = ~_holds(unknown, foreign, closed, c.is_true("_used"))
+    # An intent is settled once, and a gateway transaction pays for one intent only.
+    accepted = first_claims(r.where(valid).select(
+        F.col("request_id").alias("request"), F.col("intent_id").alias("one"), F.col("_tx").alias("other"),
+        F.coalesce(_approved(F.col("_r")), F.lit(False)).alias("keeps_other"), "requested_at", "request_id"), ["requested_at", "request_id"])
+    r = r.join(accepted.select(F.col("request").alias("request_id"), F.lit(True).alias("_accepted")), "request_id", "left")
     decision = _decide((unknown, "unknown_intent"), (foreign, "foreign_intent"),
-                       (_holds(closed, _after_first(valid, "client_transaction_id")), "already_settled"),
-                       (c.is_true("_used"), "replay"),
+                       (_holds(closed, _after_first(F.col("_accepted"), "client_transaction_id")), "already_settled"),
+                       (~c.is_true("_accepted"), "replay"),
                        (_approved(F.col("_r")), "completed"), otherwise="failed")
     r = pin(c.with_clock(r.withColumn("decision", decision), t, as_of))
     stamp = tc.lit_instant(as_of)
