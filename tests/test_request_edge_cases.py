@@ -207,12 +207,47 @@ def test_patch_modes(spark):
 
 
 def test_latest_record_wins_not_best(spark):
-    cols = "user_id long, gym_id long, exercise string, weight decimal(10,2), unit string, updated_at timestamp"
-    records = spark.createDataFrame([(1, 1, "Sentadilla", Decimal("100"), "lb", TS("2024-01-01T00:00:00"))], cols)
-    updates = spark.createDataFrame([(1, 1, " Sentadilla ", Decimal("90"), None, TS("2024-02-01T00:00:00")),
-                                     (1, 1, "Peso muerto", Decimal("0"), "kg", TS("2024-02-01T00:00:00"))], cols)
-    rows = accounts.upsert_records(records, updates).collect()
-    assert [(r.exercise, r.weight, r.unit) for r in rows] == [("Sentadilla", Decimal("90.00"), "lb")]
+    at = TS("2024-02-01T00:00:00")
+    rows = [(1, 1, 1, " Sentadilla\u00a0\t", Decimal("100"), "", TS("2024-01-01T00:00:00")), (2, 1, 1, "Sentadilla", Decimal("90"), None, at),
+            (3, 1, 1, "Sentadilla", Decimal("95"), "kg", at), (4, 1, 1, "Sentadilla", Decimal("200"), "kg", None), (5, 1, 1, "sentadilla", Decimal("1"), "kg", None),
+            (6, 1, 1, "Peso muerto", Decimal("0"), "kg", at), (7, 1, 1, " \u2003", Decimal("9"), "kg", at), (8, 1, 1, None, Decimal("9"), "kg", at), (9, 1, 1, "Remo", None, "kg", at)]
+    entries = spark.createDataFrame(rows, "id long, user_id long, gym_id long, exercise string, weight decimal(10,2), unit string, created_at timestamp")
+    want = {("Sentadilla", Decimal("95.00"), "kg"), ("sentadilla", Decimal("1.00"), "kg")}
+    out = accounts.upsert_records(None, entries)
+    found = lambda df: {(r.exercise, r.weight, r.unit) for r in df.collect()}
+    assert found(out["records"]) == want
+    assert {r.id: r.reason for r in out["refused"].collect()} == {6: "no_weight", 7: "no_exercise", 8: "no_exercise", 9: "no_weight"}
+    late = accounts.upsert_records(accounts.upsert_records(None, entries.where("id = 3 or id = 5"))["records"], entries.where("id <> 3"))
+    assert found(late["records"]) == want  # whatever the order of arrival
+    assert found(accounts.upsert_records(out["records"], entries)["records"]) == want
+
+
+def test_what_belongs_to_a_gym_goes_with_it(spark):
+    tables_of_gym = ("instructors", "wods", "training_plan_assignments", "notifications")
+    t = tables(spark, gyms=[GYM, {**GYM, "id": 2, "slug": "b"}], **{name: [{"id": 1, "gym_id": 1}, {"id": 2, "gym_id": 2}] for name in tables_of_gym})
+    out = accounts.delete_cascade(t, "gyms", spark.createDataFrame([(1,)], "id long"))
+    assert out["decisions"].first().decision == "deleted"
+    assert {name: [r.id for r in out[name].collect()] for name in tables_of_gym} == {name: [2] for name in tables_of_gym}
+
+
+def test_a_due_renewal_is_charged_and_stamped(spark):
+    person = {"phone": "0991234567", "name": "Ana Paz", "email": "a@x.test", "payphone_token": "card", "payphone_consent_signed": True}
+    gym = {**GYM, "payphone_enabled": True, "payphone_token": "t", "payphone_coding_password": "p"}  # made-up values, for the test
+    term = {"gym_id": 1, "membership_type_id": 3, "start_date": D(2024, 3, 1), "status": "active", "auto_renew": True, "updated_at": TS("2024-03-01T00:00:00")}
+    t = tables(spark, gyms=[gym], users=[{"id": 7, **person}, {"id": 8, **person, "payphone_token": None}],
+               membership_types=[{"id": 3, "gym_id": 1, "price": Decimal("35.50"), "duration_value": 1, "duration_unit": "months"}],
+               memberships=[{**term, "id": 1, "user_id": 7, "end_date": D(2024, 3, 30)}, {**term, "id": 2, "user_id": 7, "end_date": D(2024, 3, 26)},
+                            {**term, "id": 3, "user_id": 8, "end_date": D(2024, 3, 30)},
+                            {**term, "id": 4, "user_id": 7, "end_date": D(2024, 3, 27), "recurring_failed_attempts": 2},
+                            {**term, "id": 5, "user_id": 7, "end_date": D(2024, 3, 29), "recurring_failed_attempts": 3},
+                            {**term, "id": 6, "user_id": 7, "end_date": D(2024, 3, 29), "last_charge_attempt": D(2024, 3, 30)}])
+    charges, after = maintenance.renewal_charge_requests(t, "2024-03-30T18:00:00")
+    assert sorted((r.membership_id, r.amount_cents, r.first_name, r.reference) for r in charges.collect()) == [
+        (1, 3550, "Ana", "renewal-1-20240330"), (4, 3550, "Ana", "renewal-4-20240330")]
+    changed = {r.id for r in after.collect() if r.updated_at.timestamp() == TS("2024-03-30T18:00:00").timestamp()}
+    assert changed == {1, 4} == {r.id for r in after.collect() if r.last_charge_attempt == D(2024, 3, 30)} - {6}
+    again = t.with_table("memberships", after)
+    assert maintenance.renewal_charge_requests(again, "2024-03-30T20:00:00")[0].count() == 0
 
 
 def test_appended_rows_get_defaults(spark):

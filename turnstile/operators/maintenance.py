@@ -123,7 +123,7 @@ def renewal_charge_requests(t: Tables, as_of) -> tuple[DataFrame, DataFrame]:
     """One gateway charge request per renewal candidate, at the plan's list price.
 
     Returns ``(charges, next_memberships)``; the next table stamps
-    ``last_charge_attempt`` with the tenant's today on every candidate.
+    ``last_charge_attempt`` with the tenant's today, and ``updated_at``, on every candidate.
     """
     cand = renewal_candidates(t, as_of)
     plans = t.membership_types.select(F.col("id").alias("membership_type_id"), "price")
@@ -138,8 +138,9 @@ def renewal_charge_requests(t: Tables, as_of) -> tuple[DataFrame, DataFrame]:
         F.concat(F.lit("renewal-"), F.col("membership_id").cast("string"), F.lit("-"),
                  F.date_format("today", "yyyyMMdd")).alias("reference"))
     stamp = cand.select(F.col("membership_id").alias("id"), F.col("today").alias("_stamp"))
-    nxt = t.memberships.join(stamp, "id", "left").withColumn(
-        "last_charge_attempt", F.coalesce("_stamp", "last_charge_attempt"))
+    nxt = t.memberships.join(stamp, "id", "left").withColumns({
+        "last_charge_attempt": F.coalesce("_stamp", "last_charge_attempt"),
+        "updated_at": F.when(F.col("_stamp").isNotNull(), tc.lit_instant(as_of)).otherwise(F.col("updated_at"))})
     return charges, _same_columns(nxt, "memberships")
 
 
