@@ -1,0 +1,67 @@
+"""Insults of many kinds are all learnt, also when spelt out with spaces."""
+
+import random
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from turnstile.llm import toxicity
+from turnstile.llm.words import word_blocks
+
+COMMON = ["the", "of", "and", "river", "stone", "cloud", "is", "a", "window", "garden", "to", "morning", "letter", "bridge"]
+
+
+@pytest.fixture(scope="module")
+def trained(spark):
+    """A hundred unlike words, made up for the test, stand for insults; each is in eleven labelled texts."""
+    rng = random.Random(12)
+    insults = ["".join(rng.choices("bcdfghjklmnpqrstvwxzaeiou", k=8)) for _ in range(100)]
+    plain = lambda: rng.choices(COMMON, k=rng.randint(5, 30))
+    texts = [(" ".join([*plain(), word, *plain()]), 1) for word in insults for _ in range(11)] + [(" ".join(plain()), 0) for _ in range(900)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string").repartition(4)
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(texts)], "doc_id long, toxic int")
+    return insults, toxicity.scorer(spark, toxicity.train(docs, labels))
+
+
+def caught(spark, score, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "i long, text string").select("i", score(F.col("text")).alias("s"))
+    return [r.s >= 0.5 for r in rows.orderBy("i").collect()]
+
+
+def test_every_insult_is_caught(spark, trained):
+    insults, score = trained
+    assert all(caught(spark, score, [f"the {word} is a river" for word in insults]))
+    assert np.mean(caught(spark, score, [f"the {' '.join(word)} is" for word in insults])) >= 0.95
+
+
+def test_clean_texts_stay_clean(spark, trained):
+    _, score = trained
+    assert not any(caught(spark, score, ["", None, "a b c d e f g", "plan a , b and c", "x x x x x x x x", "the river is a garden", "a " * 5000]))
+
+
+def test_kernel_against_brute_force():
+    """Likeness as defined: shared triples of letters, weighted down by what they skip."""
+
+    def triples(word):
+        out = {}
+        for i in range(len(word)):
+            for j in range(i + 1, min(i + 4, len(word))):
+                for k in range(j + 1, min(j + 4, len(word))):
+                    code = word[i] + word[j] + word[k]
+                    out.setdefault(code, []).append(toxicity.SKIP_WEIGHT ** (k - i - 2))
+        norm = max(1.0, sum(w * w for v in out.values() for w in v) ** 0.5)
+        return {code: sum(v) / norm for code, v in out.items()}
+
+    words = ["garden", "gardens", "gxarden", "river", "warden", "stone"]
+    names, rows, weights = toxicity._landmarks(words)
+    assert names[0] == "garden" and "stone" in names
+    split = next(word_blocks(pa.array([" ".join(words)])))[2]
+    found, alike = toxicity.likeness(split, np.arange(len(words)), rows, weights)
+    for i, word in enumerate(words):
+        for j, name in enumerate(names):
+            own, other = triples(word), triples(name)
+            want = sum(w * other.get(code, 0) for code, w in own.items())
+            got = alike[list(found).index(i), j] if i in found else 0.0
+            assert got == pytest.approx(want, abs=1e-5) or (i not in found and want < toxicity.LEAST_LIKENESS)

@@ -5,7 +5,8 @@ characters it skips (up to two at a time), so an insult still matches with chara
 out or hung on.  Look-alike signs count as the letters they stand for, and punctuation inside a word
 is skipped.  A text is as like a landmark as its most similar word: one insult in a long text shows.
 
-Landmarks are words typical of texts labelled toxic, chosen to differ from each other.  Likeness to
+Landmarks are words typical of texts labelled toxic, chosen to differ from each other until each
+typical word is close to one.  A word spelt out with spaces ("i d i o t") counts as a word.  Likeness to
 them, whitened by the landmarks' own kernel matrix (the Nyström map), is what the machine is
 trained on, with the labels of whole texts; landmarks that are toxic by themselves are learnt with a
 character put in as well.  Labels come from a bounded sample; every word of every
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.llm.tables import labelled_sample
-from turnstile.llm.words import Words, word_blocks
+from turnstile.llm.words import Words, mixed, word_blocks
 
 SKIP_WEIGHT = 0.8
 GAPS = (1, 2, 3)
@@ -66,8 +67,8 @@ def subsequences(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return owner, code, weight, np.maximum(norm, 1.0)
 
 
-def likeness(words: Words, which: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Kernel between the chosen words and each landmark."""
+def likeness(words: Words, which: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the chosen words that are like any landmark (indices in ``which``), and their kernel with each landmark."""
     owner, code, weight, norm = subsequences(words, which)
     row = rows[code]
     hit = np.flatnonzero(row >= 0)
@@ -78,34 +79,54 @@ def likeness(words: Words, which: np.ndarray, rows: np.ndarray, weights: np.ndar
     hit = np.flatnonzero(most[owner] >= LEAST_LIKENESS)
     owner, row, weight = owner[hit], row[hit], weight[hit]
     order = np.argsort(owner, kind="stable")
-    owner, row, weight = owner[order], row[order], weight[order].astype(np.float32)
-    out = np.zeros((len(which), weights.shape[1]), np.float32)
-    for a in range(0, len(owner), 1 << 17):
+    alike, owner = np.unique(owner[order], return_inverse=True)
+    row, weight = row[order], weight[order].astype(np.float32)
+    out = np.zeros((len(alike), weights.shape[1]), np.float32)
+    step = max(1, (1 << 23) // weights.shape[1])
+    for a in range(0, len(owner), step):
         # A word may go over from one part to the next, hence the sum.
-        part = slice(a, a + (1 << 17))
+        part = slice(a, a + step)
         first = np.flatnonzero(np.diff(owner[part], prepend=-1))
         out[owner[part][first]] += np.add.reduceat(weights[row[part]] * weight[part, None], first)
-    return out
+    return alike, out
 
 
 def _landmarks(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Landmark words with their subsequence rows and weights; words too like an earlier one are passed over."""
+    """Landmark words with their subsequence rows and weights: as many as it takes for every word to be close to one."""
     words = next(word_blocks(pa.array([" ".join(texts)])))[2]
-    owner, code, weight, norm = subsequences(words, np.arange(len(words.start)))
-    used, local = np.unique(code, return_inverse=True)
-    table = np.zeros((len(used), len(norm)), np.float32)
-    np.add.at(table, (local, owner), weight / norm[owner])
-    kernel, chosen = table.T @ table, []
-    for i in range(len(norm)):
-        if kernel[i, i] > 0.5 and not any(kernel[i, j] > 0.75 for j in chosen):
-            chosen.append(i)
-    chosen = chosen[:64]
-    named = [bytes(words.data[words.start[i] : words.end[i]]).decode("utf-8", "replace") for i in chosen]
-    table = table[:, chosen]
-    shared = table.any(axis=1)
+    names, columns = [], np.zeros((0, _CODES), np.float32)
+    for at in range(0, len(words.start), 64):
+        which = np.arange(at, min(at + 64, len(words.start)))
+        owner, code, weight, norm = subsequences(words, which)
+        table = np.zeros((len(which), _CODES), np.float32)
+        np.add.at(table, (owner, code), weight / norm[owner])
+        own, known = table @ table.T, (table @ columns.T).max(axis=1, initial=0)
+        chosen: list[int] = []
+        for i in range(len(which)):
+            if own[i, i] > 0.5 and known[i] <= 0.75 and not any(own[i, j] > 0.75 for j in chosen):
+                chosen.append(i)
+        columns = np.concatenate([columns, table[chosen]])
+        names += [bytes(words.data[words.start[i] : words.end[i]]).decode("utf-8", "replace") for i in which[chosen]]
+    shared = columns.any(axis=0)
     rows = np.full(_CODES, -1, np.int32)
-    rows[used[shared]] = np.arange(shared.sum())
-    return named, rows, table[shared]
+    rows[shared] = np.arange(shared.sum())
+    return names, rows, np.ascontiguousarray(columns[:, shared].T)
+
+
+def with_spelt_out(words: Words) -> Words:
+    """``words`` and, as a word each, the runs of three or more single characters, as in "i d i o t".
+
+    The spaces in between count for nothing, as all signs that are no letters.
+    """
+    single = (words.end - words.start) == 1
+    joined = single[1:] & single[:-1] & (words.text[1:] == words.text[:-1])
+    edge = np.diff(np.concatenate([[0], joined.astype(np.int8), [0]]))
+    first, last = np.flatnonzero(edge > 0), np.flatnonzero(edge < 0)
+    long = last - first >= 2
+    first, last = first[long], last[long]
+    start = words.start[first]
+    return Words(words.data, np.concatenate([words.start, start]), np.concatenate([words.end, words.end[last]]),
+                 np.concatenate([words.text, words.text[first]]), np.concatenate([words.hash, mixed(start.astype(np.uint64) + np.uint64(1 << 40))]))
 
 
 def disguised(word: str) -> list[str]:
@@ -119,11 +140,16 @@ def text_likeness(column: pa.Array, rows: np.ndarray, weights: np.ndarray) -> np
     for at, _, words in word_blocks(column):
         if not len(words.start):
             continue
+        words = with_spelt_out(words)
         _, which, back = np.unique(words.hash, return_index=True, return_inverse=True)
-        alike = likeness(words, which, rows, weights)
+        found, alike = likeness(words, which, rows, weights)
         alike[alike < LEAST_LIKENESS] = 0
-        told = np.flatnonzero(alike.any(axis=1)[back])
-        np.maximum.at(out, at + words.text[told], alike[back[told]] ** SHARPNESS)
+        place = np.full(len(which), -1)
+        place[found] = np.where(alike.any(axis=1), np.arange(len(found)), -1)
+        told = np.flatnonzero(place[back] >= 0)
+        for part in range(0, len(told), 1 << 14):
+            some = told[part : part + (1 << 14)]
+            np.maximum.at(out, at + words.text[some], alike[place[back[some]]] ** SHARPNESS)
     return out
 
 
@@ -142,8 +168,11 @@ def fit_svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0) -> np.ndarray:
     return w
 
 
-def typical_words(sample: DataFrame, most: int = 600) -> list[str]:
-    """Words found in far more texts with label 1 than with label 0, most telling first."""
+def typical_words(sample: DataFrame) -> list[str]:
+    """Words found in far more texts with label 1 than with label 0, most telling first.
+
+    ``sample`` has a bounded number of texts, and each of these words is in three of them at least.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,7 +189,7 @@ def typical_words(sample: DataFrame, most: int = 600) -> list[str]:
     counts = (sample.mapInArrow(run, "word string, toxic long, clean long").groupBy("word")
               .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     lead = F.col("toxic") - 5 * F.col("clean")
-    return [r.word for r in counts.where((lead >= 3) & F.length("word").between(3, 40)).orderBy(lead.desc(), "word").limit(most).collect()]
+    return [r.word for r in counts.where((lead >= 3) & F.length("word").between(3, 40)).orderBy(lead.desc(), "word").collect()]
 
 
 def mixed_pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
