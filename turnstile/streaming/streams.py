@@ -3,8 +3,9 @@
 Rows may arrive days or months late and still count, so no stream keeps state that expires.  Each
 micro-batch appends its slim rows under its batch id, partitioned by event date; a replayed batch
 after a restart finds its output committed and skips it.  Repeated ids are collapsed when a result is
-read, which also makes a half-written and repeated batch harmless.  Readers of a few dates prune the
-others; a job that compacts old dates may rewrite them by the same rules.
+read, which also makes a half-written and repeated batch harmless.  Check-in counts and revenue have
+running totals (``turnstile.streaming.totals``): fold them now and then, and results no longer read
+the rows of dates that stay as they are.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from turnstile.operators import maintenance
 from turnstile.sources import schemas
 from turnstile.sources.sinks import write_table
 from turnstile.sources.tables import Tables
+from turnstile.streaming.totals import Running, current, fold, quarter_hour
 
 
 def table_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,13 +53,23 @@ def start_attendance_counts(checkins: DataFrame, out_dir: str, checkpoint: str,
     return _start(rows, "check_in_time", out_dir, checkpoint, available_now)
 
 
+CHECKINS = Running(
+    "id bigint, gym_id bigint, check_in_time timestamp", "check_in_time",
+    merge=lambda rows: rows.dropDuplicates(["id"]),  # copies of a check-in have its time
+    total=lambda rows: rows.groupBy("gym_id", quarter_hour("check_in_time").alias("quarter")).agg(
+        F.count(F.lit(1)).alias("checkins")))
+
+
+def fold_attendance_counts(spark: SparkSession, out_dir: str) -> set[str]:
+    return fold(spark, CHECKINS, out_dir)
+
+
 def attendance_counts_result(t: Tables, out_dir: str) -> DataFrame:
     """Current check-ins per gym, local date and local hour from the stream's output."""
-    rows = t.spark.read.parquet(out_dir).select("id", "gym_id", "check_in_time").dropDuplicates(["id"])
-    rows = c.with_clock(rows, t, "1970-01-01", cols=("tz",))
-    local = tc.to_local("check_in_time", F.col("tz"))
-    return rows.groupBy("gym_id", F.to_date(local).alias("local_date"), F.hour(local).alias("hour")).agg(
-        F.count(F.lit(1)).alias("checkins"))
+    counts = c.with_clock(current(t.spark, CHECKINS, out_dir), t, "1970-01-01", cols=("tz",))
+    local = tc.to_local("quarter", F.col("tz"))
+    return counts.groupBy("gym_id", F.to_date(local).alias("local_date"), F.hour(local).alias("hour")).agg(
+        F.sum("checkins").alias("checkins"))
 
 
 # ---------------------------------------------------------------- revenue
@@ -69,17 +81,32 @@ def start_daily_revenue(payments: DataFrame, out_dir: str, checkpoint: str,
     return _start(rows, "created_at", out_dir, checkpoint, available_now)
 
 
+def _merged_payments(rows: DataFrame) -> DataFrame:
+    """One row per payment: voided if any of its rows says so, else paid if any does."""
+    state = F.when(F.bool_or(F.col("status") == "anulado"), "anulado").when(F.bool_or(F.col("status") == "pagado"), "pagado")
+    return rows.groupBy("id", "gym_id", "created_at").agg(
+        state.alias("status"), F.max(F.when(F.col("status") == "pagado", F.col("amount"))).alias("amount"))
+
+
+PAYMENTS = Running(
+    f"id bigint, gym_id bigint, created_at timestamp, status string, amount {dict(schemas.TABLE_COLUMNS['payments'])['amount']}",
+    "created_at", merge=_merged_payments,
+    total=lambda rows: rows.filter("status = 'pagado' AND amount IS NOT NULL").groupBy(
+        "gym_id", quarter_hour("created_at").alias("quarter")).agg(F.sum("amount").alias("total")))
+
+
+def fold_daily_revenue(spark: SparkSession, out_dir: str) -> set[str]:
+    return fold(spark, PAYMENTS, out_dir)
+
+
 def daily_revenue_result(t: Tables, out_dir: str) -> DataFrame:
     """Current paid total per gym and local date from the stream's output.
 
     A payment counts once, on the date it was made, unless any of its rows says it was voided.
     """
-    voided = F.coalesce(F.col("status") == "anulado", F.lit(False))
-    rows = t.spark.read.parquet(out_dir).groupBy("id", "gym_id", "created_at").agg(
-        F.max(F.when(F.col("status") == "pagado", F.col("amount"))).alias("amount"), F.max(voided).alias("voided"))
-    rows = c.with_clock(rows.filter(~F.col("voided") & F.col("amount").isNotNull()), t, "1970-01-01", cols=("tz",))
-    local = F.to_date(tc.to_local("created_at", F.col("tz")))
-    return rows.groupBy("gym_id", local.alias("local_date")).agg(F.sum("amount").cast("decimal(20,2)").alias("total"))
+    totals = c.with_clock(current(t.spark, PAYMENTS, out_dir), t, "1970-01-01", cols=("tz",))
+    local = F.to_date(tc.to_local("quarter", F.col("tz")))
+    return totals.groupBy("gym_id", local.alias("local_date")).agg(F.sum("total").cast("decimal(20,2)").alias("total"))
 
 
 # ---------------------------------------------------------------- class seats
