@@ -131,6 +131,26 @@ def test_embedding_links(spark, monkeypatch):
     assert embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_vectors_with_missing_and_shared_ids(spark):
+    """Two unrelated directions; some vectors have no id, and id 7 is given to one of each."""
+    turned = lambda x, y, by: [x + by * y, y - by * x, 0.0]
+    rows = [(None, turned(1, 0, 0.1)), (7, turned(1, 0, 0.0)), (8, turned(1, 0, 0.2)), (8, turned(1, 0, 0.2)),
+            (7, turned(0, 1, 0.0)), (3, turned(0, 1, 0.1)), (None, [0.0, 0.0, 5.0]), (None, None)]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert Counter((r.vec_id, r.n_links, r.component_id, r.kept) for r in found) == Counter([
+        (None, 3, 7, False), (7, 3, 7, True), (8, 3, 7, False), (8, 3, 7, False),
+        (7, 1, 3, False), (3, 1, 3, True), (None, 0, None, False), (None, 0, None, False)])
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    texts = [(1, "the river by the old stone bridge"), (5, "the river by the old stone bridge"), (5, "a text of its own on gardens"),
+             (5, "a text of its own on gardens"), (6, "clouds over the morning window"), (6, "nothing like the other one"), (None, "no id")]
+    docs = spark.createDataFrame([(i, text, "extra") for i, text in texts], "doc_id long, text string, part string")
+    kept = simhash.keep_first(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([texts[0], texts[2], texts[4], texts[5], texts[6]])
+
+
 def test_language_model(spark, docs, none):
     train = docs.where("doc_id % 5 <> 1")
     model = language_model.train(train)
@@ -147,10 +167,10 @@ def test_language_model(spark, docs, none):
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in words))
         assert r.score < 0
     # Chances of all known words and one unknown add up to one in every context.
-    assert model.words.where("count > 0").agg(F.sum("shared")).first()[0] + model.unknown == pytest.approx(1, abs=0.01)
+    assert model.words.where("count > 0").agg(F.sum("shared")).first()[0] + model.unknown == pytest.approx(1, abs=1e-6)
     contexts = model.pairs.groupBy("u").agg(F.sum("own").alias("own"), F.max("backoff").alias("backoff")).collect()
     assert len(contexts) == v  # every word but the end, and the start
-    assert all(c.own + c.backoff == pytest.approx(1, abs=0.1) for c in contexts)
+    assert all(c.own + c.backoff == pytest.approx(1, abs=1e-6) for c in contexts)
     assert all(r.n_known == 0 for r in language_model.score(docs, language_model.train(none)).collect())
 
 

@@ -10,6 +10,10 @@ are compared once and counted with their number.
 
 Null or empty vectors, zero vectors and those with null or non-finite components link with nothing.
 Vectors of different lengths never link.
+
+Vectors link by what they hold, never by their ids.  Rows without an id are compared and counted like
+any other, and a component is named by its smallest known id (null if it has none).  Different
+vectors that share an id stay apart unless they are linked.
 """
 
 from __future__ import annotations
@@ -80,7 +84,8 @@ def near_duplicates(table: DataFrame, least_cosine: float = 0.9, recall: float =
     rows = table.select(F.col("vec_id").cast("long"), F.when(usable, F.col("embedding")).alias("vector"))
     keyed = rows.withColumn("same", F.when(F.col("vector").isNotNull(), F.sha2(F.to_json(F.struct("vector")), 256)))
     distinct = pin(keyed.where("same is not null").groupBy("same").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.min("vector").alias("vector")).withColumn("id", F.coalesce("id", F.lit(0))))
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.min("vector").alias("vector"))
+        .withColumn("id", F.monotonically_increasing_id()))  # numbers the vectors; fixed once written
     bits, tables = plan_tables(distinct.count(), least_cosine, recall)
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,9 +125,11 @@ def near_duplicates(table: DataFrame, least_cosine: float = 0.9, recall: float =
     found = pin(dealt.groupBy("size", "tab", "bucket", "x", "y").applyInPandas(compared, "id long, links long, root long"))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     parts = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    named = (distinct.select("same", "copies", "id").join(counts, "id", "left").join(parts, F.col("id") == F.col("node"), "left")
-             .select(F.col("same").alias("s"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("part")))
+    named = pin(distinct.select("same", "copies", "id", "first_id").join(counts, "id", "left").join(parts, F.col("id") == F.col("node"), "left")
+                .select("same", "first_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("part")))
+    smallest = named.groupBy("part").agg(F.min("first_id").alias("component_id"))
+    named = named.join(smallest, "part").select(F.col("same").alias("s"), "links", "component_id")
     out = keyed.select("vec_id", "same").join(named, F.col("same") == F.col("s"), "left")
-    component = F.coalesce("part", "vec_id")
+    component = F.coalesce("component_id", "vec_id")
     return out.select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
                       F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"))

@@ -4,8 +4,9 @@ Every word is a customer of the restaurant of its context, the word before it.
 a new table sends one to the shared parent restaurant, whose own parent gives every word the same
 chance.  Seatings are sampled in sweeps: given how many tables each context has in all and each
 word's chance in the parent, the customers of different pairs (context, word) are independent, so
-each sweep reseats all pairs in parallel.  A pair seen once always has one table.  Own chances are
-averaged over several seatings.
+each sweep reseats all pairs in parallel.  A pair seen once always has one table.  The last sweep
+averages several seatings, and all chances come from these averages: in each context those of all
+words and of an unknown one add up to one.
 
 Counts cover every pair of the training texts and stay distributed.  A word's chance is that of the
 parent, times the context's weight of the parent, times a factor above one if the pair was seen.  In
@@ -110,10 +111,10 @@ def _rng(batch: pa.RecordBatch, sweep: int) -> np.random.Generator:
 
 def _by_word(pairs: DataFrame, tables: str) -> DataFrame:
     """Per word: its count, how many words follow it, and the tables of its restaurant and of it in others."""
-    none = F.lit(0).cast("long")
+    none, no_tables = F.lit(0).cast("long"), F.lit(0).cast(pairs.schema[tables].dataType)
     sides = pairs.select(F.explode(F.array(
-        F.struct(F.col("u").alias("w"), none.alias("count"), F.col("n").alias("follow"), F.col(tables).alias("tables"), none.alias("seen")),
-        F.struct("w", F.col("n").alias("count"), none.alias("follow"), none.alias("tables"), F.col(tables).alias("seen")))).alias("side")).select("side.*")
+        F.struct(F.col("u").alias("w"), none.alias("count"), F.col("n").alias("follow"), F.col(tables).alias("tables"), no_tables.alias("seen")),
+        F.struct("w", F.col("n").alias("count"), none.alias("follow"), no_tables.alias("tables"), F.col(tables).alias("seen")))).alias("side")).select("side.*")
     return sides.groupBy("w").agg(*[F.sum(c).alias(c) for c in ("count", "follow", "tables", "seen")])
 
 
@@ -124,10 +125,10 @@ def _with_chances(words: DataFrame, types: int, root_tables: float, sweep: int)
     def root(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                seen = batch["seen"].to_numpy()
+                seen = np.rint(batch["seen"].to_numpy()).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(seated(seen, np.full(len(seen), each), ROOT_DISCOUNT, _rng(batch, sweep)))], [*batch.schema.names, "root"])
 
-    words = pin(words.mapInArrow(root, "w long, count long, follow long, tables long, seen long, root long"))
+    words = pin(words.mapInArrow(root, "w long, count long, follow long, tables double, seen double, root long"))
     sums = words.agg(F.sum("seen").alias("seen"), F.sum("root").alias("root")).first()
     guests, root_tables = ROOT_STRENGTH + (sums["seen"] or 0), float(sums["root"] or 0)
     each = (ROOT_STRENGTH + ROOT_DISCOUNT * root_tables) / (types + 1)
@@ -135,10 +136,10 @@ def _with_chances(words: DataFrame, types: int, root_tables: float, sweep: int)
             .withColumn("backoff", (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("follow")))), each / guests, root_tables
 
 
-def _placed(pairs: DataFrame, words: DataFrame) -> DataFrame:
+def _placed(pairs: DataFrame, words: DataFrame, *more: str) -> DataFrame:
     """``pairs`` with the word's chance in the parent, and the context's customers and weight of the parent."""
     return (pairs.join(words.select(F.col("w").alias("of"), "follow", "backoff"), F.col("u") == F.col("of")).drop("of")
-            .join(words.select("w", "shared"), "w").select("u", "w", "n", "follow", "backoff", "shared"))
+            .join(words.select("w", "shared"), "w").select("u", "w", "n", "follow", "backoff", "shared", *more))
 
 
 def _tables(batch: pa.RecordBatch, rng: np.random.Generator) -> np.ndarray:
@@ -151,29 +152,25 @@ def train(docs: DataFrame) -> Model:
     pairs = pin(pair_counts(docs))
     once = pin(_by_word(pairs.withColumn("t", F.lit(1).cast("long")), "t"))
     tokens, types = once.agg(F.sum("count"), F.count(F.when(F.col("count") > 0, 1))).first()
-    words, unknown, root_tables = _with_chances(once, types, float(types), 0)
+    wide = [F.col(c).cast("double").alias(c) for c in ("tables", "seen")]
+    words, unknown, root_tables = _with_chances(once.select("w", "count", "follow", *wide), types, float(types), 0)
     for sweep in range(SWEEPS):
-        def reseat(batches: Iterator[pa.RecordBatch], sweep=sweep) -> Iterator[pa.RecordBatch]:
+        def reseat(batches: Iterator[pa.RecordBatch], sweep=sweep, draws=SEATINGS if sweep == SWEEPS - 1 else 1) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if len(batch):
-                    more = _tables(batch, _rng(batch, sweep)) - 1
+                    rng = _rng(batch, sweep)
+                    more = sum(_tables(batch, rng) for _ in range(draws)) / draws - 1
                     yield pa.RecordBatch.from_arrays([batch["u"], batch["w"], batch["n"], pa.array(more)], ["u", "w", "n", "more"])
 
-        more = _by_word(_placed(pairs.where("n > 1"), words).mapInArrow(reseat, "u long, w long, n long, more long").where("more > 0"), "more")
-        more = more.select("w", F.col("tables").alias("more_tables"), F.col("seen").alias("more_seen"))
+        recurring = pin(_placed(pairs.where("n > 1"), words).mapInArrow(reseat, "u long, w long, n long, more double"))
+        more = _by_word(recurring.where("more > 0"), "more").select("w", F.col("tables").alias("more_tables"), F.col("seen").alias("more_seen"))
         reseated = once.join(more, "w", "left").select(
-            "w", "count", "follow", *[(F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in ("tables", "seen")])
+            "w", "count", "follow", *[(F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0))).alias(c) for c in ("tables", "seen")])
         words, unknown, root_tables = _with_chances(reseated, types, root_tables, sweep + 1)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                tables = sum(_tables(batch, _rng(batch, SWEEPS + i)) for i in range(SEATINGS)) / SEATINGS
-                own = (batch["n"].to_numpy() - DISCOUNT * tables) / (STRENGTH + batch["follow"].to_numpy())
-                yield pa.RecordBatch.from_arrays([batch["u"], batch["w"], batch["n"], pa.array(own), batch["shared"], batch["backoff"]],
-                                                 ["u", "w", "n", "own", "shared", "backoff"])
-
-    seen = _placed(pairs, words).mapInArrow(predict, "u long, w long, n long, own double, shared double, backoff double")
+    tabled = pairs.where("n = 1").withColumn("more", F.lit(0.0)).unionByName(recurring)
+    own = (F.col("n") - DISCOUNT * (1 + F.col("more"))) / (STRENGTH + F.col("follow"))
+    seen = _placed(tabled, words, "more").select("u", "w", "n", own.alias("own"), "shared", "backoff")
     return Model(words.select("w", "count", "follow", "shared", "backoff"), seen, unknown, int(tokens or 0), types)
 
 

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -71,8 +72,9 @@ def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """doc_id, fp and component_id (smallest doc_id reachable over links) for every row of ``docs``.
+    """doc_id, fp, component_id (smallest doc_id reachable over links) and part for every row of ``docs``.
 
+    ``part`` numbers the groups, which ids can't do where unlike texts share one.
     Rows without a doc_id get a fingerprint; their component is the smallest known id, if any.
     """
     found = pin(fingerprints(docs, shingle_words))
@@ -82,18 +84,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
         "fp", "first_id", F.coalesce("component", "fp").alias("part"))
     named = pin(named)
     smallest = named.groupBy("part").agg(F.min("first_id").alias("component_id"))
-    members = named.join(smallest, "part").select(F.col("fp").alias("f"), "component_id")
-    return found.join(members, found["fp"] == members["f"]).select("doc_id", "fp", "component_id")
+    members = named.join(smallest, "part").select(F.col("fp").alias("f"), "component_id", "part")
+    return found.join(members, found["fp"] == members["f"]).select("doc_id", "fp", "component_id", "part")
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each group: that of the smallest doc_id.
 
-    Exact repeats of a row stay once.  Rows without a doc_id can't be told apart by it and all stay.
+    Exact repeats of a row stay once.  Unlike texts that share a doc_id are judged each by its own
+    group.  Rows without a doc_id can't be told apart by it and all stay.
     """
     found = pin(near_duplicates(docs, shingle_words, max_bits))
-    dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias("__id")).distinct()
     repeated = pin(found.groupBy(F.col("doc_id").alias("__id")).count().where("count > 1 and __id is not null").select("__id"))
+    dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias("__id")).union(repeated).distinct()
     kept = docs.join(dropped, docs["doc_id"] == F.col("__id"), "left_anti")
-    once = kept.join(repeated, kept["doc_id"] == F.col("__id"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, kept["doc_id"] == F.col("__id"), "left_anti").unionByName(once)
+
+    print_of = F.pandas_udf(lambda texts: pd.Series(
+        np.array([fingerprint(text, shingle_words) for text in texts], np.uint64).view(np.int64)), "long")
+    groups = found.where("doc_id = component_id").select(F.col("doc_id").alias("__id"), F.col("fp").alias("__fp"), F.col("part").alias("__part")).distinct()
+    shared = docs.join(repeated, docs["doc_id"] == F.col("__id"), "left_semi").withColumn("__print", print_of("text"))
+    once = shared.join(groups, (F.col("doc_id") == F.col("__id")) & (F.col("__print") == F.col("__fp"))).dropDuplicates(["__id", "__part"])
+    return kept.unionByName(once.select(*docs.columns))
