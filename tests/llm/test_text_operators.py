@@ -6,15 +6,19 @@ import os
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from turnstile.llm import (bpe, chat, embeddings, fingerprints, language_model, mixing, quality, queries, sharding,
                            simhash, toxicity)
+from turnstile.llm.words import word_blocks
 from turnstile.operators.linking import connected_components
+from turnstile.session import checkpoint_root
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string, key string, shard string"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -200,6 +204,31 @@ def test_few_words_looked_up_in_place(docs, monkeypatch):
     assert joined == pytest.approx(whole, rel=1e-4)
 
 
+def test_rare_words_score_as_the_model_says(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "HEAD_TERMS", 6)
+    model = language_model.train(docs.where("doc_id % 5 <> 1"))
+    words = {r.w: r for r in model.words.collect()}
+    own = {(r.u, r.w): r.own for r in model.pairs.collect()}
+    scores = {r.doc_id: r.score for r in language_model.score(docs, model).collect()}
+    for doc_id, text in texts_of(docs):
+        expected = 0
+        for _, _, found in word_blocks(pa.array([text])):
+            _, context, word = (x.view(np.int64).tolist() for x in language_model._id_tokens(model.head, found, 1))
+            for u, w in zip(context, word):
+                shared = words[w].shared if w in words else model.unknown
+                expected += math.log10(own.get((u, w), 0) + (words[u].backoff if u in words else 1) * shared)
+        assert scores[doc_id] == pytest.approx(expected, rel=1e-6)
+
+
+def test_language_model_keeps_little_for_each_pair(spark):
+    rng = random.Random(5)
+    frame = spark.createDataFrame([(i, " ".join(f"w{rng.randrange(5000)}" for _ in range(1000))) for i in range(400)], "doc_id long, text string")
+    kept = lambda: sum(f.stat().st_size for f in Path(checkpoint_root(spark), "turnstile-pinned").rglob("*.parquet"))
+    before = kept()
+    assert language_model.score(frame, language_model.train(frame)).count() == 400
+    assert kept() - before < 20 * 400_000  # nearly all pairs are distinct
+
+
 def test_shards_are_even_and_keep_copies_together(docs, none):
     rows = sharding.balanced_shards(docs, 4).collect()
     sizes = Counter(r.shard for r in rows)
