@@ -229,6 +229,14 @@ def test_language_model_keeps_little_for_each_pair(spark):
     assert kept() - before < 20 * 400_000  # nearly all pairs are distinct
 
 
+def test_training_keeps_only_what_the_model_reads(spark, docs):
+    folders = lambda: {f for f in Path(checkpoint_root(spark), "turnstile-pinned").glob("*")}
+    before = folders()
+    model = language_model.train(docs)
+    read = {Path(f.removeprefix("file:")).parent for table in (model.words, model.seats) for f in table.inputFiles()}
+    assert folders() - before == read
+
+
 def test_shards_are_even_and_keep_copies_together(docs, none):
     rows = sharding.balanced_shards(docs, 4).collect()
     sizes = Counter(r.shard for r in rows)

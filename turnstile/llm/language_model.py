@@ -21,7 +21,7 @@ A text's tokens are its lower-cased words and one end.  A null text counts as em
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.tables import pin
+from turnstile.llm.tables import pin, pin_for_now
 from turnstile.llm.words import Words, mixed, word_blocks
 
 HEAD_TERMS = 1 << 16
@@ -223,8 +223,8 @@ def _by_word(pairs: DataFrame, value: Column) -> DataFrame:
     return sides.groupBy("w").agg(F.sum("as_context").alias("as_context"), F.sum("as_word").alias("as_word"))
 
 
-def _with_chances(words: DataFrame, types: int, root_tables: float, sweep: int) -> tuple[DataFrame, float, float]:
-    """``words`` with shared and backoff, a new word's chance, and the tables of the parent."""
+def _with_chances(words: DataFrame, types: int, root_tables: float, sweep: int) -> tuple[DataFrame, float, float, Callable[[], None]]:
+    """``words`` with shared and backoff, a new word's chance, the tables of the parent, and what removes these words."""
     each = (ROOT_STRENGTH + ROOT_DISCOUNT * root_tables) / (types + 1)
 
     def root(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,12 +233,12 @@ def _with_chances(words: DataFrame, types: int, root_tables: float, sweep: int)
                 seen = np.rint(batch["seen"].to_numpy()).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(seated(seen, np.full(len(seen), each), ROOT_DISCOUNT, _rng(batch, sweep)))], [*batch.schema.names, "root"])
 
-    words = pin(words.mapInArrow(root, "w long, count long, follow long, tables double, seen double, root long"))
+    words, remove = pin_for_now(words.mapInArrow(root, "w long, count long, follow long, tables double, seen double, root long"))
     sums = words.agg(F.sum("seen").alias("seen"), F.sum("root").alias("root")).first()
     guests, root_tables = ROOT_STRENGTH + (sums["seen"] or 0), float(sums["root"] or 0)
     each = (ROOT_STRENGTH + ROOT_DISCOUNT * root_tables) / (types + 1)
     return (words.withColumn("shared", (F.col("seen") - ROOT_DISCOUNT * F.col("root") + each) / guests)
-            .withColumn("backoff", (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("follow")))), each / guests, root_tables
+            .withColumn("backoff", (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("follow")))), each / guests, root_tables, remove
 
 
 def _rare(word: str, known: int) -> Column:
@@ -299,7 +299,7 @@ def _reseated(pairs: DataFrame, words: DataFrame, head: Head, sweep: int) -> Dat
 
 def train(docs: DataFrame) -> Model:
     """Count all texts of ``docs`` and sample the seatings."""
-    counts = pin(word_counts(docs))
+    counts, remove_last = pin_for_now(word_counts(docs))
     tokens, types = counts.agg(F.sum("count"), F.count(F.when(F.col("count") > 0, 1))).first()
     top = counts.orderBy(F.greatest("count", "follow").desc(), "w").limit(HEAD_TERMS - 2).select("w").toPandas()["w"].to_numpy(np.int64)
     head = np.unique(np.concatenate([[START, END], top.view(np.uint64)]).astype(np.uint64))
@@ -309,12 +309,12 @@ def train(docs: DataFrame) -> Model:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(_ids(head, batch["w"].to_numpy().view(np.uint64)).view(np.int64)), *batch.columns[1:]], batch.schema.names)
 
-    recurring = pin(pairs.where("n > 1"))
+    recurring, remove_recurring = pin_for_now(pairs.where("n > 1"))
     spared = lambda side: F.coalesce(side, F.lit(0.0))
     # With one table for each pair, a word has as many as its customers less the repeated ones.
     once = counts.mapInArrow(number, "w long, count long, follow long").join(_by_word(recurring, F.col("n") - 1), "w", "left").select(
         "w", "count", "follow", (F.col("follow") - spared("as_context")).alias("tables"), (F.col("count") - spared("as_word")).alias("seen"))
-    words, unknown, root_tables = _with_chances(once, types, float(types), 0)
+    words, unknown, root_tables, remove_once = _with_chances(once, types, float(types), 0)
     once = words.select("w", "count", "follow", "tables", "seen")
     for sweep in range(SWEEPS):
         seats = _reseated(recurring, words, _head(words, len(head), unknown), sweep)
@@ -322,7 +322,11 @@ def train(docs: DataFrame) -> Model:
             seats = pin(seats)
         reseated = once.join(_by_word(seats.where("more > 0"), F.col("more")), "w", "left").select(
             "w", "count", "follow", (F.col("tables") + spared("as_context")).alias("tables"), (F.col("seen") + spared("as_word")).alias("seen"))
-        words, unknown, root_tables = _with_chances(reseated, types, root_tables, sweep + 1)
+        words, unknown, root_tables, remove_words = _with_chances(reseated, types, root_tables, sweep + 1)
+        remove_last()
+        remove_last = remove_words
+    remove_recurring()
+    remove_once()
     return Model(head, words, pairs.where("n = 1").withColumn("more", F.lit(0.0)).unionByName(seats), unknown, int(tokens or 0), types)
 
 

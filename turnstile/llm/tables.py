@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.session import pin
+from turnstile.session import pin, pin_for_now
 
-__all__ = ["id_remainder", "labelled_sample", "pin", "table"]
+__all__ = ["id_remainder", "labelled_sample", "pin", "pin_for_now", "table"]
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
